@@ -40,19 +40,23 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str
 
 
 def attach_group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                           max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add per-group aggregates to every row of ``df`` (a window without the window).
 
     The aggregate runs with map-side partial aggregation, so a hot key costs no
     more than a cold one; the (small) result is joined back by broadcast.  A
     window partitioned by the keys would instead move every row of a group
     into one task.  Keys are matched null-safely, so a null key keeps its rows.
+
+    For keys with many groups (people, bikes) pass ``max_broadcast_rows=None``:
+    the size check is skipped and the join is a shuffle join that adaptive
+    execution may still broadcast, or split where a key is skewed.
     """
     grouped = df.groupBy(*keys).agg(*aggs)
     names = [f"__key_{i}" for i in range(len(keys))]
     grouped = grouped.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
                              *[c for c in grouped.columns if c not in keys])
-    if row_count_at_most(grouped, max_broadcast_rows):
+    if max_broadcast_rows is not None and row_count_at_most(grouped, max_broadcast_rows):
         grouped = F.broadcast(grouped)
     cond = None
     for k, n in zip(keys, names):
