@@ -75,7 +75,7 @@ def strict_two_digit_date(text: Column | str, fmt: str = "dd-MMM-yy") -> Column:
     """
     t = _col(text)
     shape = "^[0-9]{2}-(" + "|".join(MONTH_ABBREVIATIONS) + ")-[0-9]{2}$"
-    return F.when(t.rlike(shape), F.try_to_date(t, F.lit(fmt)))
+    return F.when(t.rlike(shape), F.try_to_date(t, fmt))
 
 
 def pivot_year_date(text: Column | str, pivot: int = 20) -> Column:
@@ -92,4 +92,4 @@ def pivot_year_date(text: Column | str, pivot: int = 20) -> Column:
     yy = F.regexp_extract(t, shape, 3).cast("int")
     year = F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)
     iso = F.concat_ws("-", year.cast("string"), month.cast("string"), day)
-    return F.when(t.rlike(shape), F.try_to_date(iso, F.lit("y-M-d")))
+    return F.when(t.rlike(shape), F.try_to_date(iso, "y-M-d"))
