@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """The epoch as a zone-less timestamp literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # English month abbreviations, January to December, as date patterns print them.
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -42,7 +46,7 @@ def nearest_bucket(ts: Column | str, seconds: int = 300) -> Column:
 
 def bucket_start(bucket: Column | str, seconds: int = 300) -> Column:
     """Zone-less timestamp ``bucket * seconds`` after the epoch."""
-    return F.timestamp_add("SECOND", _col(bucket) * F.lit(seconds), EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(bucket) * F.lit(seconds), epoch_ntz())
 
 
 def bucket_label(bucket: Column | str, seconds: int = 300) -> Column:
