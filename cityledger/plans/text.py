@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityledger.operators.ranking import top_k
 from cityledger.sources.files import read_table
 
 LINE_BREAK = r"\r\n|\r|\n"
@@ -30,11 +31,17 @@ def lines(text: Column | str) -> Column:
     return F.split(t, LINE_BREAK, -1)
 
 
-def body_lines(text: Column | str, n: int = HEADER_LINES) -> Column:
-    """Lines left after removing every line equal to one of the first ``n``."""
-    ls = lines(text)
-    header = F.slice(ls, 1, n)
-    return F.filter(ls, lambda line: ~F.array_contains(header, line))
+def with_body_lines(docs: DataFrame, n: int = HEADER_LINES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keep`` columns plus ``body``: the lines left after removing every line equal to one of the first ``n``.
+
+    Lines and the title block are projected as columns before the filter, so
+    the per-line test looks up a column instead of re-splitting the text for
+    every line.
+    """
+    split = docs.select(*keep, lines("text").alias("__lines"))
+    headed = split.select(*keep, "__lines", F.slice("__lines", 1, n).alias("__header"))
+    return headed.select(*keep, F.filter("__lines", lambda line: ~F.array_contains(F.col("__header"), line))
+                         .alias("body"))
 
 
 def _trim(c: Column) -> Column:
@@ -43,14 +50,15 @@ def _trim(c: Column) -> Column:
 
 def strip_header(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
     """Remove each document's title block wherever its lines recur."""
-    return docs.select("doc_id", F.array_join(body_lines("text", n), "\n").alias("text"))
+    return with_body_lines(docs, n).select("doc_id", F.array_join("body", "\n").alias("text"))
 
 
 def strip_headings(docs: DataFrame, heading: str = HEADING) -> DataFrame:
     """Remove blank lines and chapter headings, keeping body lines unchanged."""
     pattern = f"^(?:{heading})$"
-    kept = F.filter(lines("text"), lambda line: (_trim(line) != "") & ~_trim(line).rlike(pattern))
-    return docs.select("doc_id", F.array_join(kept, "\n").alias("text"))
+    split = docs.select("doc_id", lines("text").alias("__lines"))
+    kept = F.filter("__lines", lambda line: (_trim(line) != "") & ~_trim(line).rlike(pattern))
+    return split.select("doc_id", F.array_join(kept, "\n").alias("text"))
 
 
 def _split_tokens(line: Column) -> Column:
@@ -65,25 +73,23 @@ def _split_tokens(line: Column) -> Column:
 
 
 def split_token_count(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
-    counts = F.transform(body_lines("text", n), _split_tokens)
+    counts = F.transform("body", _split_tokens)
     total = F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    return docs.select("doc_id", F.coalesce(total, F.lit(0).cast("long")).alias("n_tokens"))
+    return with_body_lines(docs, n).select("doc_id", F.coalesce(total, F.lit(0).cast("long")).alias("n_tokens"))
 
 
-def body_words(text: Column | str, n: int = HEADER_LINES) -> Column:
-    """Array of the words of the body, in order."""
-    body = F.lower(F.array_join(body_lines(text, n), "\n"))
-    return F.regexp_extract_all(body, F.lit(WORD), 0)
+def _lower_body(body: str = "body") -> Column:
+    return F.lower(F.array_join(body, "\n"))
 
 
 def word_count(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
-    body = F.lower(F.array_join(body_lines("text", n), "\n"))
-    return docs.select("doc_id", F.coalesce(F.regexp_count(body, F.lit(WORD)), F.lit(0)).cast("long")
-                       .alias("n_words"))
+    return with_body_lines(docs, n).select(
+        "doc_id", F.coalesce(F.regexp_count(_lower_body(), F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
 
 
 def _words(docs: DataFrame, n: int) -> DataFrame:
-    return docs.select(F.explode(body_words("text", n)).alias("word"))
+    """One row per word occurrence over all documents."""
+    return with_body_lines(docs, n).select(F.explode(F.regexp_extract_all(_lower_body(), F.lit(WORD), 0)).alias("word"))
 
 
 def vocabulary_size(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
@@ -92,7 +98,6 @@ def vocabulary_size(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
 
 def top_words(docs: DataFrame, k: int = 10, n: int = HEADER_LINES) -> DataFrame:
     """The k most frequent words (ties by word), counted with map-side partial counts."""
-    from cityledger.operators.ranking import top_k
     counts = _words(docs, n).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, [F.col("n").desc(), F.col("word")], k).select("rank", "word", "n")
 
@@ -100,8 +105,9 @@ def top_words(docs: DataFrame, k: int = 10, n: int = HEADER_LINES) -> DataFrame:
 def term_count(docs: DataFrame, term: str = "whale", n: int = HEADER_LINES) -> DataFrame:
     """Whole-word occurrences of ``term`` (lower-cased) over all documents; 0 when absent."""
     t = term.lower()
-    per_doc = F.size(F.filter(body_words("text", n), lambda w: w == F.lit(t)))
-    return (docs.agg(F.sum(F.coalesce(per_doc, F.lit(0))).cast("long").alias("n"))
+    words = F.regexp_extract_all(_lower_body(), F.lit(WORD), 0)
+    per_doc = with_body_lines(docs, n).select(F.size(F.filter(words, lambda w: w == F.lit(t))).alias("k"))
+    return (per_doc.agg(F.sum("k").cast("long").alias("n"))
             .select(F.lit(t).alias("term"), F.coalesce("n", F.lit(0).cast("long")).alias("n")))
 
 
