@@ -1,8 +1,9 @@
 """Time expressions that do not depend on the session time zone.
 
 Zone-less timestamps (``timestamp_ntz``) are read as wall-clock values in UTC:
-``unix_timestamp`` and ``timestamp_add`` on them ignore the session zone, so
-bucket ids and labels are the same whatever zone a session runs in.
+``unix_timestamp``, ``hour``, ``to_date`` and string casts on them ignore the
+session zone, so bucket ids and labels are the same whatever zone a session
+runs in.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 RENTAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSS"
-LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,8 +50,13 @@ def bucket_start(bucket: Column | str, seconds: int = 300) -> Column:
 
 
 def bucket_label(bucket: Column | str, seconds: int = 300) -> Column:
-    """Bucket id as text 'yyyy-MM-dd HH:mm:ss' of its label time."""
-    return F.date_format(bucket_start(bucket, seconds), LABEL_FORMAT)
+    """Bucket id as text 'yyyy-MM-dd HH:mm:ss' of its label time.
+
+    Rendered by a string cast, which is zone-free for zone-less timestamps;
+    pattern formatting would move wall-clock times that fall in the session
+    zone's daylight-saving gap.
+    """
+    return F.substring(bucket_start(bucket, seconds).cast("string"), 1, 19)
 
 
 def parse_wallclock(text: Column | str, fmt: str = RENTAL_TIME_FORMAT) -> Column:
