@@ -50,11 +50,12 @@ def high_earner_share(people: DataFrame, sex: str = "Female") -> DataFrame:
             .select("education", round_ratio("k", "n", 2).alias("share")))
 
 
+# Spark SQL form; the share is rounded half away from zero on exact integer counts.
 HIGH_EARNER_SHARE_QUERY = """
-SELECT education,
-       round(sum(CASE WHEN earnings = '>50K' THEN 1 ELSE 0 END) / count(*), 2) AS share
-FROM (SELECT * FROM people WHERE sex = 'Female') AS women
-GROUP BY education
+SELECT education, ((200 * k + n) div (2 * n)) / 100.0D AS share
+FROM (SELECT education, count_if(earnings = '>50K') AS k, count(*) AS n
+      FROM (SELECT * FROM people WHERE sex = 'Female') AS women
+      GROUP BY education) AS counts
 """
 
 
@@ -112,6 +113,10 @@ def run_load_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _people(spark, tables_dir)
 
 
+def run_high_earner_share_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return high_earner_share_sql(_people(spark, tables_dir))
+
+
 def run_capital_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return capital_by_country(_people(spark, tables_dir))
 
@@ -166,6 +171,8 @@ SELECT education, ((200 * count(*) FILTER (WHERE earnings = '>50K') + count(*))
 FROM {_P} WHERE sex = 'Female' GROUP BY 1
 """
 
+HIGH_EARNER_SHARE_SQL_SQL = HIGH_EARNER_SHARE_SQL
+
 HOURS_BY_MARITAL_STATUS_SQL = f"""
 SELECT CASE WHEN marital_status = 'Never-married' THEN 'Never-married' ELSE 'Rest' END AS flag,
        avg(hours_per_week) AS avg_hours

@@ -27,4 +27,4 @@ def test_sql_and_dataframe_forms_agree(spark):
     people = cohorts.load_census(read_table(spark, data_dir("sf0.01"), "census_people"))
     a = {r["education"]: r["share"] for r in cohorts.high_earner_share(people).collect()}
     b = {r["education"]: r["share"] for r in cohorts.high_earner_share_sql(people).collect()}
-    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) <= 0.0100001 for k in a)
+    assert a == b

@@ -53,3 +53,23 @@ def test_bounded_broadcast_only_below_the_bound(spark):
         return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
     assert hinted(bounded_broadcast(spark.range(5), 10))
     assert not hinted(bounded_broadcast(spark.range(50), 10))
+
+
+def test_conform_checks_names_and_casts(spark):
+    import pytest
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from cityledger.operators.relational import conform
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    df = spark.createDataFrame([("x", 1, 2)], "name string, id int, extra int")
+    out = conform(df, schema)
+    assert out.columns == ["id", "name"] and out.schema["id"].dataType == LongType()
+    with pytest.raises(ValueError):
+        conform(df.drop("name"), schema)
+
+
+def test_exclude_values_keeps_other_duplicates(spark):
+    from cityledger.operators.relational import exclude_values
+    df = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), ("c",)], "w string")
+    stop = spark.createDataFrame([("b",), ("b",), ("z",)], "w string")
+    assert sorted(r[0] for r in exclude_values(df, "w", stop).collect()) == ["a", "a", "c"]
