@@ -72,20 +72,22 @@ def membership_join(owners: DataFrame, owner_id: str, ids_col: str,
     Returns (``owner_id``, ``item_id``): each (owner, item) pair once when the
     item's id is in the owner's array; (owner, null) once for an owner none of
     whose ids is an item; (null, item) once for an item in no array.  A partly
-    matched owner gets no null row.  Planned as an equi-join on exploded ids
-    plus two anti-joins; an ``array_contains`` join condition would be a
-    nested loop over all pairs.
+    matched owner gets no null row.
+
+    Planned as one equi-join on exploded ids (an ``array_contains`` condition
+    would be a nested loop over all pairs) followed by one regrouping: rows
+    of an owner gather its matched items (at most its own array), unmatched
+    items form groups of their own.  Each input is read once.
     """
-    exploded = (owners.select(F.col(owner_id).alias("owner_id"),
-                              F.explode(F.array_distinct(F.col(ids_col))).alias("item_id")))
+    pairs = owners.select(F.col(owner_id).alias("owner_id"),
+                          F.explode_outer(F.array_distinct(F.col(ids_col))).alias("id"))
     item_ids = items.select(F.col(item_id).alias("item_id"))
-    matched = exploded.join(item_ids, "item_id", "inner").select("owner_id", "item_id").distinct()
-    owner_ids = owners.select(F.col(owner_id).alias("owner_id"))
-    lonely_owners = (owner_ids.join(matched.select("owner_id"), "owner_id", "left_anti")
-                     .select("owner_id", F.lit(None).cast(item_ids.schema["item_id"].dataType).alias("item_id")))
-    lonely_items = (item_ids.join(exploded.select("item_id"), "item_id", "left_anti")
-                    .select(F.lit(None).cast(owner_ids.schema["owner_id"].dataType).alias("owner_id"), "item_id"))
-    return matched.unionByName(lonely_owners.distinct()).unionByName(lonely_items.distinct())
+    joined = pairs.join(item_ids, pairs["id"] == item_ids["item_id"], "full_outer")
+    lonely_item = F.when(F.col("owner_id").isNull(), F.col("item_id"))
+    grouped = (joined.groupBy("owner_id", lonely_item.alias("lonely_item"))
+               .agg(F.collect_set("item_id").alias("matched")))
+    chosen = F.when(F.col("owner_id").isNull(), F.array("lonely_item")).otherwise(F.col("matched"))
+    return grouped.select("owner_id", F.explode_outer(chosen).alias("item_id"))
 
 
 def pair_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

@@ -200,7 +200,7 @@ def bike_daily_usage(rentals: DataFrame) -> DataFrame:
 def bike_usage_series(rentals: DataFrame) -> DataFrame:
     """Zero-filled daily series per bike over the whole date span of the rentals.
 
-    The span's ends are scalar subqueries (a one-row aggregate each), so no
+    The span's ends come from one scalar subquery (a one-row aggregate), so no
     bike-by-calendar cross join is built: each bike's active days are gathered
     into a map (at most one entry per day of the span, the size of the output
     row itself) and the series is generated from the span inside that row.
@@ -208,11 +208,12 @@ def bike_usage_series(rentals: DataFrame) -> DataFrame:
     usage = bike_daily_usage(rentals)
     dated = rentals.select(start_date(rentals).alias("date")).filter(
         F.col("date").isNotNull() & rentals["bike_id"].isNotNull())
-    first = dated.agg(F.min("date")).scalar()
-    last = dated.agg(F.max("date")).scalar()
+    span = dated.agg(F.struct(F.min("date").alias("lo"), F.max("date").alias("hi"))).scalar()
     per_bike = usage.groupBy("bike_id").agg(
         F.map_from_entries(F.collect_list(F.struct("date", "seconds"))).alias("m"))
-    spanned = per_bike.select("bike_id", "m", F.sequence(first, last, F.expr("INTERVAL 1 DAY")).alias("days"))
+    with_span = per_bike.select("bike_id", "m", span.alias("span"))
+    spanned = with_span.select("bike_id", "m", F.sequence(F.col("span.lo"), F.col("span.hi"),
+                                                          F.expr("INTERVAL 1 DAY")).alias("days"))
     series = F.transform("days", lambda d: F.struct(
         d.alias("day"), F.coalesce(F.element_at(F.col("m"), d), F.lit(0).cast("long")).alias("seconds")))
     return spanned.select("bike_id", series.alias("series"))

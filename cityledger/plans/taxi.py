@@ -230,10 +230,11 @@ def impact_by_group(trips: DataFrame, zones: DataFrame, params: ImpactParams = I
     """Per pickup zone and bucket: trips, fares, grouped rides and the impact of grouping."""
     groups = ride_groups(trips, zones, seconds)
     trips_col = F.col("total_trips").cast("double") * F.lit(params.groupable)
-    reduction = mean_fare(trips) * F.lit(params.saving)
-    return groups.select("pickup_zone", "bucket_label", "borough", "zone",
-                         trips_col.alias("total_trips"), "total_amount",
-                         *_impact_columns(trips_col, reduction, params))
+    # The mean is projected once so its subquery is planned once.
+    with_reduction = groups.select("*", (mean_fare(trips) * F.lit(params.saving)).alias("__reduction"))
+    return with_reduction.select("pickup_zone", "bucket_label", "borough", "zone",
+                                 trips_col.alias("total_trips"), "total_amount",
+                                 *_impact_columns(trips_col, F.col("__reduction"), params))
 
 
 def total_impact(trips: DataFrame, zones: DataFrame, params: ImpactParams = ImpactParams()) -> DataFrame:
