@@ -44,38 +44,47 @@ def with_body_lines(docs: DataFrame, n: int = HEADER_LINES, keep: tuple[str, ...
                          .alias("body"))
 
 
-def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def strip_header(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
     """Remove each document's title block wherever its lines recur."""
     return with_body_lines(docs, n).select("doc_id", F.array_join("body", "\n").alias("text"))
 
 
 def strip_headings(docs: DataFrame, heading: str = HEADING) -> DataFrame:
-    """Remove blank lines and chapter headings, keeping body lines unchanged."""
-    pattern = f"^(?:{heading})$"
+    """Remove blank lines and chapter headings, keeping body lines unchanged.
+
+    A line is blank when it has no non-white-space character; it is a heading
+    when, past leading white space, it matches ``heading`` to its end (the
+    pattern's trailing ``.*`` absorbs trailing white space, so this equals
+    matching the trimmed line).
+    """
+    pattern = rf"^\s*(?:{heading})$"
     split = docs.select("doc_id", lines("text").alias("__lines"))
-    kept = F.filter("__lines", lambda line: (_trim(line) != "") & ~_trim(line).rlike(pattern))
+    kept = F.filter("__lines", lambda line: line.rlike(r"\S") & ~line.rlike(pattern))
     return split.select("doc_id", F.array_join(kept, "\n").alias("text"))
 
 
-def _split_tokens(line: Column) -> Column:
-    """Tokens of one line split on non-word runs, trailing empty pieces dropped.
-
-    An empty line is one (empty) token; a line of separators only has none.
-    """
-    trimmed = F.regexp_replace(line, NON_WORD + "$", "")
-    return (F.when(line == "", F.lit(1))
-            .when(trimmed == "", F.lit(0))
-            .otherwise(F.size(F.split(trimmed, NON_WORD, -1))))
+WORD_CHAR = "[A-Za-z0-9_]"
+SEPARATOR = "[^A-Za-z0-9_\n]"
 
 
 def split_token_count(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
-    counts = F.transform("body", _split_tokens)
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    return with_body_lines(docs, n).select("doc_id", F.coalesce(total, F.lit(0).cast("long")).alias("n_tokens"))
+    """Tokens per document from splitting each body line on runs of non-word characters.
+
+    Per line: an empty line is one (empty) token; a line of separators only
+    has none; otherwise the pieces left after dropping trailing empty ones,
+    a leading empty piece included.  That is, per line: 1 if empty, else (1
+    if it has a word character) plus one per separator run followed by a word
+    character.  Summed over the body with three linear regex counts on the
+    joined text, instead of splitting every line.
+    """
+    body = with_body_lines(docs, n)
+    text_ = F.array_join("body", "\n")
+    non_empty = F.regexp_count(text_, F.lit("[^\n]+"))
+    empty = F.size("body") - non_empty
+    with_word = F.regexp_count(text_, F.lit("(?md)^" + SEPARATOR + "*+" + WORD_CHAR))
+    inner_runs = F.regexp_count(text_, F.lit(SEPARATOR + "(?=" + WORD_CHAR + ")"))
+    total = (empty + with_word + inner_runs).cast("long")
+    return body.select("doc_id", F.coalesce(total, F.lit(0).cast("long")).alias("n_tokens"))
 
 
 def _lower_body(body: str = "body") -> Column:
@@ -103,10 +112,18 @@ def top_words(docs: DataFrame, k: int = 10, n: int = HEADER_LINES) -> DataFrame:
 
 
 def term_count(docs: DataFrame, term: str = "whale", n: int = HEADER_LINES) -> DataFrame:
-    """Whole-word occurrences of ``term`` (lower-cased) over all documents; 0 when absent."""
+    """Whole-word occurrences of ``term`` (lower-cased) over all documents; 0 when absent.
+
+    Counted with one regex per document: the term not preceded or followed by
+    a letter a-z.  A term that is not a run of a-z can never be a word.
+    """
+    import re
     t = term.lower()
-    words = F.regexp_extract_all(_lower_body(), F.lit(WORD), 0)
-    per_doc = with_body_lines(docs, n).select(F.size(F.filter(words, lambda w: w == F.lit(t))).alias("k"))
+    if re.fullmatch(WORD, t):
+        hits = F.regexp_count(_lower_body(), F.lit(f"(?<![a-z]){t}(?![a-z])"))
+    else:
+        hits = F.lit(0)
+    per_doc = with_body_lines(docs, n).select(F.coalesce(hits, F.lit(0)).alias("k"))
     return (per_doc.agg(F.sum("k").cast("long").alias("n"))
             .select(F.lit(t).alias("term"), F.coalesce("n", F.lit(0).cast("long")).alias("n")))
 

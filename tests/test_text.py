@@ -33,3 +33,41 @@ def test_words_are_ascii_runs_of_lowercased_body(spark):
     top = [(r["word"], r["n"]) for r in text.top_words(docs, k=2).collect()]
     assert top == [("the", 2), ("whale", 2)]
     assert text.vocabulary_size(docs).first()["n_distinct"] == 4
+
+
+def test_token_and_term_counts_against_brute_force(spark):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from cityledger.sources.files import read_table
+    from tests.compare import data_dir
+
+    docs = read_table(spark, data_dir("sf0.001"), "documents")
+
+    def tokens(body_lines):
+        total = 0
+        for line in body_lines:
+            if line == "":
+                total += 1
+                continue
+            pieces = re.split("[^A-Za-z0-9_]+", line)
+            while pieces and pieces[-1] == "":
+                pieces.pop()
+            total += len(pieces)
+        return total
+
+    want = {}
+    for r in docs.collect():
+        if r["text"] is None:
+            want[r["doc_id"]] = 0
+            continue
+        ls = re.split(r"\r\n|\r|\n", r["text"])
+        head = set(ls[:6])
+        want[r["doc_id"]] = tokens([x for x in ls if x not in head])
+    got = {r["doc_id"]: r["n_tokens"] for r in text.split_token_count(docs).collect()}
+    assert got == want
+
+    counts = {r["word"]: r["n"] for r in text._words(docs, 6).groupBy("word").agg(F.count("*").alias("n")).collect()}
+    for word in ["the", "and", "of", "zzzz"]:
+        assert text.term_count(docs, word).first()["n"] == counts.get(word, 0)
