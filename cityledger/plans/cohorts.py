@@ -54,15 +54,17 @@ def high_earner_share(people: DataFrame, sex: str = "Female") -> DataFrame:
 HIGH_EARNER_SHARE_QUERY = """
 SELECT education, ((200 * k + n) div (2 * n)) / 100.0D AS share
 FROM (SELECT education, count_if(earnings = '>50K') AS k, count(*) AS n
-      FROM (SELECT * FROM people WHERE sex = 'Female') AS women
+      FROM (SELECT * FROM {people} WHERE sex = 'Female') AS women
       GROUP BY education) AS counts
 """
 
 
 def high_earner_share_sql(people: DataFrame) -> DataFrame:
     """The same share written in Spark SQL over a temporary view of ``people``."""
-    people.createOrReplaceTempView("people")
-    return people.sparkSession.sql(HIGH_EARNER_SHARE_QUERY)
+    import uuid
+    view = f"people_{uuid.uuid4().hex}"
+    people.createOrReplaceTempView(view)
+    return people.sparkSession.sql(HIGH_EARNER_SHARE_QUERY.format(people=view))
 
 
 def hours_by_marital_status(people: DataFrame) -> DataFrame:

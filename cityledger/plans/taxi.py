@@ -141,8 +141,9 @@ def top_zones(trips: DataFrame, zones: DataFrame, k: int = 3,
 
 def payment_mix(trips: DataFrame, threshold: float = LONG_TRIP_MILES) -> DataFrame:
     """Trips per payment type for all trips and within each length class."""
-    lengths = F.filter(F.array(F.lit("all"), length_class(DISTANCE, threshold)), lambda x: x.isNotNull())
+    lengths = F.array(F.lit("all"), length_class(DISTANCE, threshold))
     return (trips.select(F.explode(lengths).alias("length"), F.col(PAYMENT).alias("payment_type"))
+            .filter(F.col("length").isNotNull())
             .groupBy("length", "payment_type").agg(F.count(F.lit(1)).alias("total_trips")))
 
 
