@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +57,13 @@ def attach_group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Co
     names = [f"__key_{i}" for i in range(len(keys))]
     grouped = grouped.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
                              *[c for c in grouped.columns if c not in keys])
-    if max_broadcast_rows is not None and row_count_at_most(grouped, max_broadcast_rows):
-        grouped = F.broadcast(grouped)
+    if max_broadcast_rows is not None:
+        # Persisted so the size check and the join share one computation of the aggregate.
+        grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+        if row_count_at_most(grouped, max_broadcast_rows):
+            grouped = F.broadcast(grouped)
+        else:
+            grouped.unpersist()
     cond = None
     for k, n in zip(keys, names):
         term = df[k].eqNullSafe(grouped[n])

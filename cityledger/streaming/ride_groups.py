@@ -50,11 +50,11 @@ def start_live_ride_groups(spark: SparkSession, trips_source: str, zones: DataFr
                            nearest_bucket(PICKUP_TS, seconds).alias("bucket"), F.col(AMOUNT).alias("amount"))
               .groupBy("pickup_zone", "bucket")
               .agg(F.count(F.lit(1)).alias("total_trips"), F.sum("amount").alias("total_amount")))
-    lookup = zone_names(zones)
+    lookup = bounded_broadcast(zone_names(zones))
     out = output_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(bounded_broadcast(lookup), batch["pickup_zone"] == lookup["zone_id"], "inner")
+        known = batch.join(lookup, batch["pickup_zone"] == lookup["zone_id"], "inner")
         labelled = known.select(F.col("pickup_zone").cast("int").alias("pickup_zone"),
                                 bucket_label("bucket", seconds).alias("bucket_label"), "borough", "zone",
                                 "total_trips", "total_amount")
