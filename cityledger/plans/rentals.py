@@ -181,6 +181,19 @@ def daily_summary(rentals: DataFrame, on_date: dt.date | str | None = None) -> D
         F.count_if(F.col("user_type") == "Subscriber").alias("n_subscribers"))
 
 
+def daily_duration_by_user_type(rentals: DataFrame) -> DataFrame:
+    """Per rental date and user type: truncated mean duration and trips.
+
+    Compares member (Subscriber) and casual (Customer) use day by day; a null
+    user type is its own group.
+    """
+    rows = (rentals.select(start_date(rentals).alias("date"), "user_type", "duration_sec")
+            .filter(F.col("date").isNotNull()))
+    return rows.groupBy("date", "user_type").agg(
+        truncating_mean(F.sum("duration_sec"), F.count(F.lit(1))).alias("avg_duration_sec"),
+        F.count(F.lit(1)).alias("n_trips"))
+
+
 def weekday_demand(rentals: DataFrame) -> DataFrame:
     """Truncated mean of daily rental counts per ISO weekday, over dates with rentals."""
     per_date = (rentals.select(start_date(rentals).alias("date")).filter(F.col("date").isNotNull())
@@ -233,6 +246,10 @@ def run_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_summary(_r(spark, tables_dir))
 
 
+def run_daily_duration_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_duration_by_user_type(_r(spark, tables_dir))
+
+
 def run_day_summary_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_summary(_r(spark, tables_dir), on_date="2019-02-14")
 
@@ -303,6 +320,12 @@ SELECT {_DAY} AS date,
 FROM bike_rentals WHERE {_START} IS NOT NULL GROUP BY 1
 """
 
+DAILY_DURATION_BY_USER_TYPE_SQL = f"""
+SELECT {_DAY} AS date, user_type, CAST(trunc(sum(duration_sec) / count(*)) AS BIGINT) AS avg_duration_sec,
+       count(*) AS n_trips
+FROM bike_rentals WHERE {_START} IS NOT NULL GROUP BY 1, 2
+"""
+
 DAY_SUMMARY_LOOKUP_SQL = f"SELECT * FROM ({DAILY_SUMMARY_SQL}) WHERE date = DATE '2019-02-14'"
 
 WEEKDAY_DEMAND_SQL = f"""

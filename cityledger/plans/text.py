@@ -19,7 +19,6 @@ from cityledger.sources.files import read_table
 
 LINE_BREAK = r"\r\n|\r|\n"
 WORD = "[a-z]+"
-NON_WORD = "[^A-Za-z0-9_]+"
 # A chapter heading: a heading word, blanks, then an Arabic or Roman number.
 HEADING = r"(?i)(chapter|part|book)\s+[0-9ivxlc]+\b.*"
 HEADER_LINES = 6
