@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityledger.operators.ranking import top_k
+from cityledger.operators.relational import spread_rows
 from cityledger.sources.files import read_table
 
 LINE_BREAK = r"\r\n|\r|\n"
@@ -25,9 +26,20 @@ HEADER_LINES = 6
 
 
 def lines(text: Column | str) -> Column:
-    """Array of the lines of ``text`` (null for null text)."""
+    """Array of the lines of ``text`` (null for null text).
+
+    '\r\n' and lone '\r' are first turned into '\n' (only in texts holding a
+    '\r'), so the split is on one plain character, which skips the regex
+    engine.  Same pieces as splitting on ``LINE_BREAK``.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.split(t, LINE_BREAK, -1)
+    unified = F.when(t.contains("\r"), F.regexp_replace(t, "\r\n?", "\n")).otherwise(t)
+    return F.split(unified, "\n", -1)
+
+
+def _documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns the text analyses read, spread over the cores when the input has few splits."""
+    return spread_rows(docs.select(*keep, "text"))
 
 
 def with_body_lines(docs: DataFrame, n: int = HEADER_LINES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -37,7 +49,7 @@ def with_body_lines(docs: DataFrame, n: int = HEADER_LINES, keep: tuple[str, ...
     the per-line test looks up a column instead of re-splitting the text for
     every line.
     """
-    split = docs.select(*keep, lines("text").alias("__lines"))
+    split = _documents(docs, keep).select(*keep, lines("text").alias("__lines"))
     headed = split.select(*keep, "__lines", F.slice("__lines", 1, n).alias("__header"))
     return headed.select(*keep, F.filter("__lines", lambda line: ~F.array_contains(F.col("__header"), line))
                          .alias("body"))
@@ -57,7 +69,7 @@ def strip_headings(docs: DataFrame, heading: str = HEADING) -> DataFrame:
     matching the trimmed line).
     """
     pattern = rf"^\s*(?:{heading})$"
-    split = docs.select("doc_id", lines("text").alias("__lines"))
+    split = _documents(docs).select("doc_id", lines("text").alias("__lines"))
     kept = F.filter("__lines", lambda line: line.rlike(r"\S") & ~line.rlike(pattern))
     return split.select("doc_id", F.array_join(kept, "\n").alias("text"))
 

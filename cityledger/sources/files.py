@@ -80,7 +80,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per text file (``path``, ``text``), keeping line order inside each file."""
     from pyspark.sql import functions as F
-    return (spark.read.option("wholetext", True).text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.input_file_name().alias("path"), F.col("value").alias("text")))
 
 
