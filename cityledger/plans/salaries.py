@@ -5,7 +5,8 @@ Money is compared and rounded in whole cents with integer arithmetic, so
 results that land on a rounding tie are exact.  Figures that need every row of
 a person (mean, peak, median) are group aggregates joined back to the rows;
 only order-dependent figures (previous record, neighbours in salary order)
-use windows.
+use windows, and those run over copy-collapsed rows so a row repeated many
+times costs one window row per input split.
 """
 
 from __future__ import annotations
@@ -75,11 +76,35 @@ def career_change(history: DataFrame) -> DataFrame:
     return ends.select("name", round_ratio(num, den, 0).alias("diff"))
 
 
+def collapse_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per distinct ``keys`` value and input split, with its number of copies.
+
+    Exact repeated rows are interchangeable in an ordering, so windows can run
+    over the collapsed rows and the copies be re-created afterwards.  The
+    split id keeps every collapsed row's copy count bounded by one input
+    split, so re-creating copies never builds an unbounded array, however
+    many copies a row has across the table.
+    """
+    return (df.select(*keys, F.spark_partition_id().alias("__split"))
+            .groupBy(*keys, "__split").agg(F.count(F.lit(1)).alias("__copies")))
+
+
+def _copies(count: str = "__copies") -> Column:
+    return F.explode(F.sequence(F.lit(1), F.col(count))).alias("__copy")
+
+
 def salary_changes(history: DataFrame) -> DataFrame:
-    """Each record with the previous record's salary (by year, then salary, nulls first)."""
-    w = Window.partitionBy("name").orderBy(F.col("year"), F.col("salary").asc_nulls_first())
-    prev = F.lag("salary", 1).over(w)
-    return history.select("name", "year", "salary", prev.alias("prev_salary")).withColumn(
+    """Each record with the previous record's salary (by year, then salary, nulls first).
+
+    The window runs over copy-collapsed rows: the first copy of a row takes
+    the previous row's salary, later copies the row's own salary.
+    """
+    rows = collapse_copies(history, ["name", "year", "salary"])
+    w = Window.partitionBy("name").orderBy(F.col("year"), F.col("salary").asc_nulls_first(), F.col("__split"))
+    with_prev = rows.select("name", "year", "salary", "__copies", F.lag("salary", 1).over(w).alias("__prev"))
+    expanded = with_prev.select("name", "year", "salary", "__prev", _copies())
+    prev = F.when(F.col("__copy") == 1, F.col("__prev")).otherwise(F.col("salary"))
+    return expanded.select("name", "year", "salary", prev.alias("prev_salary")).withColumn(
         "diff", F.col("salary") - F.col("prev_salary"))
 
 
@@ -105,18 +130,31 @@ def gap_to_peak(history: DataFrame) -> DataFrame:
 
 
 def gap_to_top_two(history: DataFrame) -> DataFrame:
-    """Each record against the person's first and second record by salary, with neighbours."""
-    order = [F.col("salary").desc_nulls_last(), F.col("year")]
+    """Each record against the person's first and second record by salary, with neighbours.
+
+    Order: salary descending with nulls last, then year.  The window runs over
+    copy-collapsed rows; copies of a row are each other's neighbours, and the
+    second record equals the first when the first row has copies.
+    """
+    rows = collapse_copies(history, ["name", "year", "salary"])
+    order = [F.col("salary").desc_nulls_last(), F.col("year"), F.col("__split")]
     w = Window.partitionBy("name").orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    out = history.select("name", "year", "salary",
+    ranked = rows.select("name", "year", "salary", "__copies",
                          F.first("salary").over(whole).alias("highest"),
-                         F.nth_value("salary", 2).over(whole).alias("second_high"),
-                         F.lead("salary", 1).over(w).alias("lead1"),
-                         F.lag("salary", 1).over(w).alias("lag1"))
-    return out.select("name", "year", "salary", "highest", "second_high",
-                      (F.col("salary") - F.col("highest")).alias("diff_high"),
-                      (F.col("salary") - F.col("second_high")).alias("diff_second"), "lead1", "lag1")
+                         F.first("__copies").over(whole).alias("__top_copies"),
+                         F.nth_value("salary", 2).over(whole).alias("__second_row"),
+                         F.lead("salary", 1).over(w).alias("__lead"),
+                         F.lag("salary", 1).over(w).alias("__lag"))
+    second = F.when(F.col("__top_copies") >= 2, F.col("highest")).otherwise(F.col("__second_row"))
+    expanded = ranked.select("name", "year", "salary", "highest", second.alias("second_high"),
+                             "__lead", "__lag", "__copies", _copies())
+    lead1 = F.when(F.col("__copy") == F.col("__copies"), F.col("__lead")).otherwise(F.col("salary"))
+    lag1 = F.when(F.col("__copy") == 1, F.col("__lag")).otherwise(F.col("salary"))
+    return expanded.select("name", "year", "salary", "highest", "second_high",
+                           (F.col("salary") - F.col("highest")).alias("diff_high"),
+                           (F.col("salary") - F.col("second_high")).alias("diff_second"),
+                           lead1.alias("lead1"), lag1.alias("lag1"))
 
 
 def overall_median(history: DataFrame, relative_error: float = 0.001) -> DataFrame:

@@ -69,3 +69,46 @@ def test_medians_agree(spark):
     assert per == {"A": 2.5, "B": None}
     on_rows = {(r["name"], r["median"]) for r in salaries.median_on_rows(h).collect()}
     assert on_rows == {("A", 2.5), ("B", None)}
+
+
+def _brute_changes(rows):
+    out = []
+    by_name = {}
+    for r in rows:
+        by_name.setdefault(r[0], []).append(r)
+    for name, rs in by_name.items():
+        rs.sort(key=lambda r: (r[1], r[2] is not None, r[2] if r[2] is not None else 0))
+        prev = None
+        for i, r in enumerate(rs):
+            p = rs[i - 1][2] if i > 0 else None
+            out.append((r[0], r[1], r[2], p, None if p is None or r[2] is None else r[2] - p))
+    return sorted(out, key=repr)
+
+
+def _brute_top_two(rows):
+    out = []
+    by_name = {}
+    for r in rows:
+        by_name.setdefault(r[0], []).append(r)
+    for name, rs in by_name.items():
+        rs.sort(key=lambda r: (r[2] is None, -(r[2] or 0), r[1]))
+        hi = rs[0][2]
+        second = rs[1][2] if len(rs) > 1 else None
+        for i, r in enumerate(rs):
+            lead = rs[i + 1][2] if i + 1 < len(rs) else None
+            lag = rs[i - 1][2] if i > 0 else None
+            sub = (lambda a, b: None if a is None or b is None else a - b)
+            out.append((r[0], r[1], r[2], hi, second, sub(r[2], hi), sub(r[2], second), lead, lag))
+    return sorted(out, key=repr)
+
+
+def test_windows_over_copies_spread_across_splits(spark):
+    # A heavily repeated row, a repeated null salary and a repeated top salary, spread over splits.
+    rows = ([("A", 2001, 10.0)] * 300 + [("A", 2000, 12.0), ("A", 2002, 8.0)] + [("A", 2002, None)] * 5
+            + [("B", 2001, 7.0)] * 2 + [("B", 2000, 3.0), ("C", 2005, None)])
+    h = spark.createDataFrame(rows, SCHEMA).repartition(7)
+    got = sorted((tuple(r) for r in salaries.salary_changes(h).collect()), key=repr)
+    assert got == _brute_changes(rows)
+    got2 = sorted((tuple(r) for r in salaries.gap_to_top_two(h).collect()), key=repr)
+    assert got2 == _brute_top_two(rows)
+    assert salaries.salary_changes(h).count() == len(rows)
