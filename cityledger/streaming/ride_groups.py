@@ -7,7 +7,9 @@ Each micro-batch writes the groups it changed, labelled with the zone lookup,
 to ``output_dir/batch_id=N``; rewriting that folder on a replay makes the
 sink idempotent, and the checkpoint (offsets plus state) makes a restart
 resume exactly where the last committed batch ended.  The current result is
-the latest version of every group (``current_ride_groups``).
+the latest version of every group (``current_ride_groups``); a periodic
+``snapshot_ride_groups`` keeps that read from growing with the number of
+batches.
 
 Scale notes: state holds one row per (zone, bucket) ever seen, which grows
 with the time span, not with trip volume; use the RocksDB state store
@@ -66,14 +68,47 @@ def start_live_ride_groups(spark: SparkSession, trips_source: str, zones: DataFr
     return writer.start()
 
 
-def current_ride_groups(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest version of every (zone, bucket) group written by the streaming job."""
-    versions = spark.read.parquet(output_dir)
+def _latest(versions: DataFrame) -> DataFrame:
     latest = versions.groupBy("pickup_zone", "bucket_label").agg(
         F.max_by(F.struct("borough", "zone", "total_trips", "total_amount"), "batch_id").alias("g"))
     return latest.select("pickup_zone", "bucket_label", "g.borough", "g.zone", "g.total_trips", "g.total_amount")
 
 
+def current_ride_groups(spark: SparkSession, output_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The latest version of every (zone, bucket) group written by the streaming job.
+
+    With ``snapshot_dir`` (written by ``snapshot_ride_groups``) only the batch
+    folders after the snapshot are read; the filter on the batch column prunes
+    the older folders at listing time.
+    """
+    versions = spark.read.parquet(output_dir)
+    if snapshot_dir:
+        snapshot = spark.read.parquet(snapshot_dir)
+        through = snapshot.agg(F.max("batch_id")).first()[0]
+        if through is not None:
+            versions = snapshot.unionByName(versions.filter(F.col("batch_id") > F.lit(through)))
+    return _latest(versions)
+
+
+def snapshot_ride_groups(spark: SparkSession, output_dir: str, snapshot_dir: str,
+                         previous_snapshot: str | None = None) -> int | None:
+    """Write the current groups, tagged with the last batch they include, to ``snapshot_dir``.
+
+    Readers then merge the snapshot with newer batches only, so read cost stops
+    growing with the number of batches.  ``snapshot_dir`` is replaced; pass a
+    new folder each time and the previous one as ``previous_snapshot`` (the
+    job never deletes batch folders or older snapshots).  Returns the batch id
+    the snapshot runs through, or None when nothing was written yet.
+    """
+    versions = spark.read.parquet(output_dir)
+    through = versions.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    current = current_ride_groups(spark, output_dir, previous_snapshot)
+    current.withColumn("batch_id", F.lit(through)).write.mode("overwrite").parquet(snapshot_dir)
+    return through
+
+
 def run_live_ride_groups(spark: SparkSession, trips_source: str, zones: DataFrame, checkpoint_dir: str,
                          output_dir: str, seconds: int = 300,
                          max_files_per_trigger: int | None = None) -> DataFrame:

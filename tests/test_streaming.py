@@ -32,3 +32,24 @@ def test_restart_resumes_without_double_counting(spark, tmp_path):
     # a rerun with nothing new changes nothing
     again = run_live_ride_groups(spark, glob, zones, ck, out)
     assert _same(again, current_ride_groups(spark, out))
+
+
+def test_snapshot_then_newer_batches(spark, tmp_path):
+    d = data_dir("sf0.001")
+    trips = read_table(spark, d, "taxi_trips")
+    zones = read_table(spark, d, "taxi_zones")
+    from cityledger.streaming.ride_groups import snapshot_ride_groups
+    parts = trips.randomSplit([1.0, 1.0], seed=3)
+    source = tmp_path / "incoming"
+    parts[0].write.parquet(str(source / "batch0"))
+    glob = str(source / "*" / "*.parquet")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    run_live_ride_groups(spark, glob, zones, ck, out)
+    through = snapshot_ride_groups(spark, out, str(tmp_path / "snap1"))
+    assert through is not None
+    parts[1].write.parquet(str(source / "batch1"))
+    run_live_ride_groups(spark, glob, zones, ck, out)
+    merged = current_ride_groups(spark, out, str(tmp_path / "snap1"))
+    assert _same(merged, taxi.ride_groups(trips, zones))
+    snapshot_ride_groups(spark, out, str(tmp_path / "snap2"), previous_snapshot=str(tmp_path / "snap1"))
+    assert _same(current_ride_groups(spark, out, str(tmp_path / "snap2")), taxi.ride_groups(trips, zones))
