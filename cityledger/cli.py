@@ -24,6 +24,7 @@ def _zones_csv(spark: SparkSession, path: str):
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Argument parser with one sub-command per job."""
     p = argparse.ArgumentParser(prog="cityledger", description="Run a cityledger job.")
     sub = p.add_subparsers(dest="job", required=True)
     a = sub.add_parser("impact", help="ride-sharing total impact to a one-row CSV")
@@ -45,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
+    """Run the job named by ``args.job`` in ``spark``."""
     from cityledger.plans import cohorts, payroll, rentals, taxi
     from cityledger.streaming import ride_groups
 
@@ -69,6 +71,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parse ``argv`` and run the job; returns the process exit code."""
     args = build_parser().parse_args(sys.argv[1:] if argv is None else argv)
     if spark is None:
         from cityledger.session import build_session

@@ -53,6 +53,7 @@ def movie_revenue(movies: DataFrame, genre: str | None = None, min_rating: float
 
 
 def total_revenue(movies: DataFrame) -> DataFrame:
+    """One row: the sum of every movie's revenue under the label 'Total'."""
     return movie_revenue(movies).agg(F.sum("revenue").alias("total_revenue")).select(
         F.lit("Total").alias("income"), "total_revenue")
 
@@ -70,15 +71,18 @@ def _rated(movies: DataFrame) -> DataFrame:
 
 
 def genres(movies: DataFrame) -> DataFrame:
+    """Distinct genres among movies that have both a genre and a rating."""
     return _rated(movies).select("Major_Genre").distinct()
 
 
 def good_movies(movies: DataFrame, genre: str = "Drama", above: float = 6) -> DataFrame:
+    """Movies of ``genre`` rated strictly above ``above``; null genres or ratings are left out."""
     return (movies.filter((F.col("Major_Genre") == genre) & (F.col("IMDB_Rating") > above))
             .select("Title", "Major_Genre", "IMDB_Rating"))
 
 
 def genre_ratings(movies: DataFrame) -> DataFrame:
+    """Mean rating per genre over movies with a genre and a rating (missing ratings left out)."""
     return _rated(movies).groupBy("Major_Genre").agg(F.avg("IMDB_Rating").alias("avg_rating"))
 
 
@@ -150,46 +154,69 @@ def _c(spark, d):
 
 
 def run_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release dates parsed with 'dd-MMM-yy' exactly as written (yy means 20yy). Reads movies from
+    ``tables_dir``.
+    """
     return release_dates(_m(spark, tables_dir))
 
 
 def run_repair_release_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release dates with one-digit days padded and the century restored. Reads movies from ``tables_dir``."""
     return repair_release_dates(_m(spark, tables_dir))
 
 
 def run_movie_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DVD sales + US gross + worldwide gross per movie (missing figures as 0). Reads movies from
+    ``tables_dir``.
+    """
     return movie_revenue(_m(spark, tables_dir))
 
 
 def run_total_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the sum of every movie's revenue under the label 'Total'. Reads movies from ``tables_dir``."""
     return total_revenue(_m(spark, tables_dir))
 
 
 def run_director_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating and US gross per director; by default a missing figure counts as 0. Reads movies from
+    ``tables_dir``.
+    """
     return director_averages(_m(spark, tables_dir))
 
 
 def run_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct genres among movies that have both a genre and a rating. Reads movies from ``tables_dir``."""
     return genres(_m(spark, tables_dir))
 
 
 def run_good_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drama movies rated strictly above 6. Reads movies from ``tables_dir``."""
     return good_movies(_m(spark, tables_dir))
 
 
 def run_genre_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating per genre over movies with a genre and a rating (missing ratings left out). Reads movies
+    from ``tables_dir``.
+    """
     return genre_ratings(_m(spark, tables_dir))
 
 
 def run_extract_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars whose name contains one of the make keywords (volkswagen, vw, volvo, mercedes, bmw), with the
+    keyword found first. Reads cars from ``tables_dir``.
+    """
     return extract_keyword(_c(spark, tables_dir))
 
 
 def run_filter_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars whose name contains any of the make keywords (volkswagen, vw, volvo, mercedes, bmw). Reads cars
+    from ``tables_dir``.
+    """
     return filter_keywords(_c(spark, tables_dir))
 
 
 def run_mean_horsepower(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-number mean horsepower, missing as 0, truncated toward zero. Reads cars from ``tables_dir``."""
     return mean_horsepower(_c(spark, tables_dir))
 
 

@@ -39,6 +39,7 @@ def ingest_census(spark: SparkSession, source_path: str, output_path: str) -> No
 
 
 def capital_by_country(people: DataFrame) -> DataFrame:
+    """Mean capital gain and capital loss per native country ('?' is a country)."""
     return people.groupBy("native_country").agg(F.avg("capital_gain").alias("avg_capital_gain"),
                                                 F.avg("capital_loss").alias("avg_capital_loss"))
 
@@ -68,6 +69,7 @@ def high_earner_share_sql(people: DataFrame) -> DataFrame:
 
 
 def hours_by_marital_status(people: DataFrame) -> DataFrame:
+    """Mean weekly hours of never-married people against everyone else."""
     flag = F.when(F.col("marital_status") == "Never-married", F.lit("Never-married")).otherwise(F.lit("Rest"))
     return people.groupBy(flag.alias("flag")).agg(F.avg("hours_per_week").alias("avg_hours"))
 
@@ -112,38 +114,66 @@ def _people(spark, d):
 
 
 def run_load_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned census records: leading blanks stripped, fnlwgt dropped, incomplete rows dropped.
+
+    Reads census_people from ``tables_dir``.
+    """
     return _people(spark, tables_dir)
 
 
 def run_high_earner_share_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The high-earner share of women per education level, computed with Spark SQL over a temporary view.
+    Reads census_people from ``tables_dir``.
+    """
     return high_earner_share_sql(_people(spark, tables_dir))
 
 
 def run_capital_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean capital gain and capital loss per native country ('?' is a country). Reads census_people from
+    ``tables_dir``.
+    """
     return capital_by_country(_people(spark, tables_dir))
 
 
 def run_high_earner_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of women earning over 50K per education level, to 2 decimals (exact). Reads census_people from
+    ``tables_dir``.
+    """
     return high_earner_share(_people(spark, tables_dir))
 
 
 def run_hours_by_marital_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weekly hours of never-married people against everyone else. Reads census_people from
+    ``tables_dir``.
+    """
     return hours_by_marital_status(_people(spark, tables_dir))
 
 
 def run_top_earning_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ages with the highest rate of high earners (ties to the younger age). Reads census_people from
+    ``tables_dir``.
+    """
     return top_earning_ages(_people(spark, tables_dir))
 
 
 def run_sex_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Women per man in each group, to 2 decimals (exact); null without men. Reads census_people from
+    ``tables_dir``.
+    """
     return sex_ratio(_people(spark, tables_dir))
 
 
 def run_capital_gain_hours_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weekly hours with and without capital gain, and gain minus rest. Reads census_people from
+    ``tables_dir``.
+    """
     return capital_gain_hours_gap(_people(spark, tables_dir))
 
 
 def run_age_vs_education_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's age against the mean age at their education level. Reads census_people from
+    ``tables_dir``.
+    """
     return age_vs_education_mean(_people(spark, tables_dir))
 
 

@@ -34,6 +34,7 @@ def list_lengths(df: DataFrame, key: str = "key", names: str = "names") -> DataF
 
 
 def elements_with_length(df: DataFrame, key: str = "key", names: str = "names") -> DataFrame:
+    """One row per list element: (key, name, length in code points), repeats kept."""
     return (df.select(F.col(key).alias("key"), F.explode(names).alias("name"))
             .select("key", "name", F.length("name").alias("length")))
 
@@ -51,6 +52,7 @@ def length_product(df: DataFrame, key: str = "key", names: str = "names") -> Dat
 
 
 def length_total(df: DataFrame, key: str = "key", names: str = "names") -> DataFrame:
+    """Sum of the name lengths (code points) per list."""
     total = F.aggregate(F.transform(names, lambda s: F.length(s).cast("long")), F.lit(0).cast("long"),
                         lambda acc, x: acc + x)
     return df.select(F.col(key).alias("key"), total.alias("total"))
@@ -78,10 +80,14 @@ def group_by_initial(df: DataFrame, name: str) -> DataFrame:
 # ---------------------------------------------------------------- runners
 
 def run_group_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gather values into an 'even' and an 'odd' list, each ascending. Reads part from ``tables_dir``."""
     return group_by_parity(read_table(spark, tables_dir, "part"), "p_partkey")
 
 
 def run_group_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gather (name, length) pairs by first character, sorted by name then length. Reads part from
+    ``tables_dir``.
+    """
     return group_by_initial(read_table(spark, tables_dir, "part"), "p_name")
 
 

@@ -36,6 +36,7 @@ def _time(df: DataFrame, name: str) -> Column:
 
 
 def start_date(df: DataFrame) -> Column:
+    """Calendar date of a rental's start time (null when the time is missing or unreadable)."""
     return F.to_date(_time(df, "start_time"))
 
 
@@ -105,6 +106,7 @@ def missing_profile(rentals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- whole-table figures
 
 def gender_distribution(rentals: DataFrame) -> DataFrame:
+    """Rentals per member gender, exact as stored, with null as its own group."""
     return rentals.groupBy("member_gender").agg(F.count(F.lit(1)).alias("rentals"))
 
 
@@ -118,6 +120,7 @@ def rider_age_stats(rentals: DataFrame, year: int = 2020) -> DataFrame:
 
 
 def fleet_size(rentals: DataFrame) -> DataFrame:
+    """One row: the number of distinct bikes."""
     return rentals.agg(F.count_distinct("bike_id").alias("n_bikes"))
 
 
@@ -135,6 +138,7 @@ def usage_extremes(rentals: DataFrame) -> DataFrame:
 
 
 def mean_duration(rentals: DataFrame) -> DataFrame:
+    """One row: mean rental duration in seconds over rentals with a duration."""
     return rentals.agg(F.avg("duration_sec").alias("mean_duration_sec"))
 
 
@@ -150,6 +154,7 @@ def top_routes(rentals: DataFrame, k: int = 3) -> DataFrame:
 
 
 def rentals_by_hour(rentals: DataFrame) -> DataFrame:
+    """Rentals per hour of day of the start time; unreadable times are left out."""
     hour = F.hour(_time(rentals, "start_time")).cast("int")
     return (rentals.select(hour.alias("hour")).filter(F.col("hour").isNotNull())
             .groupBy("hour").agg(F.count(F.lit(1)).alias("rentals")))
@@ -239,66 +244,102 @@ def _r(spark, d):
 
 
 def run_weekday_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Truncated mean of daily rental counts per ISO weekday, over dates with rentals. Reads bike_rentals from
+    ``tables_dir``.
+    """
     return weekday_demand(_r(spark, tables_dir))
 
 
 def run_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per rental date: truncated mean duration, trips, bikes, routes, subscribers. Reads bike_rentals
+    from ``tables_dir``.
+    """
     return daily_summary(_r(spark, tables_dir))
 
 
 def run_daily_duration_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rental date and user type: truncated mean duration and trips. Reads bike_rentals from
+    ``tables_dir``.
+    """
     return daily_duration_by_user_type(_r(spark, tables_dir))
 
 
 def run_day_summary_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary row of 2019-02-14 (no row when that day has no rentals). Reads bike_rentals from
+    ``tables_dir``.
+    """
     return daily_summary(_r(spark, tables_dir), on_date="2019-02-14")
 
 
 def run_bike_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds of use per (bike, start date). Reads bike_rentals from ``tables_dir``."""
     return bike_daily_usage(_r(spark, tables_dir))
 
 
 def run_bike_usage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled daily series per bike over the whole date span of the rentals. Reads bike_rentals from
+    ``tables_dir``.
+    """
     return bike_usage_series(_r(spark, tables_dir))
 
 
 def run_load_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rentals: rows with readable start and end times. Reads bike_rentals from ``tables_dir``."""
     return load_rentals(_r(spark, tables_dir))
 
 
 def run_rental_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per column and the number of rows missing anything. Reads bike_rentals from
+    ``tables_dir``.
+    """
     return missing_profile(_r(spark, tables_dir))
 
 
 def run_gender_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals per member gender, exact as stored, with null as its own group. Reads bike_rentals from
+    ``tables_dir``.
+    """
     return gender_distribution(_r(spark, tables_dir))
 
 
 def run_rider_age_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rider age (2020 minus birth year) statistics per rental. Reads bike_rentals from ``tables_dir``."""
     return rider_age_stats(_r(spark, tables_dir))
 
 
 def run_fleet_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of distinct bikes. Reads bike_rentals from ``tables_dir``."""
     return fleet_size(_r(spark, tables_dir))
 
 
 def run_station_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stations at either end, from one scan. Reads bike_rentals from ``tables_dir``."""
     return station_count(_r(spark, tables_dir))
 
 
 def run_usage_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes with the largest and smallest summed duration (ties to the smaller id). Reads bike_rentals from
+    ``tables_dir``.
+    """
     return usage_extremes(_r(spark, tables_dir))
 
 
 def run_mean_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: mean rental duration in seconds over rentals with a duration. Reads bike_rentals from
+    ``tables_dir``.
+    """
     return mean_duration(_r(spark, tables_dir))
 
 
 def run_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k busiest undirected routes labelled 'larger-smaller'. Reads bike_rentals from ``tables_dir``."""
     return top_routes(_r(spark, tables_dir))
 
 
 def run_rentals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals per hour of day of the start time; unreadable times are left out. Reads bike_rentals from
+    ``tables_dir``.
+    """
     return rentals_by_hour(_r(spark, tables_dir))
 
 

@@ -39,6 +39,7 @@ def write_history_version(history: DataFrame, table_root: str, version: int) ->
 
 
 def records_per_person(history: DataFrame) -> DataFrame:
+    """Number of salary records per person, repeats and null salaries included."""
     return history.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -109,10 +110,12 @@ def salary_changes(history: DataFrame) -> DataFrame:
 
 
 def salary_cuts(history: DataFrame) -> DataFrame:
+    """Records lower than the person's previous record (the rows of ``salary_changes`` with diff < 0)."""
     return salary_changes(history).filter(F.col("diff") < 0)
 
 
 def people_with_cuts(history: DataFrame) -> DataFrame:
+    """One row: the number of people who ever had a salary cut (0 when none)."""
     return salary_cuts(history).agg(F.count_distinct("name").alias("n_people"))
 
 
@@ -123,6 +126,7 @@ def cuts_per_year(history: DataFrame) -> DataFrame:
 
 
 def gap_to_peak(history: DataFrame) -> DataFrame:
+    """Each record against the person's highest salary: max_salary - salary, never negative."""
     with_max = attach_group_aggregate(history, ["name"], [F.max("salary").alias("max_salary")],
                                       max_broadcast_rows=None)
     return with_max.select("name", "year", "salary", "max_salary",
@@ -169,6 +173,7 @@ def median_per_person(history: DataFrame) -> DataFrame:
 
 
 def median_on_rows(history: DataFrame) -> DataFrame:
+    """The person's exact interpolated median salary on each of their records."""
     with_median = attach_group_aggregate(history, ["name"], [F.percentile("salary", 0.5).alias("median")],
                                          max_broadcast_rows=None)
     return with_median.select("name", "year", "salary", "median")
@@ -181,64 +186,105 @@ def _h(spark, d):
 
 
 def run_select_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of everyone but Alice after 2007, highest salary first. Reads salary_history from
+    ``tables_dir``.
+    """
     return select_history(_h(spark, tables_dir))
 
 
 def run_patch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history with Greg's 2006 records deleted and ('Alice', 2006, 3000.0) appended. Reads salary_history
+    from ``tables_dir``.
+    """
     history = _h(spark, tables_dir)
     add = spark.createDataFrame([("Alice", 2006, 3000.0)], "name string, year int, salary double")
     return patch_history(history, (F.col("name") == "Greg") & (F.col("year") == 2006), add)
 
 
 def run_records_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of salary records per person, repeats and null salaries included. Reads salary_history from
+    ``tables_dir``.
+    """
     return records_per_person(_h(spark, tables_dir))
 
 
 def run_yearly_salary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Min, max and mean (to the cent, exact) salary per year, latest year first. Reads salary_history from
+    ``tables_dir``.
+    """
     return yearly_salary_stats(_h(spark, tables_dir))
 
 
 def run_gap_to_own_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record against the person's mean salary (to the cent), gap rounded to whole units. Reads
+    salary_history from ``tables_dir``.
+    """
     return gap_to_own_mean(_h(spark, tables_dir))
 
 
 def run_career_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest year's minus earliest year's salary per person, duplicate years averaged first. Reads
+    salary_history from ``tables_dir``.
+    """
     return career_change(_h(spark, tables_dir))
 
 
 def run_salary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record with the previous record's salary (by year, then salary, nulls first). Reads salary_history
+    from ``tables_dir``.
+    """
     return salary_changes(_h(spark, tables_dir))
 
 
 def run_salary_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records lower than the person's previous record (the rows of ``salary_changes`` with diff < 0). Reads
+    salary_history from ``tables_dir``.
+    """
     return salary_cuts(_h(spark, tables_dir))
 
 
 def run_people_with_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of people who ever had a salary cut (0 when none). Reads salary_history from
+    ``tables_dir``.
+    """
     return people_with_cuts(_h(spark, tables_dir))
 
 
 def run_cuts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts per year, every year present included (0 when none). Reads salary_history from ``tables_dir``."""
     return cuts_per_year(_h(spark, tables_dir))
 
 
 def run_gap_to_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record against the person's highest salary: max_salary - salary, never negative. Reads
+    salary_history from ``tables_dir``.
+    """
     return gap_to_peak(_h(spark, tables_dir))
 
 
 def run_gap_to_top_two(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record against the person's first and second record by salary, with neighbours. Reads
+    salary_history from ``tables_dir``.
+    """
     return gap_to_top_two(_h(spark, tables_dir))
 
 
 def run_overall_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median: an input value whose rank is within ``relative_error * n`` of the middle. Reads
+    salary_history from ``tables_dir``.
+    """
     return overall_median(_h(spark, tables_dir))
 
 
 def run_median_on_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person's exact interpolated median salary on each of their records. Reads salary_history from
+    ``tables_dir``.
+    """
     return median_on_rows(_h(spark, tables_dir))
 
 
 def run_median_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact interpolated median salary per person. Reads salary_history from ``tables_dir``."""
     return median_per_person(_h(spark, tables_dir))
 
 

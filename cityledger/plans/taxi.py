@@ -343,62 +343,101 @@ def _tz(spark, d):
 
 
 def run_total_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the estimated income change summed over all groups in known zones. Reads taxi_trips and
+    taxi_zones from ``tables_dir``.
+    """
     return total_impact(*_tz(spark, tables_dir))
 
 
 def run_impact_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup zone and bucket: trips, fares, grouped rides and the impact of grouping. Reads taxi_trips
+    and taxi_zones from ``tables_dir``.
+    """
     return impact_by_group(*_tz(spark, tables_dir))
 
 
 def run_ride_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and fare sum per pickup zone and nearest five-minute bucket, known zones only. Reads taxi_trips
+    and taxi_zones from ``tables_dir``.
+    """
     return ride_groups(*_tz(spark, tables_dir))
 
 
 def run_groupable_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older-layout ride groups with trip counts scaled by the groupable share. Reads legacy_trips and
+    taxi_zones from ``tables_dir``.
+    """
     return groupable_rides(read_table(spark, tables_dir, "legacy_trips"), read_table(spark, tables_dir, "taxi_zones"))
 
 
 def run_cost_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: mean trip total over all trips and the saving per grouped ride. Reads taxi_trips from
+    ``tables_dir``.
+    """
     return cost_reduction(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def run_zone_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per known zone for each side (pickup, dropoff), with borough and name. Reads taxi_trips and
+    taxi_zones from ``tables_dir``.
+    """
     return zone_popularity(*_tz(spark, tables_dir))
 
 
 def run_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per hour of day of the pickup time. Reads taxi_trips from ``tables_dir``."""
     return peak_hours(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def run_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: trip count, mean distance, sample standard deviation, threshold. Reads taxi_trips from
+    ``tables_dir``.
+    """
     return distance_profile(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def run_peak_hours_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup hour within each length class (long, short). Reads taxi_trips from ``tables_dir``."""
     return peak_hours_by_length(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def run_top_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three busiest known zones per side and length class. Reads taxi_trips and taxi_zones from
+    ``tables_dir``.
+    """
     return top_zones(*_tz(spark, tables_dir))
 
 
 def run_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per payment type for all trips and within each length class. Reads taxi_trips from
+    ``tables_dir``.
+    """
     return payment_mix(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def run_payment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per calendar period (default day) and payment type. Reads taxi_trips from ``tables_dir``."""
     return payment_trend(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def run_zone_length_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short and long pickups per known zone and the long share. Reads taxi_trips and taxi_zones from
+    ``tables_dir``.
+    """
     return zone_length_mix(*_tz(spark, tables_dir))
 
 
 def run_hourly_demand_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per hour 0-23 against the hour before (hour 0 follows 23). Reads taxi_trips from
+    ``tables_dir``.
+    """
     return hourly_demand_change(read_table(spark, tables_dir, "taxi_trips"))
 
 
 def run_taxi_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers of the interactive taxi application as (question, answer) text rows. Reads taxi_trips and
+    taxi_zones from ``tables_dir``.
+    """
     return taxi_app_report(*_tz(spark, tables_dir))
 
 

@@ -103,6 +103,7 @@ def _lower_body(body: str = "body") -> Column:
 
 
 def word_count(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
+    """Words per document: runs of a-z in the lower-cased body (0 for null or empty text)."""
     return with_body_lines(docs, n).select(
         "doc_id", F.coalesce(F.regexp_count(_lower_body(), F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
 
@@ -113,6 +114,7 @@ def _words(docs: DataFrame, n: int) -> DataFrame:
 
 
 def vocabulary_size(docs: DataFrame, n: int = HEADER_LINES) -> DataFrame:
+    """One row: the number of distinct words over all documents."""
     return _words(docs, n).agg(F.count_distinct("word").alias("n_distinct"))
 
 
@@ -146,30 +148,43 @@ def _d(spark, d):
 
 
 def run_strip_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove each document's title block wherever its lines recur. Reads documents from ``tables_dir``."""
     return strip_header(_d(spark, tables_dir))
 
 
 def run_strip_headings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove blank lines and chapter headings, keeping body lines unchanged. Reads documents from
+    ``tables_dir``.
+    """
     return strip_headings(_d(spark, tables_dir))
 
 
 def run_split_token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens per document from splitting each body line on runs of non-word characters. Reads documents from
+    ``tables_dir``.
+    """
     return split_token_count(_d(spark, tables_dir))
 
 
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words per document: runs of a-z in the lower-cased body (0 for null or empty text). Reads documents
+    from ``tables_dir``.
+    """
     return word_count(_d(spark, tables_dir))
 
 
 def run_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of distinct words over all documents. Reads documents from ``tables_dir``."""
     return vocabulary_size(_d(spark, tables_dir))
 
 
 def run_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent words (ties by word). Reads documents from ``tables_dir``."""
     return top_words(_d(spark, tables_dir))
 
 
 def run_term_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-word occurrences of 'whale' over all documents. Reads documents from ``tables_dir``."""
     return term_count(_d(spark, tables_dir))
 
 
