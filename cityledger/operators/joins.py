@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +39,18 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str
     return fact.join(bounded_broadcast(dim, max_broadcast_rows), on=on, how=how)
 
 
+# Largest number of groups whose aggregates are fetched and broadcast back to their rows.
+DEFAULT_GROUP_ROWS = 10_000
+
+
 def attach_group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                           max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                           max_broadcast_rows: int | None = DEFAULT_GROUP_ROWS) -> DataFrame:
     """Add per-group aggregates to every row of ``df`` (a window without the window).
 
     The aggregate runs with map-side partial aggregation, so a hot key costs no
-    more than a cold one; the (small) result is joined back by broadcast.  A
+    more than a cold one.  When it has at most ``max_broadcast_rows`` groups it
+    is fetched once (bounded) and joined back by broadcast, like any broadcast
+    build side; otherwise the join is a shuffle join.  A
     window partitioned by the keys would instead move every row of a group
     into one task.  Keys are matched null-safely, so a null key keeps its rows.
 
@@ -58,12 +63,11 @@ def attach_group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Co
     grouped = grouped.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
                              *[c for c in grouped.columns if c not in keys])
     if max_broadcast_rows is not None:
-        # Persisted so the size check and the join share one computation of the aggregate.
-        grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
-        if row_count_at_most(grouped, max_broadcast_rows):
-            grouped = F.broadcast(grouped)
-        else:
-            grouped.unpersist()
+        # One bounded fetch both checks the size and yields the broadcast side, so the
+        # aggregate is computed once and nothing stays cached in the session.
+        rows = grouped.limit(max_broadcast_rows + 1).collect()
+        if len(rows) <= max_broadcast_rows:
+            grouped = F.broadcast(df.sparkSession.createDataFrame(rows, grouped.schema))
     cond = None
     for k, n in zip(keys, names):
         term = df[k].eqNullSafe(grouped[n])
