@@ -162,13 +162,14 @@ def rentals_by_hour(rentals: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- daily figures
 
-def daily_summary(rentals: DataFrame, on_date: dt.date | str | None = None) -> DataFrame:
+def daily_summary(rentals: DataFrame, on_date: dt.date | str | None = None,
+                  require_subscriber: bool = False) -> DataFrame:
     """One row per rental date: truncated mean duration, trips, bikes, routes, subscribers.
 
     All five figures come from a single aggregate over one scan (the distinct
     counts share one expand), instead of separate aggregates joined by date.
-    Days without subscribers stay, with 0.  ``on_date`` keeps only that date;
-    the filter is applied before the aggregate.
+    Days without subscribers stay, with 0, unless ``require_subscriber``.
+    ``on_date`` keeps only that date; the filter is applied before the aggregate.
     """
     larger, smaller = route_pair()
     rows = rentals.select(start_date(rentals).alias("date"), "duration_sec", "bike_id", "user_type",
@@ -178,12 +179,13 @@ def daily_summary(rentals: DataFrame, on_date: dt.date | str | None = None) -> D
     if on_date is not None:
         rows = rows.filter(F.col("date") == F.lit(on_date).cast("date"))
     route = F.when(F.col("larger").isNotNull(), F.col("route"))
-    return rows.groupBy("date").agg(
+    summary = rows.groupBy("date").agg(
         truncating_mean(F.sum("duration_sec"), F.count(F.lit(1))).alias("avg_duration_sec"),
         F.count(F.lit(1)).alias("n_trips"),
         F.count_distinct("bike_id").alias("n_bikes"),
         F.count_distinct(route).alias("n_routes"),
         F.count_if(F.col("user_type") == "Subscriber").alias("n_subscribers"))
+    return summary.filter(F.col("n_subscribers") > 0) if require_subscriber else summary
 
 
 def daily_duration_by_user_type(rentals: DataFrame) -> DataFrame:

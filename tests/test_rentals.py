@@ -69,3 +69,12 @@ def test_missing_profile_counts_blank_text(spark):
     got = {r["column_name"]: r["missing"] for r in rentals.missing_profile(raw).collect()}
     assert got["end_time"] == 1 and got["member_gender"] == 1 and got["member_birth_year"] == 1
     assert got["*"] == 1 and got["duration_sec"] == 0 and len(got) == 16
+
+
+def test_daily_summary_can_require_subscribers(spark):
+    raw = spark.createDataFrame([
+        _row("2019-02-01 08:00:00.0000", "2019-02-01 08:10:00.0000", user="Subscriber"),
+        _row("2019-02-02 09:00:00.0000", "2019-02-02 09:10:00.0000"),
+    ], COLS)
+    assert [r["date"] for r in rentals.daily_summary(raw, require_subscriber=True).collect()] == [dt.date(2019, 2, 1)]
+    assert rentals.daily_summary(raw).count() == 2
