@@ -53,3 +53,25 @@ def test_snapshot_then_newer_batches(spark, tmp_path):
     assert _same(merged, taxi.ride_groups(trips, zones))
     snapshot_ride_groups(spark, out, str(tmp_path / "snap2"), previous_snapshot=str(tmp_path / "snap1"))
     assert _same(current_ride_groups(spark, out, str(tmp_path / "snap2")), taxi.ride_groups(trips, zones))
+
+
+def test_stop_mid_stream_and_restart(spark, tmp_path):
+    import time
+    d = data_dir("sf0.001")
+    trips = read_table(spark, d, "taxi_trips")
+    zones = read_table(spark, d, "taxi_zones")
+    source = tmp_path / "incoming"
+    for i, part in enumerate(trips.randomSplit([1.0] * 4, seed=11)):
+        part.coalesce(1).write.parquet(str(source / f"batch{i}"))
+    glob = str(source / "*" / "*.parquet")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    query = start_live_ride_groups(spark, glob, zones, ck, out, max_files_per_trigger=1,
+                                   processing_time="2 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 0):
+        time.sleep(0.5)
+    query.stop()
+    written = spark.read.parquet(out).select("batch_id").distinct().count()
+    assert 1 <= written < 4
+    result = run_live_ride_groups(spark, glob, zones, ck, out)
+    assert _same(result, taxi.ride_groups(trips, zones))
