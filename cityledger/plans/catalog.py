@@ -220,7 +220,7 @@ def run_mean_horsepower(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_horsepower(_c(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statement
 # The same results in plain SQL (DuckDB dialect) over views named like the tables.
 
 _MONTHS = "'Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'"

@@ -177,7 +177,7 @@ def run_age_vs_education_mean(spark: SparkSession, tables_dir: str) -> DataFrame
     return age_vs_education_mean(_people(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statement
 # The same results in plain SQL (DuckDB dialect) over views named like the tables.
 
 def _strip(c: str) -> str:

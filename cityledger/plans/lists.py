@@ -91,7 +91,7 @@ def run_group_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_by_initial(read_table(spark, tables_dir, "part"), "p_name")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statement
 # The same results in plain SQL (DuckDB dialect) over views named like the tables.
 
 GROUP_BY_PARITY_SQL = """

@@ -345,7 +345,7 @@ def run_rentals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rentals_by_hour(_r(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statement
 # The same results in plain SQL (DuckDB dialect) over views named like the tables.
 
 _START = "try_strptime(start_time, '%Y-%m-%d %H:%M:%S.%f')"

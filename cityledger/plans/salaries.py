@@ -288,7 +288,7 @@ def run_median_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_per_person(_h(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statement
 # The same results in plain SQL (DuckDB dialect) over views named like the tables.
 # Cents are CAST(round(salary * 100) AS BIGINT); a ratio a / b of integers rounds
 # half away from zero as sign(a * b) * ((2 * |a| + |b|) // (2 * |b|)).

@@ -441,7 +441,7 @@ def run_taxi_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxi_app_report(*_tz(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statement
 # The same results in plain SQL (DuckDB dialect) over views named like the tables.
 
 _BUCKET_SQL = "floor((floor(epoch({ts})) * 2 + 300) / 600)"

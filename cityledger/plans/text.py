@@ -188,7 +188,7 @@ def run_term_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_count(_d(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statement
 # The same results in plain SQL (DuckDB dialect) over views named like the tables.
 
 _LINES = "regexp_split_to_array(text, '\\r\\n|\\r|\\n')"
