@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cityledger.functions.numeric import cents, round_ratio
 from cityledger.operators.joins import attach_group_aggregate
+from cityledger.operators.ordered import previous_in_order
 from cityledger.sources.files import read_table, write_parquet
 
 
@@ -94,15 +95,23 @@ def _copies(count: str = "__copies") -> Column:
     return F.explode(F.sequence(F.lit(1), F.col(count))).alias("__copy")
 
 
-def salary_changes(history: DataFrame) -> DataFrame:
+def salary_changes(history: DataFrame, split_hot_people: bool = False) -> DataFrame:
     """Each record with the previous record's salary (by year, then salary, nulls first).
 
     The window runs over copy-collapsed rows: the first copy of a row takes
-    the previous row's salary, later copies the row's own salary.
+    the previous row's salary, later copies the row's own salary.  With
+    ``split_hot_people`` a person's records are also split over several tasks
+    (``previous_in_order``), for histories where one person holds a large
+    share of distinct records.
     """
     rows = collapse_copies(history, ["name", "year", "salary"])
-    w = Window.partitionBy("name").orderBy(F.col("year"), F.col("salary").asc_nulls_first(), F.col("__split"))
-    with_prev = rows.select("name", "year", "salary", "__copies", F.lag("salary", 1).over(w).alias("__prev"))
+    order = [F.col("year").asc(), F.col("salary").asc_nulls_first(), F.col("__split").asc()]
+    if split_hot_people:
+        with_prev = previous_in_order(rows, "name", order, "salary", "__prev").select(
+            "name", "year", "salary", "__copies", "__prev")
+    else:
+        w = Window.partitionBy("name").orderBy(*order)
+        with_prev = rows.select("name", "year", "salary", "__copies", F.lag("salary", 1).over(w).alias("__prev"))
     expanded = with_prev.select("name", "year", "salary", "__prev", _copies())
     prev = F.when(F.col("__copy") == 1, F.col("__prev")).otherwise(F.col("salary"))
     return expanded.select("name", "year", "salary", prev.alias("prev_salary")).withColumn(

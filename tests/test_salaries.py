@@ -112,3 +112,25 @@ def test_windows_over_copies_spread_across_splits(spark):
     got2 = sorted((tuple(r) for r in salaries.gap_to_top_two(h).collect()), key=repr)
     assert got2 == _brute_top_two(rows)
     assert salaries.salary_changes(h).count() == len(rows)
+
+
+def test_previous_in_order_splits_a_hot_key(spark):
+    import random
+
+    from cityledger.operators.ordered import previous_in_order
+    rnd = random.Random(5)
+    # One person with thousands of distinct records, a few others, repeats and null salaries.
+    rows = [("H", 1000 + i, float(rnd.randint(1, 50))) for i in range(3000)]
+    rows += [("H", 1500, None)] * 3 + [("A", 2001, 5.0), ("A", 2000, 9.0), ("B", 2000, None)] + [("A", 2001, 5.0)] * 4
+    h = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    order = [F.col("year").asc(), F.col("salary").asc_nulls_first()]
+    got = previous_in_order(h, "name", order, "salary", "prev", slices=8)
+    slices = got.sparkSession.createDataFrame(rows, SCHEMA).repartitionByRange(
+        8, "name", "year", "salary").rdd.getNumPartitions()
+    assert slices == 8
+    want = _brute_changes(rows)
+    assert sorted(((r["name"], r["year"], r["salary"], r["prev"],
+                    None if r["prev"] is None or r["salary"] is None else r["salary"] - r["prev"])
+                   for r in got.collect()), key=repr) == want
+    split = sorted((tuple(r) for r in salaries.salary_changes(h, split_hot_people=True).collect()), key=repr)
+    assert split == want
