@@ -142,25 +142,45 @@ def gap_to_peak(history: DataFrame) -> DataFrame:
                            (F.col("max_salary") - F.col("salary")).alias("diff"))
 
 
-def gap_to_top_two(history: DataFrame) -> DataFrame:
+def gap_to_top_two(history: DataFrame, split_hot_people: bool = False) -> DataFrame:
     """Each record against the person's first and second record by salary, with neighbours.
 
     Order: salary descending with nulls last, then year.  The window runs over
     copy-collapsed rows; copies of a row are each other's neighbours, and the
-    second record equals the first when the first row has copies.
+    second record equals the first when the first row has copies.  With
+    ``split_hot_people`` no person is processed in one task: the top two come
+    from aggregates and the neighbours from ``previous_in_order`` (the next row
+    is the previous one in the reversed order).
     """
     rows = collapse_copies(history, ["name", "year", "salary"])
-    order = [F.col("salary").desc_nulls_last(), F.col("year"), F.col("__split")]
-    w = Window.partitionBy("name").orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.select("name", "year", "salary", "__copies",
-                         F.first("salary").over(whole).alias("highest"),
-                         F.first("__copies").over(whole).alias("__top_copies"),
-                         F.nth_value("salary", 2).over(whole).alias("__second_row"),
-                         F.lead("salary", 1).over(w).alias("__lead"),
-                         F.lag("salary", 1).over(w).alias("__lag"))
-    second = F.when(F.col("__top_copies") >= 2, F.col("highest")).otherwise(F.col("__second_row"))
-    expanded = ranked.select("name", "year", "salary", "highest", second.alias("second_high"),
+    forward = [F.col("salary").desc_nulls_last(), F.col("year").asc(), F.col("__split").asc()]
+    if split_hot_people:
+        backward = [F.col("salary").asc_nulls_first(), F.col("year").desc(), F.col("__split").desc()]
+        # First row: the largest salary.  Second row: the largest again when it
+        # occurs twice, else the largest below it (null when only nulls follow).
+        top = rows.groupBy("name").agg(F.max("salary").alias("highest"), F.sum("__copies").alias("__n"))
+        below = rows.join(top.select("name", "highest"), "name").groupBy("name").agg(
+            F.max(F.when(F.col("salary") < F.col("highest"), F.col("salary"))).alias("__below"),
+            F.sum(F.when(F.col("salary") == F.col("highest"), F.col("__copies"))).alias("__max_copies"))
+        second = (F.when(F.col("__n") < 2, F.lit(None))
+                  .when(F.col("__max_copies") >= 2, F.col("highest"))
+                  .otherwise(F.col("__below")))
+        tops = top.join(below, "name").select("name", "highest", second.alias("second_high"))
+        with_lag = previous_in_order(rows, "name", forward, "salary", "__lag")
+        with_both = previous_in_order(with_lag, "name", backward, "salary", "__lead")
+        ranked = with_both.join(tops, "name")
+    else:
+        w = Window.partitionBy("name").orderBy(*forward)
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = rows.select("name", "year", "salary", "__copies",
+                             F.first("salary").over(whole).alias("highest"),
+                             F.first("__copies").over(whole).alias("__top_copies"),
+                             F.nth_value("salary", 2).over(whole).alias("__second_row"),
+                             F.lead("salary", 1).over(w).alias("__lead"),
+                             F.lag("salary", 1).over(w).alias("__lag"))
+        ranked = ranked.withColumn("second_high", F.when(F.col("__top_copies") >= 2, F.col("highest"))
+                                   .otherwise(F.col("__second_row")))
+    expanded = ranked.select("name", "year", "salary", "highest", "second_high",
                              "__lead", "__lag", "__copies", _copies())
     lead1 = F.when(F.col("__copy") == F.col("__copies"), F.col("__lead")).otherwise(F.col("salary"))
     lag1 = F.when(F.col("__copy") == 1, F.col("__lag")).otherwise(F.col("salary"))

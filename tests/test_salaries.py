@@ -111,6 +111,8 @@ def test_windows_over_copies_spread_across_splits(spark):
     assert got == _brute_changes(rows)
     got2 = sorted((tuple(r) for r in salaries.gap_to_top_two(h).collect()), key=repr)
     assert got2 == _brute_top_two(rows)
+    split2 = sorted((tuple(r) for r in salaries.gap_to_top_two(h, split_hot_people=True).collect()), key=repr)
+    assert split2 == _brute_top_two(rows)
     assert salaries.salary_changes(h).count() == len(rows)
 
 
@@ -134,3 +136,5 @@ def test_previous_in_order_splits_a_hot_key(spark):
                    for r in got.collect()), key=repr) == want
     split = sorted((tuple(r) for r in salaries.salary_changes(h, split_hot_people=True).collect()), key=repr)
     assert split == want
+    top_two = sorted((tuple(r) for r in salaries.gap_to_top_two(h, split_hot_people=True).collect()), key=repr)
+    assert top_two == _brute_top_two(rows)
