@@ -2,8 +2,8 @@
 
     python -m cityledger impact TRIPS_PARQUET ZONES_CSV OUTPUT_DIR
     python -m cityledger taxi-app TRIPS_PARQUET ZONES_CSV
-    python -m cityledger ingest-rentals SOURCE_PARQUET OUTPUT_DIR QUARANTINE_DIR
-    python -m cityledger ingest-census SOURCE_PARQUET OUTPUT_DIR
+    python -m cityledger ingest-rentals SOURCE OUTPUT_DIR QUARANTINE_DIR [--format csv]
+    python -m cityledger ingest-census SOURCE OUTPUT_DIR [--format csv]
     python -m cityledger import-payroll JDBC_URL WAREHOUSE_DIR [--partitions N] [--property KEY=VALUE ...]
     python -m cityledger live-ride-groups TRIPS_SOURCE ZONES_CSV CHECKPOINT_DIR OUTPUT_DIR [--once]
 
@@ -33,8 +33,10 @@ def build_parser() -> argparse.ArgumentParser:
     a.add_argument("trips"), a.add_argument("zones_csv")
     a = sub.add_parser("ingest-rentals", help="typed rentals plus quarantined rows")
     a.add_argument("source"), a.add_argument("output"), a.add_argument("quarantine")
+    a.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     a = sub.add_parser("ingest-census", help="cleaned census table")
     a.add_argument("source"), a.add_argument("output")
+    a.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     a = sub.add_parser("import-payroll", help="copy the payroll database into the warehouse")
     a.add_argument("url"), a.add_argument("warehouse")
     a.add_argument("--partitions", type=int, default=8)
@@ -57,9 +59,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         for row in taxi.taxi_app_report(trips, _zones_csv(spark, args.zones_csv)).collect():
             print(f"{row['question']}: {row['answer']}")
     elif args.job == "ingest-rentals":
-        rentals.ingest_rentals(spark, args.source, args.output, args.quarantine)
+        rentals.ingest_rentals(spark, args.source, args.output, args.quarantine, args.format)
     elif args.job == "ingest-census":
-        cohorts.ingest_census(spark, args.source, args.output)
+        cohorts.ingest_census(spark, args.source, args.output, args.format)
     elif args.job == "import-payroll":
         props = dict(kv.split("=", 1) for kv in args.property)
         payroll.import_payroll(spark, args.url, args.warehouse, args.partitions, props)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 from cityledger.functions.numeric import round_ratio
 from cityledger.operators.joins import attach_group_aggregate
 from cityledger.operators.ranking import top_k
-from cityledger.sources.files import read_table, write_parquet
+from cityledger.sources.files import read_headerless_csv, read_table, write_parquet
 
 # Census fields in source order.
 CENSUS_COLUMNS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status",
@@ -33,9 +33,19 @@ def load_census(raw: DataFrame) -> DataFrame:
     return cleaned.na.drop(how="any")
 
 
-def ingest_census(spark: SparkSession, source_path: str, output_path: str) -> None:
-    """Job: raw census Parquet in, cleaned table out."""
-    write_parquet(load_census(spark.read.parquet(source_path)), output_path)
+# Types of the positional census fields, in source order.
+CENSUS_SCHEMA = ("age int, workclass string, fnlwgt int, education string, education_num int, "
+                 "marital_status string, occupation string, relationship string, race string, sex string, "
+                 "capital_gain int, capital_loss int, hours_per_week int, native_country string, earnings string")
+
+
+def ingest_census(spark: SparkSession, source_path: str, output_path: str, source_format: str = "parquet") -> None:
+    """Job: raw census records (Parquet, or headerless positional CSV) in, cleaned table out."""
+    if source_format == "csv":
+        raw = read_headerless_csv(spark, source_path, CENSUS_COLUMNS, CENSUS_SCHEMA)
+    else:
+        raw = spark.read.parquet(source_path)
+    write_parquet(load_census(raw), output_path)
 
 
 def capital_by_country(people: DataFrame) -> DataFrame:

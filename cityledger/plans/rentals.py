@@ -72,9 +72,20 @@ def load_rentals(raw: DataFrame) -> DataFrame:
     return parse_rentals(raw)[0]
 
 
-def ingest_rentals(spark: SparkSession, source_path: str, output_path: str, quarantine_path: str) -> None:
-    """Job: read raw rentals (Parquet), write the typed table and the quarantined rows."""
-    typed, quarantine = parse_rentals(spark.read.parquet(source_path))
+def read_rental_export(spark: SparkSession, path: str) -> DataFrame:
+    """A rental export as quoted CSV with a header, read with the declared 15-column schema.
+
+    Quoted commas stay inside fields; empty fields are null; times stay text
+    for ``parse_rentals``.
+    """
+    return spark.read.option("header", True).schema(RENTAL_SCHEMA).csv(path)
+
+
+def ingest_rentals(spark: SparkSession, source_path: str, output_path: str, quarantine_path: str,
+                   source_format: str = "parquet") -> None:
+    """Job: read raw rentals (Parquet, or a CSV export), write the typed table and the quarantined rows."""
+    raw = read_rental_export(spark, source_path) if source_format == "csv" else spark.read.parquet(source_path)
+    typed, quarantine = parse_rentals(raw)
     write_parquet(typed, output_path)
     write_parquet(quarantine, quarantine_path)
 
