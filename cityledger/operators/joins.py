@@ -4,8 +4,9 @@
   count shows they fit (``bounded_broadcast``); above the bound the join stays a
   shuffle join, which adaptive execution may still turn into a broadcast or
   split on skewed keys at run time.
-* Group aggregates joined back to their rows are cached, sized the same way and
-  broadcast when small, so the large side is never shuffled for them.
+* Group aggregates joined back to their rows are fetched once under a row
+  bound and broadcast when they fit, so the large side is never shuffled for
+  them; above the bound the join is a shuffle join.
 """
 
 from __future__ import annotations
