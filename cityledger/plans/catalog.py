@@ -12,18 +12,29 @@ from pyspark.sql import functions as F
 from cityledger.functions.numeric import truncating_mean
 from cityledger.functions.time import pivot_year_date, strict_two_digit_date
 from cityledger.operators.joins import membership_join, pair_join
-from cityledger.sources.files import read_json_strict, read_table
+from cityledger.sources.files import read_json, read_json_strict, read_table
 
 # Declared car record type.
 CARS_SCHEMA = ("Name string, Miles_per_Gallon double, Cylinders bigint, Displacement double, "
                "Horsepower bigint, Weight_in_lbs bigint, Acceleration double, Year string, Origin string")
 
+# Declared film record type.
+MOVIES_SCHEMA = ("Title string, US_Gross bigint, Worldwide_Gross bigint, US_DVD_Sales bigint, "
+                 "Production_Budget bigint, Release_Date string, MPAA_Rating string, Running_Time_min int, "
+                 "Distributor string, Major_Genre string, Director string, IMDB_Rating double, IMDB_Votes bigint, "
+                 "Rotten_Tomatoes_Rating int")
+
 # Car make keywords searched for in names, in priority order.
 MAKE_KEYWORDS = ["volkswagen", "vw", "volvo", "mercedes", "bmw"]
 
 
 # ---------------------------------------------------------------- movies
 
+def read_movies(spark: SparkSession, path: str) -> DataFrame:
+    """Film catalog from JSON Lines with the declared types; absent fields are null."""
+    return read_json(spark, path, MOVIES_SCHEMA)
+
+
 def release_dates(movies: DataFrame) -> DataFrame:
     """Release dates parsed with 'dd-MMM-yy' exactly as written (yy means 20yy)."""
     return movies.select("Title", strict_two_digit_date("Release_Date").alias("parsed_date"))

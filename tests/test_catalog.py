@@ -52,3 +52,14 @@ def test_movie_revenue_one_row_per_movie(spark):
     got = sorted((r["revenue"], str(r["release_date"])) for r in catalog.movie_revenue(movies).collect())
     assert got == [(0, "None"), (5, "1920-01-01"), (30, "1998-08-07")]
     assert catalog.total_revenue(movies).first()["total_revenue"] == 35
+
+
+def test_movies_json_round_trip(spark, tmp_path):
+    from cityledger.sources.files import read_table
+    from tests.compare import data_dir
+    movies = read_table(spark, data_dir("odd"), "movies")
+    path = str(tmp_path / "movies")
+    movies.write.json(path)
+    back = catalog.read_movies(spark, path)
+    assert back.columns == movies.columns
+    assert back.exceptAll(movies).count() == 0 and movies.exceptAll(back).count() == 0
