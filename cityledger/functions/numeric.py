@@ -19,20 +19,28 @@ def round_ratio(num: Column | str, den: Column | str, scale: int = 0) -> Column:
     """``num / den`` rounded to ``scale`` decimals, halves away from zero, as a double.
 
     Both arguments are integers (longs); null when either is null or ``den`` is 0.
+    The arithmetic is exact for any long operands.
     """
     n = _col(num).cast("long")
     d = _col(den).cast("long")
     factor = 10 ** scale
-    a = F.abs(n) * F.lit(2 * factor)
-    b = F.abs(d)
+    a = F.abs(n.cast("decimal(38,0)")) * F.lit(2 * factor)
+    b = F.abs(d.cast("decimal(38,0)"))
     magnitude = exact_div(a + b, b * 2)
-    sign = (F.signum(n) * F.signum(d)).cast("long")
-    return F.when(d != 0, (sign * magnitude).cast("double") / F.lit(float(factor)))
+    sign = (F.signum(n) * F.signum(d)).cast("int")
+    return F.when(d != 0, (magnitude * sign).cast("double") / F.lit(float(factor)))
 
 
 def exact_div(num: Column, den: Column) -> Column:
-    """Integer quotient of two non-negative longs, computed without rounding error."""
-    return ((num - F.pmod(num, den)) / den).cast("long")
+    """Integer quotient of two non-negative integers, computed without rounding error.
+
+    Works in 38-digit decimals: the dividend minus its remainder is an exact
+    multiple of the divisor, so the division is exact for any long operands
+    (a double division would be exact only below 2^53).
+    """
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    return ((n - F.pmod(n, d)) / d).cast("decimal(38,0)")
 
 
 def cents(x: Column | str) -> Column:
@@ -42,6 +50,6 @@ def cents(x: Column | str) -> Column:
 
 def truncating_mean(total: Column | str, count: Column | str) -> Column:
     """Whole-number mean ``total / count`` truncated toward zero; null when count is 0."""
-    t, c = _col(total).cast("long"), _col(count).cast("long")
-    sign = (F.signum(t) * F.signum(c)).cast("long")
-    return F.when(c != 0, sign * exact_div(F.abs(t), F.abs(c)))
+    t, c = _col(total).cast("decimal(38,0)"), _col(count).cast("decimal(38,0)")
+    sign = (F.signum(t) * F.signum(c)).cast("int")
+    return F.when(c != 0, (exact_div(F.abs(t), F.abs(c)) * sign).cast("long"))
