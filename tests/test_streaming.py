@@ -75,3 +75,32 @@ def test_stop_mid_stream_and_restart(spark, tmp_path):
     assert 1 <= written < 4
     result = run_live_ride_groups(spark, glob, zones, ck, out)
     assert _same(result, taxi.ride_groups(trips, zones))
+
+
+def test_late_trips_update_old_buckets(spark, tmp_path):
+    import datetime as dt
+    schema = ("tpep_pickup_datetime timestamp_ntz, PULocationID int, total_amount double")
+    zones = spark.createDataFrame([(1, "B", "Z1", "S")], "LocationID bigint, Borough string, Zone string, "
+                                                           "service_zone string")
+    on_time = [(dt.datetime(2019, 1, 10, 8, 0), 1, 10.0), (dt.datetime(2019, 1, 10, 8, 1), 1, 5.0)]
+    late = [(dt.datetime(2019, 1, 10, 8, 2), 1, 1.0), (dt.datetime(2019, 1, 3, 23, 58), 1, 7.0)]
+    full = ("VendorID int, tpep_dropoff_datetime timestamp_ntz, passenger_count int, trip_distance double, "
+            "RatecodeID int, store_and_fwd_flag string, DOLocationID int, payment_type int, fare_amount double, "
+            "extra double, mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double")
+    from pyspark.sql import functions as F
+
+    def write(rows, name):
+        df = spark.createDataFrame(rows, schema)
+        for field in full.split(", "):
+            col, typ = field.split(" ")
+            df = df.withColumn(col, F.lit(None).cast(typ))
+        df.coalesce(1).write.parquet(str(tmp_path / "in" / name))
+
+    write(on_time, "a")
+    glob = str(tmp_path / "in" / "*" / "*.parquet")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    run_live_ride_groups(spark, glob, zones, ck, out)
+    write(late, "b")
+    result = {r["bucket_label"]: (r["total_trips"], r["total_amount"])
+              for r in run_live_ride_groups(spark, glob, zones, ck, out).collect()}
+    assert result == {"2019-01-10 08:00:00": (3, 16.0), "2019-01-04 00:00:00": (1, 7.0)}
