@@ -8,7 +8,8 @@
     python -m cityledger live-ride-groups TRIPS_SOURCE ZONES_CSV CHECKPOINT_DIR OUTPUT_DIR [--once]
 
 Connection properties (user, password, driver) are passed by the caller with
-``--property``; nothing is read from fixed places.
+``--property``, or with ``--property-from-env KEY=VARIABLE`` to keep a secret
+out of the process list; nothing is read from fixed places.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
     a.add_argument("url"), a.add_argument("warehouse")
     a.add_argument("--partitions", type=int, default=8)
     a.add_argument("--property", action="append", default=[], metavar="KEY=VALUE")
+    a.add_argument("--property-from-env", action="append", default=[], metavar="KEY=VARIABLE",
+                   help="take the value of KEY (e.g. password) from the environment variable VARIABLE")
     a = sub.add_parser("live-ride-groups", help="keep five-minute ride groups current as trip files arrive")
     a.add_argument("trips_source"), a.add_argument("zones_csv"), a.add_argument("checkpoint"), a.add_argument("output")
     a.add_argument("--once", action="store_true", help="consume what is there, then stop")
@@ -63,7 +66,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif args.job == "ingest-census":
         cohorts.ingest_census(spark, args.source, args.output, args.format)
     elif args.job == "import-payroll":
+        import os
         props = dict(kv.split("=", 1) for kv in args.property)
+        for kv in args.property_from_env:
+            key, variable = kv.split("=", 1)
+            if variable not in os.environ:
+                raise SystemExit(f"environment variable {variable} for {key} is not set")
+            props[key] = os.environ[variable]
         payroll.import_payroll(spark, args.url, args.warehouse, args.partitions, props)
     elif args.job == "live-ride-groups":
         zones = _zones_csv(spark, args.zones_csv)

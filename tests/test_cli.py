@@ -20,3 +20,25 @@ def test_cli_runs_ingest_and_impact(spark, tmp_path, capsys):
 def test_cli_refuses_missing_arguments():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["impact", "trips.parquet"])
+
+
+def test_cli_payroll_import_takes_secrets_from_named_variables(spark, tmp_path, monkeypatch):
+    import uuid
+
+    from cityledger.sources.jdbc import write_jdbc
+    d = data_dir("sf0.001")
+    # In-process database living in this JVM only; the user and password are made up for the test.
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for name, table in {"employees": "employees", "emp_salaries": "salaries", "emp_titles": "titles",
+                        "dept_manager": "dept_manager"}.items():
+        write_jdbc(read_table(spark, d, name), url, table, props)
+    monkeypatch.setenv("PAYROLL_TEST_PASSWORD", "not-a-real-secret")
+    args = ["import-payroll", url, str(tmp_path / "wh"), "--partitions", "2",
+            "--property", "driver=org.apache.derby.jdbc.EmbeddedDriver",
+            "--property-from-env", "password=PAYROLL_TEST_PASSWORD"]
+    cli.main(args, spark)
+    assert spark.read.parquet(str(tmp_path / "wh" / "employees.parquet")).count() == \
+        read_table(spark, d, "employees").count()
+    with pytest.raises(SystemExit):
+        cli.main(args[:-1] + ["password=UNSET_VARIABLE_FOR_TEST"], spark)
