@@ -14,18 +14,21 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], value: s
 
     The same result as ``lag(value)`` over a window partitioned by ``key``, but a
     key is never processed in one task: rows are range-partitioned on (key,
-    order, row id) into ``slices`` contiguous slices, so a hot key spans many
+    order) into ``slices`` contiguous slices, so a hot key spans many
     slices.  Each slice computes previous values for its own rows; the first
     row of a key in a slice takes the last value of the key's preceding slice
     from a boundary window holding one row per (key, slice).  Costs a sampling
     pass and two shuffles more than a plain window: use it for keys known to
-    be skewed.  Rows tied in ``order`` are ordered by an arbitrary row id.
+    be skewed.
+
+    ``order`` must be unique within a key (add a tie-breaking column, such as
+    the split id of copy-collapsed rows): the plan is then deterministic, so
+    both uses of the sliced rows share one range exchange and one sampling.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.withColumn("__rid", F.monotonically_increasing_id())
-    ranged = (tagged.repartitionByRange(n, F.col(key).asc_nulls_first(), *order, F.col("__rid"))
+    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order)
               .withColumn("__slice", F.spark_partition_id()))
-    w = Window.partitionBy("__slice", key).orderBy(*order, F.col("__rid"))
+    w = Window.partitionBy("__slice", key).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within = ranged.select("*", F.lag(value, 1).over(w).alias("__prev"),
                            F.row_number().over(w).alias("__pos"),
@@ -35,4 +38,4 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], value: s
               .withColumn("__prev", F.lag("__slice_last", 1).over(boundary)))
     rest = within.filter(F.col("__pos") > 1)
     return (firsts.unionByName(rest).withColumnRenamed("__prev", out)
-            .drop("__rid", "__slice", "__pos", "__slice_last"))
+            .drop("__slice", "__pos", "__slice_last"))
