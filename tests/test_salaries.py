@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from cityledger.plans import salaries
@@ -53,8 +54,9 @@ def test_top_two_ties_and_single_record(spark):
     assert rows[("B", 2000)]["second_high"] is None and rows[("B", 2000)]["highest"] == 1.0
 
 
-def test_overall_median_within_rank_bound(spark):
-    h = read_table(spark, data_dir("sf0.01"), "salary_history")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_overall_median_within_rank_bound(spark, scale):
+    h = read_table(spark, data_dir(scale), "salary_history")
     m = salaries.overall_median(h).first()["median"]
     values = sorted(r[0] for r in h.filter(F.col("salary").isNotNull()).select("salary").collect())
     n = len(values)
