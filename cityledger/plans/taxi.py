@@ -38,6 +38,10 @@ AMOUNT = "total_amount"
 
 LONG_TRIP_MILES = 20
 
+# Payment type codes of the current layout: 1 card, 2 cash.
+PAYMENT_CARD = 1
+PAYMENT_CASH = 2
+
 # Older layout column -> current layout column.
 LEGACY_TO_CURRENT = {
     "pickup_datetime": "tpep_pickup_datetime",
@@ -154,6 +158,23 @@ def payment_trend(trips: DataFrame, grain: str = "day") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_trips")))
 
 
+def card_cash_ratio(trips: DataFrame) -> DataFrame:
+    """Card trips against cash trips per pickup day, to see how far card payment leads.
+
+    One aggregate pass with map-side partial counts, so only one row per day
+    and task reaches the shuffle.  The ratio is null on days without a cash
+    trip.  Trips without a pickup time form the null day, as in
+    ``payment_trend``.
+    """
+    p = F.col(PAYMENT)
+    counts = (trips.groupBy(F.to_date(PICKUP_TS).alias("day"))
+              .agg(F.count_if(p == PAYMENT_CARD).alias("card_trips"),
+                   F.count_if(p == PAYMENT_CASH).alias("cash_trips")))
+    return counts.select("day", "card_trips", "cash_trips",
+                         F.when(F.col("cash_trips") > 0, F.col("card_trips") / F.col("cash_trips"))
+                         .alias("card_cash_ratio"))
+
+
 def zone_length_mix(trips: DataFrame, zones: DataFrame, threshold: float = LONG_TRIP_MILES) -> DataFrame:
     """Short and long pickups per known zone and the long share."""
     d = F.col(DISTANCE)
@@ -420,6 +441,11 @@ def run_payment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payment_trend(read_table(spark, tables_dir, "taxi_trips"))
 
 
+def run_card_cash_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card trips, cash trips and their ratio per pickup day. Reads taxi_trips from ``tables_dir``."""
+    return card_cash_ratio(read_table(spark, tables_dir, "taxi_trips"))
+
+
 def run_zone_length_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short and long pickups per known zone and the long share. Reads taxi_trips and taxi_zones from
     ``tables_dir``.
@@ -544,6 +570,15 @@ PAYMENT_TREND_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS day, payment_type, count(*) AS total_trips FROM taxi_trips GROUP BY 1, 2
 """
 
+CARD_CASH_RATIO_SQL = """
+WITH c AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS day,
+                  count(*) FILTER (WHERE payment_type = 1) AS card_trips,
+                  count(*) FILTER (WHERE payment_type = 2) AS cash_trips
+           FROM taxi_trips GROUP BY 1)
+SELECT day, card_trips, cash_trips, CASE WHEN cash_trips > 0 THEN card_trips / cash_trips END AS card_cash_ratio
+FROM c
+"""
+
 ZONE_LENGTH_MIX_SQL = """
 WITH c AS (SELECT PULocationID AS zone_id, count(*) FILTER (WHERE trip_distance <= 20) AS short_trips,
                   count(*) FILTER (WHERE trip_distance > 20) AS long_trips

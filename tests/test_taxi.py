@@ -60,6 +60,17 @@ def test_length_classes_leave_null_distance_out(spark):
     assert got == {("all", 1): 1, ("all", 2): 1, ("all", None): 1, ("short", 1): 1, ("long", 2): 1}
 
 
+def test_card_cash_ratio_counts_and_cashless_days(spark):
+    import datetime as dt
+    d1, d2 = dt.datetime(2019, 1, 1, 23, 59), dt.datetime(2019, 1, 2, 0, 0)
+    trips = _trips(spark, [(d1, 1, 1, 1.0, 1, 1.0), (d1, 1, 1, 1.0, 1, 1.0), (d1, 1, 1, 1.0, 1, 1.0),
+                           (d1, 1, 1, 1.0, 2, 1.0), (d1, 1, 1, 1.0, 2, 1.0), (d1, 1, 1, 1.0, 3, 1.0),
+                           (d1, 1, 1, 1.0, None, 1.0), (d2, 1, 1, 1.0, 1, 1.0), (None, 1, 1, 1.0, 2, 1.0)])
+    got = {r["day"]: (r["card_trips"], r["cash_trips"], r["card_cash_ratio"])
+           for r in taxi.card_cash_ratio(trips).collect()}
+    assert got == {dt.date(2019, 1, 1): (3, 2, 1.5), dt.date(2019, 1, 2): (1, 0, None), None: (0, 1, 0.0)}
+
+
 def test_impact_job_both_layouts_and_refusals(spark, tmp_path):
     d = data_dir("sf0.01")
     zones_csv = str(tmp_path / "zones")
