@@ -28,7 +28,10 @@ def round_ratio(num: Column | str, den: Column | str, scale: int = 0) -> Column:
     b = F.abs(d.cast("decimal(38,0)"))
     magnitude = exact_div(a + b, b * 2)
     sign = (F.signum(n) * F.signum(d)).cast("int")
-    return F.when(d != 0, (magnitude * sign).cast("double") / F.lit(float(factor)))
+    # Shift the decimal point in decimal arithmetic, then convert once: a
+    # double division after the cast would round twice above 2^53.
+    shifted = (magnitude * sign).cast("decimal(38,0)") / F.lit(factor).cast(f"decimal({len(str(factor))},0)")
+    return F.when(d != 0, shifted.cast("double"))
 
 
 def exact_div(num: Column, den: Column) -> Column:

@@ -32,7 +32,9 @@ def test_round_ratio_matches_exact_fractions(spark, cases):
 
 def test_extreme_operands(spark):
     big = 2**63 - 1
-    cases = [(big, 1, 3), (-big - 1, 1, 0), (-big - 1, -1, 2), (big, big, 0), (1, -big - 1, 2)]
+    # The last two scale to an integer above 2^53 that a double cannot hold exactly.
+    cases = [(big, 1, 3), (-big - 1, 1, 0), (-big - 1, -1, 2), (big, big, 0), (1, -big - 1, 2),
+             (50022660039881205, 1000, 3), (-50022660039881205, 1000, 3)]
     df = spark.createDataFrame(cases, "a long, b long, s int")
     got = df.select(*[F.when(F.col("s") == s, round_ratio("a", "b", s)).alias(f"r{s}") for s in range(4)]).collect()
     for (a, b, s), row in zip(cases, got):
