@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC rendering of instants, adaptive execution
 # (runtime re-planning, partition coalescing and skew-join splitting).
@@ -42,3 +46,26 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name below the checkpoint folder, for tables that later steps read again.
+
+    Only a session whose tasks run inside the driver's own process may leave
+    the checkpoint folder unset; a temporary folder is then used.
+    """
+    context = spark.sparkContext
+    root = checkpoint_root(spark)
+    if not root:
+        if not re.fullmatch(r"local(\[[\d*, ]+\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="cityledger-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write the rows to the checkpoint folder and read them from there from now on."""
+    shared_dir(df.sparkSession, "")
+    return df.checkpoint()
