@@ -137,8 +137,11 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     without white space at their ends and in lower case; short ones always stay.
     A null text is one empty line.  Rows with equal doc_id are one document.
     """
+    spark = documents.sparkSession
+    path = shared_dir(spark, "repeated-lines")
+    index.repeated_lines().write.parquet(path)  # read back without its partitioning, so a join on a hot line can be split
     lines = index.maybe_repeated(_lines(documents))
-    dropped = lines.join(index.repeated_lines(), ["high", "low"]).where("NOT doc_id <=> first_id")
+    dropped = lines.join(spark.read.parquet(path), ["high", "low"]).where("NOT doc_id <=> first_id")
     by_document = dropped.groupBy("doc_id").agg(F.collect_set("number").alias("dropped"))
 
     @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
