@@ -12,15 +12,17 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cityledger.session import cut_lineage
 
 BUCKET_BITS = 12
 LEVELS = 3
 MOST_COPIES = 3
+SALTS = 1024
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def count_words(texts: pa.Array) -> pa.Array:
     """Runs of anything but ASCII white space; none in a null text."""
     return pa.array([len((text.as_py() or b"").split()) for text in texts.cast(pa.binary())], pa.int64())
@@ -86,8 +88,17 @@ def _measure(documents: DataFrame, weights: tuple[float, ...]) -> tuple[DataFram
         F.col("source").alias("mix_source"), "source_size", "target", "copies", "below")
 
 
-def _times() -> Column:
-    return F.col("copies") + (draw() < F.col("below")).cast("long")
+def _taken(documents: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """Every document's doc_id, source and size with its source's figures and how many times it is taken.
+
+    Each source's figures are copied for all salts, so the documents of a large
+    source are spread over many tasks.
+    """
+    sized, plan = _measure(documents, weights)
+    spread = plan.withColumn("mix_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    same = F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("draw") % SALTS == F.col("mix_salt"))
+    return sized.join(spread, same).withColumn(
+        "times", (F.col("copies") + (F.col("draw") < F.col("below")).cast("long")).cast("int"))
 
 
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -98,17 +109,21 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.
     without source form a source of their own; null texts have no words.  Rows
     with equal doc_id are taken or left together.  Runs over the same rows agree.
     """
-    sized, plan = _measure(documents, weights)
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("mix_source"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * _times()).alias("taken"))
+    return _taken(documents, weights).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
 
 def take_mix(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
-    """The mixed documents themselves, all columns unchanged, each as many times as the mix takes it."""
-    _, plan = _measure(documents, weights)
-    mixed = documents.select(F.struct("*").alias("document"), "doc_id", "source").join(
-        plan, F.col("source").eqNullSafe(F.col("mix_source")))
-    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), _times().cast("int")))).select("document.*")
+    """The mixed documents themselves, all columns unchanged, each as many times as the mix takes it.
+
+    Texts are joined with the decisions by document, not by source, so no task
+    reads a whole source.
+    """
+    taken = _taken(documents, weights).where("times > 0").groupBy(
+        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source")).agg(F.max("times").alias("times"))
+    same = F.col("doc_id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source"))
+    mixed = documents.select(F.struct("*").alias("document"), "doc_id", "source").join(taken, same)
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("document.*")
 
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
