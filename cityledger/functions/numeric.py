@@ -18,14 +18,14 @@ def _col(c):
 def round_ratio(num: Column | str, den: Column | str, scale: int = 0) -> Column:
     """``num / den`` rounded to ``scale`` decimals, halves away from zero, as a double.
 
-    Both arguments are integers (longs); null when either is null or ``den`` is 0.
-    The arithmetic is exact for any long operands.
+    Both arguments are whole numbers, longs or decimals; null when either is null
+    or ``den`` is 0.  The arithmetic is exact up to about 30 digits.
     """
-    n = _col(num).cast("long")
-    d = _col(den).cast("long")
+    n = _col(num).cast("decimal(38,0)")
+    d = _col(den).cast("decimal(38,0)")
     factor = 10 ** scale
-    a = F.abs(n.cast("decimal(38,0)")) * F.lit(2 * factor)
-    b = F.abs(d.cast("decimal(38,0)"))
+    a = F.abs(n) * F.lit(2 * factor)
+    b = F.abs(d)
     magnitude = exact_div(a + b, b * 2)
     sign = (F.signum(n) * F.signum(d)).cast("int")
     # Shift the decimal point in decimal arithmetic, then convert once: a

@@ -1,13 +1,4 @@
-"""Joins with explicit size policies.
-
-* Dimension tables read from storage are broadcast only after a bounded row
-  count shows they fit (``bounded_broadcast``); above the bound the join stays a
-  shuffle join, which adaptive execution may still turn into a broadcast or
-  split on skewed keys at run time.
-* Group aggregates joined back to their rows are fetched once under a row
-  bound and broadcast when they fit, so the large side is never shuffled for
-  them; above the bound the join is a shuffle join.
-"""
+"""Joins that stay cheap on hot keys; Spark picks broadcast or shuffle by the sides' sizes."""
 
 from __future__ import annotations
 
@@ -16,59 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by these helpers.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads no more than ``max_rows + 1`` rows of a plain scan, so the check costs
-    little even when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str],
-                how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a lookup table, broadcasting the lookup when it is small."""
-    return fact.join(bounded_broadcast(dim, max_broadcast_rows), on=on, how=how)
-
-
-# Largest number of groups whose aggregates are fetched and broadcast back to their rows.
-DEFAULT_GROUP_ROWS = 10_000
-
-
-def attach_group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                           max_broadcast_rows: int | None = DEFAULT_GROUP_ROWS) -> DataFrame:
+def attach_group_aggregate(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Add per-group aggregates to every row of ``df`` (a window without the window).
 
     The aggregate runs with map-side partial aggregation, so a hot key costs no
-    more than a cold one.  When it has at most ``max_broadcast_rows`` groups it
-    is fetched once (bounded) and joined back by broadcast, like any broadcast
-    build side; otherwise the join is a shuffle join.  A
-    window partitioned by the keys would instead move every row of a group
-    into one task.  Keys are matched null-safely, so a null key keeps its rows.
-
-    For keys with many groups (people, bikes) pass ``max_broadcast_rows=None``:
-    the size check is skipped and the join is a shuffle join that adaptive
-    execution may still broadcast, or split where a key is skewed.
+    more than a cold one; a window would move every row of a group into one
+    task.  Keys are matched null-safely, so a null key keeps its rows.
     """
     grouped = df.groupBy(*keys).agg(*aggs)
     names = [f"__key_{i}" for i in range(len(keys))]
     grouped = grouped.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
                              *[c for c in grouped.columns if c not in keys])
-    if max_broadcast_rows is not None:
-        # One bounded fetch both checks the size and yields the broadcast side, so the
-        # aggregate is computed once and nothing stays cached in the session.
-        rows = grouped.limit(max_broadcast_rows + 1).collect()
-        if len(rows) <= max_broadcast_rows:
-            grouped = F.broadcast(df.sparkSession.createDataFrame(rows, grouped.schema))
     cond = None
     for k, n in zip(keys, names):
         term = df[k].eqNullSafe(grouped[n])
@@ -85,20 +35,19 @@ def membership_join(owners: DataFrame, owner_id: str, ids_col: str,
     whose ids is an item; (null, item) once for an item in no array.  A partly
     matched owner gets no null row.
 
-    Planned as one equi-join on exploded ids (an ``array_contains`` condition
-    would be a nested loop over all pairs) followed by one regrouping: rows
-    of an owner gather its matched items (at most its own array), unmatched
-    items form groups of their own.  Each input is read once.
+    Null ids never enter a join, and matches, lonely owners and lonely items are
+    found by joins that can be split where one item is in most arrays.
     """
-    pairs = owners.select(F.col(owner_id).alias("owner_id"),
-                          F.explode_outer(F.array_distinct(F.col(ids_col))).alias("id"))
-    item_ids = items.select(F.col(item_id).alias("item_id"))
-    joined = pairs.join(item_ids, pairs["id"] == item_ids["item_id"], "full_outer")
-    lonely_item = F.when(F.col("owner_id").isNull(), F.col("item_id"))
-    grouped = (joined.groupBy("owner_id", lonely_item.alias("lonely_item"))
-               .agg(F.collect_set("item_id").alias("matched")))
-    chosen = F.when(F.col("owner_id").isNull(), F.array("lonely_item")).otherwise(F.col("matched"))
-    return grouped.select("owner_id", F.explode_outer(chosen).alias("item_id"))
+    owned = owners.select(F.col(owner_id).alias("owner_id"), F.explode(F.array_distinct(F.col(ids_col))).alias("id"))
+    owned = owned.where("id IS NOT NULL")
+    item_ids = items.select(F.col(item_id).alias("item_id")).distinct()
+    matched = owned.join(item_ids, F.col("id") == F.col("item_id")).select("owner_id", "item_id").distinct()
+    happy = matched.select(F.col("owner_id").alias("happy_id")).distinct()
+    lonely_owners = owners.select(F.col(owner_id).alias("owner_id")).distinct().join(
+        happy, F.col("owner_id").eqNullSafe(F.col("happy_id")), "left_anti")
+    lonely_items = item_ids.join(owned.select("id").distinct(), F.col("id") == F.col("item_id"), "left_anti")
+    return matched.unionByName(lonely_owners, allowMissingColumns=True).unionByName(
+        lonely_items, allowMissingColumns=True)
 
 
 def pair_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

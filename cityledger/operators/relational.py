@@ -26,15 +26,3 @@ def exclude_values(df: DataFrame, col: str, values: DataFrame, values_col: str |
     """
     excluded = values.select(values[values_col or col].alias("__value")).distinct()
     return df.join(excluded, df[col] == excluded["__value"], "left_anti")
-
-
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    For CPU-heavy per-row work (regexes over whole documents) on an input
-    that arrives in fewer splits than there are cores.  An input already read
-    in enough partitions is returned as it is, so large inputs are never
-    reshuffled.  Select only the needed columns before calling it.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -15,7 +15,8 @@ from pyspark.sql.types import StringType
 from cityledger.functions.numeric import round_ratio
 from cityledger.operators.joins import attach_group_aggregate
 from cityledger.operators.ranking import top_k
-from cityledger.sources.files import read_headerless_csv, read_table, write_parquet
+from cityledger.session import shared_dir
+from cityledger.sources.files import read_headerless_csv, read_table, table_path, write_parquet
 
 # Census fields in source order.
 CENSUS_COLUMNS = ["age", "workclass", "fnlwgt", "education", "education_num", "marital_status",
@@ -26,11 +27,10 @@ HIGH_EARNINGS = ">50K"
 
 def load_census(raw: DataFrame) -> DataFrame:
     """Name the positional fields, strip leading blanks, drop fnlwgt and incomplete rows."""
-    named = raw.toDF(*CENSUS_COLUMNS)
-    cleaned = named.select(*[
+    named = raw.toDF(*CENSUS_COLUMNS).drop("fnlwgt").na.drop(how="any")  # before cleaning, so the scan can skip rows
+    return named.select(*[
         F.regexp_replace(F.col(c), r"^\s+", "").alias(c) if isinstance(named.schema[c].dataType, StringType)
-        else F.col(c) for c in CENSUS_COLUMNS if c != "fnlwgt"])
-    return cleaned.na.drop(how="any")
+        else F.col(c) for c in named.columns])
 
 
 # Types of the positional census fields, in source order.
@@ -71,11 +71,8 @@ FROM (SELECT education, count_if(earnings = '>50K') AS k, count(*) AS n
 
 
 def high_earner_share_sql(people: DataFrame) -> DataFrame:
-    """The same share written in Spark SQL over a temporary view of ``people``."""
-    import uuid
-    view = f"people_{uuid.uuid4().hex}"
-    people.createOrReplaceTempView(view)
-    return people.sparkSession.sql(HIGH_EARNER_SHARE_QUERY.format(people=view))
+    """The same share written in Spark SQL over ``people``."""
+    return people.sparkSession.sql(HIGH_EARNER_SHARE_QUERY, people=people)
 
 
 def hours_by_marital_status(people: DataFrame) -> DataFrame:
@@ -110,7 +107,7 @@ def age_vs_education_mean(people: DataFrame) -> DataFrame:
     """Each person's age against the mean age at their education level.
 
     Education has few levels and one may hold most rows, so the means are a
-    partial aggregate joined back by broadcast rather than a window, which
+    partial aggregate joined back rather than a window, which
     would put a whole level in one task.
     """
     with_mean = attach_group_aggregate(people, ["education"], [F.avg("age").alias("avg_edu_age")])
@@ -124,11 +121,13 @@ def _people(spark, d):
 
 
 def run_load_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned census records: leading blanks stripped, fnlwgt dropped, incomplete rows dropped.
+    """Write the cleaned census table (leading blanks stripped, fnlwgt and incomplete rows dropped) and return it.
 
     Reads census_people from ``tables_dir``.
     """
-    return _people(spark, tables_dir)
+    output = shared_dir(spark, "census")
+    ingest_census(spark, table_path(tables_dir, "census_people"), output)
+    return spark.read.parquet(output)
 
 
 def run_high_earner_share_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.types import StringType
 from cityledger.functions.numeric import truncating_mean
 from cityledger.functions.time import RENTAL_TIME_FORMAT, iso_weekday, parse_wallclock
 from cityledger.operators.ranking import arg_extrema, top_k
-from cityledger.sources.files import read_table, require_columns, write_parquet
+from cityledger.session import shared_dir
+from cityledger.sources.files import read_table, require_columns, table_path, write_parquet
 
 # The 15 columns of a rental export, in order, with their types.
 RENTAL_SCHEMA = ("duration_sec int, start_time string, end_time string, start_station_id int, "
@@ -183,6 +184,8 @@ def daily_summary(rentals: DataFrame, on_date: dt.date | str | None = None,
     ``on_date`` keeps only that date; the filter is applied before the aggregate.
     """
     larger, smaller = route_pair()
+    if on_date is not None and isinstance(rentals.schema["start_time"].dataType, StringType):
+        rentals = rentals.filter(F.col("start_time").startswith(on_date))  # a test that the Parquet scan can apply
     rows = rentals.select(start_date(rentals).alias("date"), "duration_sec", "bike_id", "user_type",
                           F.struct(larger.alias("a"), smaller.alias("b")).alias("route"),
                           larger.alias("larger"))
@@ -297,8 +300,13 @@ def run_bike_usage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rentals: rows with readable start and end times. Reads bike_rentals from ``tables_dir``."""
-    return load_rentals(_r(spark, tables_dir))
+    """Write the typed rentals and, apart, the rows with unreadable times; return the typed table.
+
+    Reads bike_rentals from ``tables_dir``.
+    """
+    folder = shared_dir(spark, "rentals")
+    ingest_rentals(spark, table_path(tables_dir, "bike_rentals"), f"{folder}/typed", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/typed")
 
 
 def run_rental_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

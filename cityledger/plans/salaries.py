@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cityledger.functions.numeric import cents, round_ratio
 from cityledger.operators.joins import attach_group_aggregate
 from cityledger.operators.ordered import previous_in_order
+from cityledger.session import shared_dir
 from cityledger.sources.files import read_table, write_parquet
 
 
@@ -56,8 +57,7 @@ def yearly_salary_stats(history: DataFrame) -> DataFrame:
 def gap_to_own_mean(history: DataFrame) -> DataFrame:
     """Each record against the person's mean salary (to the cent), gap rounded to whole units."""
     with_mean = attach_group_aggregate(
-        history, ["name"], [round_ratio(F.sum(cents("salary")), F.count("salary"), 0).alias("avg_cents")],
-        max_broadcast_rows=None)
+        history, ["name"], [round_ratio(F.sum(cents("salary")), F.count("salary"), 0).alias("avg_cents")])
     diff = round_ratio(F.col("avg_cents").cast("long") - cents("salary"), F.lit(100), 0)
     return with_mean.select("name", "year", "salary", (F.col("avg_cents") / 100).alias("avg_salary"),
                             diff.alias("diff"))
@@ -70,7 +70,8 @@ def career_change(history: DataFrame) -> DataFrame:
     rounded once, half away from zero.
     """
     per_year = (history.groupBy("name", "year")
-                .agg(F.sum(cents("salary")).alias("s"), F.count("salary").alias("c")))
+                .agg(F.sum(cents("salary")).cast("decimal(38,0)").alias("s"),
+                     F.count("salary").cast("decimal(38,0)").alias("c")))
     ends = per_year.groupBy("name").agg(F.min_by(F.struct("s", "c"), "year").alias("first"),
                                         F.max_by(F.struct("s", "c"), "year").alias("last"))
     num = F.col("last.s") * F.col("first.c") - F.col("first.s") * F.col("last.c")
@@ -136,8 +137,7 @@ def cuts_per_year(history: DataFrame) -> DataFrame:
 
 def gap_to_peak(history: DataFrame) -> DataFrame:
     """Each record against the person's highest salary: max_salary - salary, never negative."""
-    with_max = attach_group_aggregate(history, ["name"], [F.max("salary").alias("max_salary")],
-                                      max_broadcast_rows=None)
+    with_max = attach_group_aggregate(history, ["name"], [F.max("salary").alias("max_salary")])
     return with_max.select("name", "year", "salary", "max_salary",
                            (F.col("max_salary") - F.col("salary")).alias("diff"))
 
@@ -203,8 +203,7 @@ def median_per_person(history: DataFrame) -> DataFrame:
 
 def median_on_rows(history: DataFrame) -> DataFrame:
     """The person's exact interpolated median salary on each of their records."""
-    with_median = attach_group_aggregate(history, ["name"], [F.percentile("salary", 0.5).alias("median")],
-                                         max_broadcast_rows=None)
+    with_median = attach_group_aggregate(history, ["name"], [F.percentile("salary", 0.5).alias("median")])
     return with_median.select("name", "year", "salary", "median")
 
 
@@ -222,12 +221,14 @@ def run_select_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_patch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The history with Greg's 2006 records deleted and ('Alice', 2006, 3000.0) appended. Reads salary_history
-    from ``tables_dir``.
+    """Delete Greg's 2006 records, append ('Alice', 2006, 3000.0) and write the result as a new table version.
+
+    Reads salary_history from ``tables_dir``; returns the written version.
     """
     history = _h(spark, tables_dir)
     add = spark.createDataFrame([("Alice", 2006, 3000.0)], "name string, year int, salary double")
-    return patch_history(history, (F.col("name") == "Greg") & (F.col("year") == 2006), add)
+    patched = patch_history(history, (F.col("name") == "Greg") & (F.col("year") == 2006), add)
+    return spark.read.parquet(write_history_version(patched, shared_dir(spark, "salary-history"), 2))
 
 
 def run_records_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:

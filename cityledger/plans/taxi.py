@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityledger.functions.time import bucket_label, nearest_bucket
-from cityledger.operators.joins import bounded_broadcast
 from cityledger.operators.ranking import top_k_per_group
 from cityledger.sources.files import read_table, require_columns
 
@@ -78,7 +77,7 @@ def zone_names(zones: DataFrame) -> DataFrame:
 
 
 def _with_zone_names(df: DataFrame, zone_col: str, zones: DataFrame) -> DataFrame:
-    z = bounded_broadcast(zone_names(zones))
+    z = zone_names(zones)
     return df.join(z, df[zone_col] == z["zone_id"], "inner").drop(z["zone_id"])
 
 
@@ -271,7 +270,7 @@ def total_impact(trips: DataFrame, zones: DataFrame, params: ImpactParams = Impa
     per_zone = (trips.groupBy(F.col(PICKUP_ZONE).alias("zone_id"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("s"),
                      F.count(AMOUNT).alias("c")))
-    known = bounded_broadcast(zones.select(F.col("LocationID").alias("known_id")).distinct())
+    known = zones.select(F.col("LocationID").alias("known_id")).distinct()
     flagged = per_zone.join(known, per_zone["zone_id"] == known["known_id"], "left")
     summary = flagged.agg(
         F.sum(F.when(F.col("known_id").isNotNull(), F.col("n"))).alias("matched"),
@@ -284,28 +283,30 @@ def total_impact(trips: DataFrame, zones: DataFrame, params: ImpactParams = Impa
 def taxi_app_report(trips: DataFrame, zones: DataFrame, params: ImpactParams = ImpactParams()) -> DataFrame:
     """Answers of the interactive taxi application as (question, answer) text rows.
 
-    Covers the busiest pickup zones, peak hours, the distance profile, peak hours
-    and busiest zones of long trips, the payment mix of long trips and the
-    ride-sharing estimate.  Each answer is a small aggregate, rendered as text.
+    Covers all pickup and drop-off zones, peak hours, the distance profile, then
+    peak hours, busiest zones and payment for long and for short trips, payment
+    over time and the ride-sharing estimate.  Each answer is a small aggregate,
+    rendered as text.
     """
     def rows(question: str, df: DataFrame, cols: list[str]) -> DataFrame:
         text = F.concat_ws(", ", *[F.concat(F.lit(c + "="), F.coalesce(F.col(c).cast("string"), F.lit("null")))
                                     for c in cols])
         return df.select(F.lit(question).alias("question"), text.alias("answer"))
 
-    pop = top_zones(trips, zones, k=3)
+    popular, top = zone_popularity(trips, zones), top_zones(trips, zones, k=3)
+    hours, payments = peak_hours_by_length(trips), payment_mix(trips)
     parts = [
-        rows("busiest pickup zones", zone_popularity(trips, zones).filter(F.col("side") == "pickup")
-             .orderBy(F.col("total_trips").desc(), "zone_id").limit(10),
-             ["zone_id", "borough", "zone", "total_trips"]),
+        *(rows(f"{side} zones", popular.filter(F.col("side") == side), ["zone_id", "borough", "zone", "total_trips"])
+          for side in ("pickup", "dropoff")),
         rows("peak hours", peak_hours(trips), ["hour", "total_trips"]),
         rows("trip distance", distance_profile(trips), ["n_trips", "mean_distance", "sd_distance", "threshold"]),
-        rows("peak hours of long trips", peak_hours_by_length(trips).filter(F.col("length") == "long"),
-             ["hour", "total_trips"]),
-        rows("busiest zones of long trips", pop.filter(F.col("length") == "long"),
-             ["side", "rank", "zone_id", "zone", "total_trips"]),
-        rows("payment mix of long trips", payment_mix(trips).filter(F.col("length") == "long"),
-             ["payment_type", "total_trips"]),
+        *(part for length in ("long", "short") for part in (
+            rows(f"peak hours of {length} trips", hours.filter(F.col("length") == length), ["hour", "total_trips"]),
+            rows(f"busiest zones of {length} trips", top.filter(F.col("length") == length),
+                 ["side", "rank", "zone_id", "zone", "total_trips"]),
+            rows(f"payment mix of {length} trips", payments.filter(F.col("length") == length),
+                 ["payment_type", "total_trips"]))),
+        rows("payment over time", payment_trend(trips), payment_trend(trips).columns),
         rows("cost reduction per grouped ride", cost_reduction(trips, params.saving),
              ["mean_total_amount", "cost_reduction"]),
         rows("ride-sharing total impact", total_impact(trips, zones, params), ["total"]),
@@ -339,8 +340,9 @@ def impact_job(spark: SparkSession, trips_path: str, zones_path: str, output_dir
     zones = require_columns(spark.read.option("header", True).option("inferSchema", True).csv(zones_path),
                             ("LocationID", "Borough", "Zone"), "zones")
     total = total_impact(trips.select(*TRIP_COLUMNS), zones, params)
-    total.coalesce(1).write.mode("overwrite").option("header", True).csv(output_dir)
-    written = spark.read.option("header", True).schema("total double").csv(output_dir)
+    # A visible null: the reader would skip the empty line that a single null column leaves.
+    total.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", "null").csv(output_dir)
+    written = spark.read.option("header", True).option("nullValue", "null").schema("total double").csv(output_dir)
     return written.select(F.lit(layout).alias("layout"), "total")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityledger.operators.ranking import top_k
-from cityledger.operators.relational import spread_rows
 from cityledger.sources.files import read_table
 
 LINE_BREAK = r"\r\n|\r|\n"
@@ -38,8 +37,8 @@ def lines(text: Column | str) -> Column:
 
 
 def _documents(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns the text analyses read, spread over the cores when the input has few splits."""
-    return spread_rows(docs.select(*keep, "text"))
+    """The columns the text analyses read."""
+    return docs.select(*keep, "text")
 
 
 def with_body_lines(docs: DataFrame, n: int = HEADER_LINES, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

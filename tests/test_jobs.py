@@ -60,9 +60,9 @@ def test_ingest_from_csv_exports(spark, tmp_path):
 
     census_csv = tmp_path / "adult.data"
     # Made-up census lines for the test, positional with leading blanks; the second has a missing age.
-    census_csv.write_text("39, State-gov, 77516, Bachelors, 13, Never-married, Adm-clerical, Not-in-family, White,"
-                          " Male, 2174, 0, 40, Ethmar, <=50K\n"
+    census_csv.write_text("61, Harbour-office, 11, Certificate, 4, Engaged, Diver, Lodger, Green,"
+                          " Male, 12, 0, 9, Ethmar, <=50K\n"
                           ", Private, 1, HS-grad, 9, Married, ?, Husband, White, Male, 0, 0, 40, Ethmar, >50K\n")
     cohorts.ingest_census(spark, str(census_csv), str(tmp_path / "census"), "csv")
     rows = spark.read.parquet(str(tmp_path / "census")).collect()
-    assert len(rows) == 1 and rows[0]["workclass"] == "State-gov" and rows[0]["capital_gain"] == 2174
+    assert len(rows) == 1 and rows[0]["workclass"] == "Harbour-office" and rows[0]["capital_gain"] == 12

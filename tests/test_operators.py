@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cityledger.operators.joins import attach_group_aggregate, bounded_broadcast, membership_join, pair_join
+from cityledger.operators.joins import attach_group_aggregate, membership_join, pair_join
 from cityledger.operators.ranking import arg_extrema, top_k
 
 
@@ -42,17 +42,18 @@ def test_arg_extrema_ties_to_smaller_key_and_empty(spark):
 
 def test_attach_group_aggregate_keeps_null_keys_and_rows(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), (None, 5), (None, 7), ("b", 2)], "k string, v int")
-    for bound in (100, None):
-        got = sorted((r["k"] or "", r["v"], r["m"]) for r in
-                     attach_group_aggregate(df, ["k"], [F.avg("v").alias("m")], bound).collect())
-        assert got == [("", 5, 6.0), ("", 7, 6.0), ("a", 1, 2.0), ("a", 3, 2.0), ("b", 2, 2.0)]
-
-
-def test_bounded_broadcast_only_below_the_bound(spark):
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-    assert hinted(bounded_broadcast(spark.range(5), 10))
-    assert not hinted(bounded_broadcast(spark.range(50), 10))
+    got = sorted((r["k"] or "", r["v"], r["m"]) for r in
+                 attach_group_aggregate(df, ["k"], [F.avg("v").alias("m")]).collect())
+    assert got == [("", 5, 6.0), ("", 7, 6.0), ("a", 1, 2.0), ("a", 3, 2.0), ("b", 2, 2.0)]
+
+
+def test_membership_with_a_popular_item_and_empty_lists(spark):
+    owners = spark.createDataFrame([(k, [1, k] if k % 2 else []) for k in range(40)] + [(40, None), (41, [None, 99])],
+                                   "id int, items array<int>")
+    items = spark.createDataFrame([(1,), (3,), (77,)], "item int")
+    got = {tuple(r) for r in membership_join(owners, "id", "items", items, "item").collect()}
+    assert got == ({(k, 1) for k in range(1, 40, 2)} | {(3, 3)} | {(k, None) for k in range(0, 42, 2)} | {(41, None)}
+                   | {(None, 77)})
 
 
 def test_conform_checks_names_and_casts(spark):

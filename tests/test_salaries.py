@@ -140,3 +140,10 @@ def test_previous_in_order_splits_a_hot_key(spark):
     assert split == want
     top_two = sorted((tuple(r) for r in salaries.gap_to_top_two(h, split_hot_people=True).collect()), key=repr)
     assert top_two == _brute_top_two(rows)
+
+
+def test_career_change_is_exact_for_very_large_groups(spark):
+    """Ten million records a year would overflow a product of longs; large amounts reach the same totals with few rows."""
+    history = spark.createDataFrame([("A", 2000, 9e13), ("A", 2000, 9e13), ("A", 2001, 9.1e13)] + [("A", 2001, 9.1e13)] * 999,
+                                    "name string, year int, salary double")
+    assert salaries.career_change(history).first()["diff"] == 1e12

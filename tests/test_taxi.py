@@ -91,6 +91,28 @@ def test_impact_job_both_layouts_and_refusals(spark, tmp_path):
 
 
 def test_taxi_app_answers_every_question(spark):
-    d = data_dir("sf0.001")
-    questions = {r["question"] for r in taxi.run_taxi_app(spark, d).collect()}
-    assert {"peak hours", "trip distance", "ride-sharing total impact", "payment mix of long trips"} <= questions
+    zones = spark.createDataFrame([(1, "B1", "Z1", "x"), (2, "B2", None, "Airports")],
+                                  "LocationID long, Borough string, Zone string, service_zone string")
+    trips = spark.createDataFrame(
+        [(1, 2, 30.0, 1, 10.0, "2020-01-01 08:00:00"), (1, 2, 1.0, 2, 20.0, "2020-01-01 08:01:00"),
+         (2, 1, 1.0, None, 30.0, "2020-01-02 09:00:00")],
+        "PULocationID int, DOLocationID int, trip_distance double, payment_type int, total_amount double, t string",
+    ).selectExpr("*", "to_timestamp_ntz(t) AS tpep_pickup_datetime").drop("t")
+    answers = {}
+    for question, answer in taxi.taxi_app_report(trips, zones).collect():
+        answers.setdefault(question, set()).add(answer)
+    assert answers["pickup zones"] == {"zone_id=1, borough=B1, zone=Z1, total_trips=2",
+                                       "zone_id=2, borough=B2, zone=null, total_trips=1"}
+    assert "zone_id=2, borough=B2, zone=null, total_trips=2" in answers["dropoff zones"]
+    assert answers["peak hours of long trips"] == {"hour=8, total_trips=1"}
+    assert answers["peak hours of short trips"] == {"hour=8, total_trips=1", "hour=9, total_trips=1"}
+    assert answers["payment mix of short trips"] == {"payment_type=2, total_trips=1", "payment_type=null, total_trips=1"}
+    assert len(answers["payment over time"]) == 3 and len(answers["ride-sharing total impact"]) == 1
+
+
+def test_impact_job_without_known_zones_writes_a_null_total(spark, tmp_path):
+    zones, trips = str(tmp_path / "zones"), str(tmp_path / "trips")
+    spark.createDataFrame([(1, "B", "Z")], "LocationID int, Borough string, Zone string").write.option("header", True).csv(zones)
+    spark.createDataFrame([(9, 5.0)], "PULocationID int, total_amount double").selectExpr(
+        "*", "timestamp_ntz'2020-01-01 00:00:00' AS tpep_pickup_datetime").write.parquet(trips)
+    assert [tuple(r) for r in taxi.impact_job(spark, trips, zones, str(tmp_path / "out")).collect()] == [("current", None)]
