@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -202,6 +202,25 @@ def daily_summary(rentals: DataFrame, on_date: dt.date | str | None = None,
     return summary.filter(F.col("n_subscribers") > 0) if require_subscriber else summary
 
 
+def station_bikes_needed(rentals: DataFrame) -> DataFrame:
+    """Per station and date, the bikes that it must hold in the morning never to run out (typed rentals in).
+
+    A rental takes a bike at its start and brings one at its end, each on its own
+    date.  Movements are summed per moment first; bikes brought at a moment are
+    there for those who leave at it.
+    """
+    moves = [rentals.select(F.col(f"{end}_station_id").alias("station_id"), F.col(f"{end}_time").alias("time"),
+                            F.lit(taken).alias("taken")) for end, taken in (("start", 1), ("end", 0))]
+    moments = (moves[0].union(moves[1]).filter("station_id IS NOT NULL")
+               .groupBy("station_id", F.to_date("time").alias("date"), "time")
+               .agg(F.sum("taken").alias("taken"), F.sum(1 - F.col("taken")).alias("brought")))
+    so_far = Window.partitionBy("station_id", "date").orderBy("time")
+    return (moments.withColumn("missing", F.sum(F.col("taken") - F.col("brought")).over(so_far))
+            .groupBy("station_id", "date")
+            .agg(F.sum("taken").alias("departures"), F.sum("brought").alias("arrivals"),
+                 F.greatest(F.max("missing"), F.lit(0)).alias("bikes_needed")))
+
+
 def daily_duration_by_user_type(rentals: DataFrame) -> DataFrame:
     """Per rental date and user type: truncated mean duration and trips.
 
@@ -280,6 +299,11 @@ def run_daily_duration_by_user_type(spark: SparkSession, tables_dir: str) -> Dat
     return daily_duration_by_user_type(_r(spark, tables_dir))
 
 
+def run_station_bikes_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes needed per station and day. Reads bike_rentals from ``tables_dir``."""
+    return station_bikes_needed(load_rentals(_r(spark, tables_dir)))
+
+
 def run_day_summary_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily summary row of 2019-02-14 (no row when that day has no rentals). Reads bike_rentals from
     ``tables_dir``.
