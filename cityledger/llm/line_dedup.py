@@ -28,11 +28,12 @@ BUCKETS = 1 << 14  # per shard: 128 KB, room for about 60,000 lines
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line long enough to count: doc_id, its number, and its normalised form as a 128-bit hash."""
-    lines = documents.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("number", "line"))
+    """Every line long enough to count: doc_id, hash of its text, its number, and its normalised form as a 128-bit hash."""
+    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(
+        F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("number", "line"))
     key = F.translate(F.btrim("line", F.lit(SPACE)), UPPER, LOWER)
-    return lines.select("doc_id", "number", key.alias("key")).where(F.length("key") >= LEAST_CHARS).select(
-        "doc_id", "number", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))
+    return lines.select("doc_id", "text_hash", "number", key.alias("key")).where(F.length("key") >= LEAST_CHARS).select(
+        "doc_id", "text_hash", "number", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))
 
 
 def _shard(high: Column) -> Column:
@@ -135,14 +136,15 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
 
     Returns doc_id, text, n_lines (before) and n_dropped.  Lines are compared
     without white space at their ends and in lower case; short ones always stay.
-    A null text is one empty line.  Rows with equal doc_id are one document.
+    A null text is one empty line.  Rows with equal doc_id are one document, also
+    if their texts differ: what they share with each other stays.
     """
     spark = documents.sparkSession
     path = shared_dir(spark, "repeated-lines")
     index.repeated_lines().write.parquet(path)  # read back without its partitioning, so a join on a hot line can be split
     lines = index.maybe_repeated(_lines(documents))
     dropped = lines.join(spark.read.parquet(path), ["high", "low"]).where("NOT doc_id <=> first_id")
-    by_document = dropped.groupBy("doc_id").agg(F.collect_set("number").alias("dropped"))
+    by_document = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("dropped"))
 
     @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
     def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -155,7 +157,8 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(text, pa.string()), pa.array(n_lines, pa.int64()),
                                            pa.array(n_dropped, pa.int64())], ["text", "n_lines", "n_dropped"])
 
-    return documents.select("doc_id", "text").join(by_document.hint("shuffle_hash"), "doc_id", "left").select(
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.join(by_document.hint("shuffle_hash"), ["doc_id", "text_hash"], "left").select(
         "doc_id", without("text", "dropped").alias("kept")).select("doc_id", "kept.*")
 
 

@@ -58,23 +58,25 @@ def _opening(archive: str) -> str:
 
 
 def _record_id(archive: str, capture: Column) -> Column:
-    return F.concat(F.lit(f"<urn:capture:{archive}:"), capture.cast("string"), F.lit(">"))
+    return F.concat(F.lit(f"<urn:capture:{archive}:"), F.coalesce(capture.cast("string"), F.lit("")), F.lit(">"))
 
 
 def write_archive(captures: DataFrame, path: str, least_bytes: int = 0) -> str:
     """Write captures (capture_id, url, payload) as gzip-compressed WARC files; return the archive's id.
 
     A payload that several captures share is stored once and the others become
-    revisit records, so only the headers and the kept payloads are shuffled.
-    Null payloads count as empty.  capture_id must be present and unique.
+    revisit records.  Null payloads count as empty.  Captures without id keep
+    their payload, and so do all repeats of the capture that others refer to.
     """
     archive = str(uuid.uuid4())
     payload = F.coalesce("payload", F.lit(""))
     digested = captures.select("capture_id", "url", payload.alias("payload"), base32_sha1(payload).alias("payload_digest"),
                                F.octet_length(payload).cast("long").alias("payload_bytes"))
     resolved = resolve_revisits(digested.drop("payload"), least_bytes)
-    kept = resolved.where("refers_to IS NULL").select("capture_id").hint("shuffle_hash")
-    responses = digested.join(kept, "capture_id", "left_semi").select(
+    kept = resolved.where("refers_to IS NULL").select(
+        F.col("capture_id").alias("kept_id"), F.col("payload_digest").alias("kept_digest")).hint("shuffle_hash")
+    same = F.col("capture_id").eqNullSafe(F.col("kept_id")) & (F.col("payload_digest") == F.col("kept_digest"))
+    responses = digested.join(kept, same, "left_semi").select(
         _record(archive, "response", F.concat(F.lit(HTTP_HEAD), "payload")).alias("value"))
     revisits = resolved.where("refers_to IS NOT NULL").select(_record(
         archive, "revisit", F.lit(HTTP_HEAD), ("WARC-Profile", F.lit(REVISIT_PROFILE)),
@@ -98,7 +100,7 @@ def read_archive(spark: SparkSession, path: str, archive: str) -> DataFrame:
         return F.nullif(F.regexp_extract("head", rf"(?:^|\r\n){name}: ([^\r\n]*)", 1), F.lit(""))
 
     def capture(name: str) -> Column:
-        return F.regexp_extract(header(name), r":(-?\d+)>$", 1).cast("long")
+        return F.nullif(F.regexp_extract(header(name), r":(-?\d*)>$", 1), F.lit("")).cast("long")
 
     length = header("Content-Length").cast("int") - len(HTTP_HEAD)
     block = F.encode("value", "UTF-8")
