@@ -8,34 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_in_order(df: DataFrame, key: str, order: Sequence[Column], value: str, out: str = "previous",
-                      slices: int | None = None) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row with the same ``key`` in ``order``.
+def with_neighbours(df: DataFrame, key: str, part: str, order: Sequence[Column], value: str,
+                    last: Column, first: Column | None = None) -> DataFrame:
+    """Add ``previous``, and with ``first`` also ``next``: ``value`` of the rows around each row of its key.
 
-    The same result as ``lag(value)`` over a window partitioned by ``key``, but a
-    key is never processed in one task: rows are range-partitioned on (key,
-    order) into ``slices`` contiguous slices, so a hot key spans many
-    slices.  Each slice computes previous values for its own rows; the first
-    row of a key in a slice takes the last value of the key's preceding slice
-    from a boundary window holding one row per (key, slice).  Costs a sampling
-    pass and two shuffles more than a plain window: use it for keys known to
-    be skewed.
-
-    ``order`` must be unique within a key (add a tie-breaking column, such as
-    the split id of copy-collapsed rows): the plan is then deterministic, so
-    both uses of the sliced rows share one range exchange and one sampling.
+    The same result as ``lag`` and ``lead`` over all rows of a key, but only the
+    rows of one part are ordered together.  ``part`` names a column without
+    nulls that rises along ``order``, such as a year or a salary band.  Each
+    part hands the value at its end to the next part, where it stands in front
+    of the rows; with ``first`` also the value at its start to the part before.
+    ``last`` and ``first`` are the aggregates that give these values.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order)
-              .withColumn("__slice", F.spark_partition_id()))
-    w = Window.partitionBy("__slice", key).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = ranged.select("*", F.lag(value, 1).over(w).alias("__prev"),
-                           F.row_number().over(w).alias("__pos"),
-                           F.last(value).over(whole).alias("__slice_last"))
-    boundary = Window.partitionBy(key).orderBy("__slice")
-    firsts = (within.filter(F.col("__pos") == 1)
-              .withColumn("__prev", F.lag("__slice_last", 1).over(boundary)))
-    rest = within.filter(F.col("__pos") > 1)
-    return (firsts.unionByName(rest).withColumnRenamed("__prev", out)
-            .drop("__slice", "__pos", "__slice_last"))
+    parts = Window.partitionBy(key).orderBy(part)  # one row for each part of a key
+    ends = df.groupBy(key, part).agg(last.alias("__last"), *([] if first is None else [first.alias("__first")]))
+    guests = ends.select(key, F.lead(part).over(parts).alias(part), F.col("__last").alias(value), F.lit(-1).alias("__side"))
+    if first is not None:
+        guests = guests.union(ends.select(key, F.lag(part).over(parts), "__first", F.lit(1)))
+    rows = df.withColumn("__side", F.lit(0)).unionByName(guests.where(F.col(part).isNotNull()), allowMissingColumns=True)
+    within = Window.partitionBy(key, part).orderBy("__side", *order)
+    around = {"previous": F.lag(value).over(within)}
+    if first is not None:
+        around["next"] = F.lead(value).over(within)
+    return rows.withColumns(around).where("__side = 0").drop("__side")

@@ -5,8 +5,9 @@ Money is compared and rounded in whole cents with integer arithmetic, so
 results that land on a rounding tie are exact.  Figures that need every row of
 a person (mean, peak, median) are group aggregates joined back to the rows;
 only order-dependent figures (previous record, neighbours in salary order)
-use windows, and those run over copy-collapsed rows so a row repeated many
-times costs one window row per input split.
+use windows.  Those run over one year or salary band of a person, and over
+copy-collapsed rows, so a row repeated many times costs one window row per
+input split.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from cityledger.functions.numeric import cents, round_ratio
 from cityledger.operators.joins import attach_group_aggregate
-from cityledger.operators.ordered import previous_in_order
+from cityledger.operators.ordered import with_neighbours
 from cityledger.session import shared_dir
 from cityledger.sources.files import read_table, write_parquet
 
+SALARY_BAND = 1000.0  # width of the bands in which a person's records are put in order
+
 
 def select_history(history: DataFrame, exclude: str = "Alice", after: int = 2007) -> DataFrame:
     """Records of everyone but ``exclude`` after year ``after``, highest salary first."""
@@ -96,25 +99,19 @@ def _copies(count: str = "__copies") -> Column:
     return F.explode(F.sequence(F.lit(1), F.col(count))).alias("__copy")
 
 
-def salary_changes(history: DataFrame, split_hot_people: bool = False) -> DataFrame:
+def salary_changes(history: DataFrame) -> DataFrame:
     """Each record with the previous record's salary (by year, then salary, nulls first).
 
-    The window runs over copy-collapsed rows: the first copy of a row takes
-    the previous row's salary, later copies the row's own salary.  With
-    ``split_hot_people`` a person's records are also split over several tasks
-    (``previous_in_order``), for histories where one person holds a large
-    share of distinct records.
+    Records are ordered within one person and year at a time; a year's first
+    record takes the highest salary of the last earlier year.  The first copy of
+    a repeated row takes the previous row's salary, later copies their own.
     """
-    rows = collapse_copies(history, ["name", "year", "salary"])
-    order = [F.col("year").asc(), F.col("salary").asc_nulls_first(), F.col("__split").asc()]
-    if split_hot_people:
-        with_prev = previous_in_order(rows, "name", order, "salary", "__prev").select(
-            "name", "year", "salary", "__copies", "__prev")
-    else:
-        w = Window.partitionBy("name").orderBy(*order)
-        with_prev = rows.select("name", "year", "salary", "__copies", F.lag("salary", 1).over(w).alias("__prev"))
-    expanded = with_prev.select("name", "year", "salary", "__prev", _copies())
-    prev = F.when(F.col("__copy") == 1, F.col("__prev")).otherwise(F.col("salary"))
+    rows = collapse_copies(history, ["name", "year", "salary"]).withColumn(
+        "__year", F.coalesce("year", F.lit(-2**31)))
+    order = [F.col("year").asc_nulls_first(), F.col("salary").asc_nulls_first(), F.col("__split")]
+    around = with_neighbours(rows, "name", "__year", order, "salary", last=F.max("salary"))
+    expanded = around.select("name", "year", "salary", "previous", _copies())
+    prev = F.when(F.col("__copy") == 1, F.col("previous")).otherwise(F.col("salary"))
     return expanded.select("name", "year", "salary", prev.alias("prev_salary")).withColumn(
         "diff", F.col("salary") - F.col("prev_salary"))
 
@@ -142,48 +139,23 @@ def gap_to_peak(history: DataFrame) -> DataFrame:
                            (F.col("max_salary") - F.col("salary")).alias("diff"))
 
 
-def gap_to_top_two(history: DataFrame, split_hot_people: bool = False) -> DataFrame:
+def gap_to_top_two(history: DataFrame) -> DataFrame:
     """Each record against the person's first and second record by salary, with neighbours.
 
-    Order: salary descending with nulls last, then year.  The window runs over
-    copy-collapsed rows; copies of a row are each other's neighbours, and the
-    second record equals the first when the first row has copies.  With
-    ``split_hot_people`` no person is processed in one task: the top two come
-    from aggregates and the neighbours from ``previous_in_order`` (the next row
-    is the previous one in the reversed order).
+    Order: salary descending with nulls last, then year.  Records are ordered
+    within one person and salary band at a time; copies of a row are each
+    other's neighbours.  The rows that follow another row are all but the first,
+    so the highest of them is the second record.
     """
-    rows = collapse_copies(history, ["name", "year", "salary"])
-    forward = [F.col("salary").desc_nulls_last(), F.col("year").asc(), F.col("__split").asc()]
-    if split_hot_people:
-        backward = [F.col("salary").asc_nulls_first(), F.col("year").desc(), F.col("__split").desc()]
-        # First row: the largest salary.  Second row: the largest again when it
-        # occurs twice, else the largest below it (null when only nulls follow).
-        top = rows.groupBy("name").agg(F.max("salary").alias("highest"), F.sum("__copies").alias("__n"))
-        below = rows.join(top.select("name", "highest"), "name").groupBy("name").agg(
-            F.max(F.when(F.col("salary") < F.col("highest"), F.col("salary"))).alias("__below"),
-            F.sum(F.when(F.col("salary") == F.col("highest"), F.col("__copies"))).alias("__max_copies"))
-        second = (F.when(F.col("__n") < 2, F.lit(None))
-                  .when(F.col("__max_copies") >= 2, F.col("highest"))
-                  .otherwise(F.col("__below")))
-        tops = top.join(below, "name").select("name", "highest", second.alias("second_high"))
-        with_lag = previous_in_order(rows, "name", forward, "salary", "__lag")
-        with_both = previous_in_order(with_lag, "name", backward, "salary", "__lead")
-        ranked = with_both.join(tops, "name")
-    else:
-        w = Window.partitionBy("name").orderBy(*forward)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = rows.select("name", "year", "salary", "__copies",
-                             F.first("salary").over(whole).alias("highest"),
-                             F.first("__copies").over(whole).alias("__top_copies"),
-                             F.nth_value("salary", 2).over(whole).alias("__second_row"),
-                             F.lead("salary", 1).over(w).alias("__lead"),
-                             F.lag("salary", 1).over(w).alias("__lag"))
-        ranked = ranked.withColumn("second_high", F.when(F.col("__top_copies") >= 2, F.col("highest"))
-                                   .otherwise(F.col("__second_row")))
-    expanded = ranked.select("name", "year", "salary", "highest", "second_high",
-                             "__lead", "__lag", "__copies", _copies())
-    lead1 = F.when(F.col("__copy") == F.col("__copies"), F.col("__lead")).otherwise(F.col("salary"))
-    lag1 = F.when(F.col("__copy") == 1, F.col("__lag")).otherwise(F.col("salary"))
+    rows = collapse_copies(history, ["name", "year", "salary"]).withColumn(
+        "__band", F.coalesce(F.floor(-F.col("salary") / SALARY_BAND), F.lit(2**63 - 1)))
+    order = [F.col("salary").desc_nulls_last(), F.col("year"), F.col("__split")]
+    around = with_neighbours(rows, "name", "__band", order, "salary", last=F.min("salary"), first=F.max("salary"))
+    follower = F.when(F.col("__copies") > 1, F.col("salary")).otherwise(F.col("next"))
+    ranked = attach_group_aggregate(around, ["name"], [F.max("salary").alias("highest"), F.max(follower).alias("second_high")])
+    expanded = ranked.select("name", "year", "salary", "highest", "second_high", "previous", "next", "__copies", _copies())
+    lead1 = F.when(F.col("__copy") == F.col("__copies"), F.col("next")).otherwise(F.col("salary"))
+    lag1 = F.when(F.col("__copy") == 1, F.col("previous")).otherwise(F.col("salary"))
     return expanded.select("name", "year", "salary", "highest", "second_high",
                            (F.col("salary") - F.col("highest")).alias("diff_high"),
                            (F.col("salary") - F.col("second_high")).alias("diff_second"),

@@ -113,33 +113,29 @@ def test_windows_over_copies_spread_across_splits(spark):
     assert got == _brute_changes(rows)
     got2 = sorted((tuple(r) for r in salaries.gap_to_top_two(h).collect()), key=repr)
     assert got2 == _brute_top_two(rows)
-    split2 = sorted((tuple(r) for r in salaries.gap_to_top_two(h, split_hot_people=True).collect()), key=repr)
-    assert split2 == _brute_top_two(rows)
     assert salaries.salary_changes(h).count() == len(rows)
 
 
-def test_previous_in_order_splits_a_hot_key(spark):
+def test_a_person_with_most_records_is_ordered_in_parts(spark):
     import random
 
-    from cityledger.operators.ordered import previous_in_order
     rnd = random.Random(5)
-    # One person with thousands of distinct records, a few others, repeats and null salaries.
-    rows = [("H", 1000 + i, float(rnd.randint(1, 50))) for i in range(3000)]
-    rows += [("H", 1500, None)] * 3 + [("A", 2001, 5.0), ("A", 2000, 9.0), ("B", 2000, None)] + [("A", 2001, 5.0)] * 4
+    # One person with thousands of distinct records in many salary bands, a few others, repeats and nulls.
+    rows = [("H", 1000 + i % 700, rnd.choice([rnd.randint(1, 50), rnd.randint(-3000, 90_000)]) / 2) for i in range(3000)]
+    rows += [("H", 1500, None)] * 3 + [("A", 2001, 5.0), ("A", 2000, 9000.0), ("B", 2000, None)] + [("A", 2001, 5.0)] * 4
+    rows += [(None, 2000, 1000.0), (None, 2003, 999.99), ("C", 2000, None), ("C", 2001, 2000.0), ("C", 2003, None)]
     h = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    order = [F.col("year").asc(), F.col("salary").asc_nulls_first()]
-    got = previous_in_order(h, "name", order, "salary", "prev", slices=8)
-    slices = got.sparkSession.createDataFrame(rows, SCHEMA).repartitionByRange(
-        8, "name", "year", "salary").rdd.getNumPartitions()
-    assert slices == 8
-    want = _brute_changes(rows)
-    assert sorted(((r["name"], r["year"], r["salary"], r["prev"],
-                    None if r["prev"] is None or r["salary"] is None else r["salary"] - r["prev"])
-                   for r in got.collect()), key=repr) == want
-    split = sorted((tuple(r) for r in salaries.salary_changes(h, split_hot_people=True).collect()), key=repr)
-    assert split == want
-    top_two = sorted((tuple(r) for r in salaries.gap_to_top_two(h, split_hot_people=True).collect()), key=repr)
-    assert top_two == _brute_top_two(rows)
+    assert sorted(map(tuple, salaries.salary_changes(h).collect()), key=repr) == _brute_changes(rows)
+    assert sorted(map(tuple, salaries.gap_to_top_two(h).collect()), key=repr) == _brute_top_two(rows)
+
+
+def test_no_window_orders_all_records_of_a_person(spark):
+    """Windows by name alone see one row for each year or band, never the records."""
+    h = spark.createDataFrame([("A", 2000, 1.0)], SCHEMA)
+    for result, part in ((salaries.salary_changes(h), "__year"), (salaries.gap_to_top_two(h), "__band")):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        windows = [line for line in plan.splitlines() if " Window [" in line or line.startswith("Window [")]
+        assert windows and all(part in line for line in windows)
 
 
 def test_career_change_is_exact_for_very_large_groups(spark):
