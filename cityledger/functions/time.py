@@ -62,12 +62,13 @@ def bucket_label(bucket: Column | str, seconds: int = 300) -> Column:
 def parse_wallclock(text: Column | str, fmt: str = RENTAL_TIME_FORMAT) -> Column:
     """Parse text to a zone-less timestamp with the same wall-clock value.
 
-    Unreadable or null text gives null.  The validity test uses the tolerant
+    Unreadable or null text gives null, and so does text that is shorter or
+    longer than the format (fewer fraction digits).  The validity test uses the tolerant
     parser; the value comes from the zone-less parser, so wall-clock times
     that a session zone skips (daylight-saving gaps) are not shifted.
     """
     t = _col(text)
-    valid = F.try_to_timestamp(t, F.lit(fmt)).isNotNull()
+    valid = F.try_to_timestamp(t, F.lit(fmt)).isNotNull() & (F.length(t) == len(fmt))
     return F.when(valid, F.to_timestamp_ntz(t, F.lit(fmt)))
 
 
