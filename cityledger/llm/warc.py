@@ -42,9 +42,10 @@ def resolve_revisits(captures: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 def _record(archive: str, kind: str, block: Column, *more: tuple[str, Column]) -> Column:
     """A whole record after its first line; the writer adds the line breaks that end it."""
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     headers = [("WARC-Type", F.lit(kind)), ("WARC-Record-ID", _record_id(archive, F.col("capture_id"))),
                ("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")),
-               ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+               ("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
                ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
                ("X-Payload-Length", F.col("payload_bytes").cast("string")), *more,
                ("Content-Type", F.lit("application/http; msgtype=response")),
