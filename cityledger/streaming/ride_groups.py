@@ -73,20 +73,36 @@ def _latest(versions: DataFrame) -> DataFrame:
     return latest.select("pickup_zone", "bucket_label", "g.borough", "g.zone", "g.total_trips", "g.total_amount")
 
 
-def current_ride_groups(spark: SparkSession, output_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """The latest version of every (zone, bucket) group written by the streaming job.
+def _numbers_from(first: int) -> list[str]:
+    """Glob patterns that match the decimal numbers from ``first`` on."""
+    digits = str(first)
+    larger = [f"{digits[:k]}[{int(digit) + 1}-9]{'[0-9]' * (len(digits) - k - 1)}"
+              for k, digit in enumerate(digits) if digit != "9"]
+    return [digits, *larger, "[0-9]" * (len(digits) + 1) + "*"]
+
 
-    With ``snapshot_dir`` (written by ``snapshot_ride_groups``) only the batch
-    folders after the snapshot are read; the filter on the batch column prunes
-    the older folders at listing time.
+def _versions(spark: SparkSession, output_dir: str, snapshot_dir: str | None) -> DataFrame:
+    """All versions of the groups, or a snapshot's and those written since.
+
+    The snapshot's last batch is read once more, so there is always a folder to
+    read; its rows equal the snapshot's.
     """
-    versions = spark.read.parquet(output_dir)
     if snapshot_dir:
         snapshot = spark.read.parquet(snapshot_dir)
         through = snapshot.agg(F.max("batch_id")).first()[0]
         if through is not None:
-            versions = snapshot.unionByName(versions.filter(F.col("batch_id") > F.lit(through)))
-    return _latest(versions)
+            newer = f"{output_dir.rstrip('/')}/batch_id={{{','.join(_numbers_from(through))}}}"
+            return snapshot.unionByName(spark.read.option("basePath", output_dir).parquet(newer))
+    return spark.read.parquet(output_dir)
+
+
+def current_ride_groups(spark: SparkSession, output_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The latest version of every (zone, bucket) group written by the streaming job.
+
+    With ``snapshot_dir`` (written by ``snapshot_ride_groups``) the batch folders
+    before the snapshot are neither listed nor read.
+    """
+    return _latest(_versions(spark, output_dir, snapshot_dir))
 
 
 def snapshot_ride_groups(spark: SparkSession, output_dir: str, snapshot_dir: str,
@@ -99,12 +115,11 @@ def snapshot_ride_groups(spark: SparkSession, output_dir: str, snapshot_dir: str
     job never deletes batch folders or older snapshots).  Returns the batch id
     the snapshot runs through, or None when nothing was written yet.
     """
-    versions = spark.read.parquet(output_dir)
+    versions = _versions(spark, output_dir, previous_snapshot)
     through = versions.agg(F.max("batch_id")).first()[0]
     if through is None:
         return None
-    current = current_ride_groups(spark, output_dir, previous_snapshot)
-    current.withColumn("batch_id", F.lit(through)).write.mode("overwrite").parquet(snapshot_dir)
+    _latest(versions).withColumn("batch_id", F.lit(through)).write.mode("overwrite").parquet(snapshot_dir)
     return through
 
 

@@ -1,8 +1,12 @@
+from fnmatch import fnmatch
+
+import pytest
 from pyspark.sql import functions as F
 
 from cityledger.plans import taxi
 from cityledger.sources.files import read_table
-from cityledger.streaming.ride_groups import current_ride_groups, run_live_ride_groups, start_live_ride_groups
+from cityledger.streaming.ride_groups import (_numbers_from, current_ride_groups, run_live_ride_groups,
+                                              start_live_ride_groups)
 from tests.compare import data_dir
 
 
@@ -51,10 +55,18 @@ def test_snapshot_then_newer_batches(spark, tmp_path):
     run_live_ride_groups(spark, glob, zones, ck, out)
     merged = current_ride_groups(spark, out, str(tmp_path / "snap1"))
     assert _same(merged, taxi.ride_groups(trips, zones))
+    batches = {part for file in merged.inputFiles() for part in file.split("/") if part.startswith("batch_id=")}
+    assert min(int(b.split("=")[1]) for b in batches) == through
     snapshot_ride_groups(spark, out, str(tmp_path / "snap2"), previous_snapshot=str(tmp_path / "snap1"))
     assert _same(current_ride_groups(spark, out, str(tmp_path / "snap2")), taxi.ride_groups(trips, zones))
 
 
+@pytest.mark.parametrize("first", [0, 8, 9, 10, 99, 109, 123])
+def test_patterns_match_the_numbers_from_the_first_on(first):
+    matched = [n for n in range(1200) if any(fnmatch(str(n), pattern) for pattern in _numbers_from(first))]
+    assert matched == list(range(first, 1200))
+
+
 def test_stop_mid_stream_and_restart(spark, tmp_path):
     import time
     d = data_dir("sf0.001")
