@@ -1,2 +1,2 @@
-"""Relational building blocks: size-checked broadcast joins, membership joins,
-top-k with deterministic ties, extrema with tie-breaking, dense daily series."""
+"""Relational building blocks: joins that stay cheap on hot keys, neighbouring rows within a key,
+top-k and extrema with deterministic ties."""

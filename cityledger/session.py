@@ -69,3 +69,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Write the rows to the checkpoint folder and read them from there from now on."""
     shared_dir(df.sparkSession, "")
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write the rows to a table in the checkpoint folder and read them from there from now on.
+
+    Unlike after ``cut_lineage``, Spark knows nothing of how the rows were dealt
+    out, so it shuffles them anew for a join and can split a very common key.
+    """
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
