@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityledger.session import cut_lineage
+from cityledger.session import cut_lineage, stored
 
 
 def _hang_on_smallest(pairs: DataFrame) -> DataFrame:
-    """Each (a, b) with the smallest b of its a, or a itself if smaller."""
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("low"))
+    """Each (a, b) with the smallest b of its a, or a itself if smaller; a node with very many links is split."""
+    smallest = stored(pairs.groupBy("a").agg(F.min("b").alias("low")), "smallest-neighbours")
     return pairs.join(smallest, "a").withColumn("low", F.least("a", "low"))
 
 
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, links = None, cut_lineage(links)
     while True:
         both = links.union(links.select("b", "a"))
-        large = _hang_on_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = cut_lineage(_hang_on_smallest(both).where("b > a").select(
+            F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         small = _hang_on_smallest(large)
         links = cut_lineage(small.select("a", F.col("low").alias("b"))
                             .union(small.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")))

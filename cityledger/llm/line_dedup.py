@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityledger.llm.cuckoo import CuckooFilter
-from cityledger.session import shared_dir
+from cityledger.session import shared_dir, stored
 
 SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -139,11 +139,9 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex) -> DataFrame:
     A null text is one empty line.  Rows with equal doc_id are one document, also
     if their texts differ: what they share with each other stays.
     """
-    spark = documents.sparkSession
-    path = shared_dir(spark, "repeated-lines")
-    index.repeated_lines().write.parquet(path)  # read back without its partitioning, so a join on a hot line can be split
+    repeated = stored(index.repeated_lines(), "repeated-lines")
     lines = index.maybe_repeated(_lines(documents))
-    dropped = lines.join(spark.read.parquet(path), ["high", "low"]).where("NOT doc_id <=> first_id")
+    dropped = lines.join(repeated, ["high", "low"]).where("NOT doc_id <=> first_id")
     by_document = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("dropped"))
 
     @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from cityledger.llm.graph import connected_components
-from cityledger.session import cut_lineage
+from cityledger.session import cut_lineage, stored
 
 SEED = 42
 HALF_BITS = 32
@@ -147,7 +147,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     classes = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
     rooted = classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-names")
+    named = rooted.join(names, "root")
     return prints.join(named.select("fp", "component_id"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
