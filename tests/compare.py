@@ -47,7 +47,7 @@ def _norm(v):
     if hasattr(v, "item") and not isinstance(v, (dt.date, dt.datetime)):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
-        return None
+        return "NaN"
     if type(v).__name__ == "Decimal":
         return float(v)
     return v

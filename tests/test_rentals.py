@@ -78,3 +78,9 @@ def test_daily_summary_can_require_subscribers(spark):
     ], COLS)
     assert [r["date"] for r in rentals.daily_summary(raw, require_subscriber=True).collect()] == [dt.date(2019, 2, 1)]
     assert rentals.daily_summary(raw).count() == 2
+
+
+def test_usage_extremes_with_ties_nulls_and_repeats(spark):
+    rows = [(7, 100), (7, 100), (5, 200), (9, 10), (8, 10), (None, 1000), (4, None)]
+    got = {tuple(r) for r in rentals.usage_extremes(spark.createDataFrame(rows, "bike_id int, duration_sec int")).collect()}
+    assert got == {("most", 5, 200), ("least", 8, 10)}

@@ -143,3 +143,10 @@ def test_career_change_is_exact_for_very_large_groups(spark):
     history = spark.createDataFrame([("A", 2000, 9e13), ("A", 2000, 9e13), ("A", 2001, 9.1e13)] + [("A", 2001, 9.1e13)] * 999,
                                     "name string, year int, salary double")
     assert salaries.career_change(history).first()["diff"] == 1e12
+
+
+def test_yearly_stats_with_ties_nulls_and_repeats(spark):
+    rows = [("A", 2001, 1.0), ("B", 2001, 1.01), ("C", 2001, None), ("A", 2002, 3.0), ("A", 2002, 3.0), ("B", 2002, 1.0),
+            ("A", 2003, None)]
+    stats = salaries.yearly_salary_stats(spark.createDataFrame(rows, "name string, year int, salary double"))
+    assert [tuple(r) for r in stats.collect()] == [(2003, None, None, None), (2002, 1.0, 3.0, 2.33), (2001, 1.0, 1.01, 1.01)]

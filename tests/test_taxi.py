@@ -116,3 +116,20 @@ def test_impact_job_without_known_zones_writes_a_null_total(spark, tmp_path):
     spark.createDataFrame([(9, 5.0)], "PULocationID int, total_amount double").selectExpr(
         "*", "timestamp_ntz'2020-01-01 00:00:00' AS tpep_pickup_datetime").write.parquet(trips)
     assert [tuple(r) for r in taxi.impact_job(spark, trips, zones, str(tmp_path / "out")).collect()] == [("current", None)]
+
+
+def test_zone_and_hour_figures_with_ties_nulls_and_repeats(spark):
+    import datetime as dt
+    t8, t9 = dt.datetime(2019, 1, 1, 8), dt.datetime(2019, 1, 1, 9)
+    trips = _trips(spark, [(t8, 1, 3, 5.0, 1, 1.0), (t8, 1, 3, 5.0, 1, 1.0), (t8, 2, 3, 20.0, 1, 1.0),
+                           (t9, 2, 1, 1.0, 1, 1.0), (t9, 2, None, 30.0, 1, 1.0), (t9, 99, 1, 2.0, 1, 1.0),
+                           (t9, 3, 1, None, 1, 1.0), (None, None, 2, 3.0, 1, 1.0)])
+    zones = _zones(spark, [1, 2, 3])
+    top = {tuple(r) for r in taxi.top_zones(trips, zones).select("side", "length", "rank", "zone_id", "total_trips").collect()}
+    assert top == {("pickup", "short", 1, 1, 2), ("pickup", "short", 2, 2, 2), ("pickup", "long", 1, 2, 1),
+                   ("dropoff", "short", 1, 3, 3), ("dropoff", "short", 2, 1, 2), ("dropoff", "short", 3, 2, 1)}
+    mix = {tuple(r) for r in taxi.zone_length_mix(trips, zones).drop("borough", "zone").collect()}
+    assert mix == {(1, 2, 0, 0.0), (2, 2, 1, 1 / 3), (3, 0, 0, None)}
+    hours = {r.hour: tuple(r)[1:] for r in taxi.hourly_demand_change(trips).collect()}
+    assert len(hours) == 24 and hours[0] == (0, 0, None) and hours[8] == (3, 0, None)
+    assert hours[9] == (4, 3, pytest.approx(1 / 3)) and hours[10] == (0, 4, -1.0)
