@@ -3,8 +3,8 @@
 A seed hashes five words at fixed offsets and ignores the words between them,
 so a replaced word spoils only the seeds that look at it.  Seeds of the
 benchmark are joined with the seeds at every position of every document; around
-each hit the passage is laid on the document word by word, and it counts as
-leaked if enough of its words are there in place.
+each hit the item is laid on the document word by word, and it counts as leaked
+if enough words of the item, or of any passage of a long one, are there in place.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 # Offsets of the five words that a seed looks at.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+# Of a longer item, any passage of at least so many words counts by itself.
 PASSAGE_WORDS = 60
+# Long items are compared in parts that overlap by two passages, so each passage lies in one of them.
+PART_WORDS = 3 * PASSAGE_WORDS
 WORDS_PER_BLOCK = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # ASCII punctuation as blanks, everything else as it is.
@@ -32,13 +35,14 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class Passages(NamedTuple):
-    """Benchmark passages and their seeds, sorted for lookup."""
+    """Benchmark items and their seeds, sorted for lookup."""
 
     vocabulary: dict[bytes, int]  # from 1; 0 stands for every other word
     items: list[int]
     words: list[np.ndarray]
+    lengths: np.ndarray  # number of words of each item
     seeds: list[np.ndarray]  # for each mask, sorted
-    places: list[np.ndarray]  # for each seed its (passage, word)
+    places: list[np.ndarray]  # for each seed its (item, word)
 
 
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +58,7 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nda
 
 
 def index_passages(items: Iterable[tuple[int, bytes]]) -> Passages:
-    """Index whole items; a long one is cut into passages, so a leaked part of it is found as well.
+    """Index whole items, with seeds at all of their words.
 
     Items with fewer words than a mask is long say too little and have no seed.
     """
@@ -62,9 +66,8 @@ def index_passages(items: Iterable[tuple[int, bytes]]) -> Passages:
     ids, words = [], []
     for item_id, text in items:
         coded = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int64)
-        for piece in np.array_split(coded, max(1, round(len(coded) / PASSAGE_WORDS))):
-            ids.append(item_id)
-            words.append(piece)
+        ids.append(item_id)
+        words.append(coded)
     seeds, places = [], []
     for mask in MASKS:
         found = [(seed, np.stack([np.full(len(at), k), at], axis=1)) for k, w in enumerate(words)
@@ -73,11 +76,19 @@ def index_passages(items: Iterable[tuple[int, bytes]]) -> Passages:
         order = np.argsort(seed, kind="stable")
         seeds.append(seed[order])
         places.append(place[order])
-    return Passages(vocabulary, ids, words, seeds, places)
+    return Passages(vocabulary, ids, words, np.array([len(w) for w in words], np.int64), seeds, places)
+
+
+def _best_passage(covered: np.ndarray) -> float:
+    """The largest share of covered words in any run of PASSAGE_WORDS or more, or in all if there are fewer."""
+    sums = np.concatenate(([0], np.cumsum(covered)))
+    # A run twice as long holds a shorter one that is covered at least as well.
+    lengths = range(min(len(covered), PASSAGE_WORDS), min(len(covered), 2 * PASSAGE_WORDS - 1) + 1)
+    return max(float((sums[n:] - sums[:-n]).max()) / n for n in lengths)
 
 
 def _coverage(document: np.ndarray, passage: np.ndarray, shifts: np.ndarray) -> float:
-    """The largest share of the passage's words found in place, at shifts that differ by a few words at most.
+    """The largest share of a passage's words found in place, at shifts that differ by a few words at most.
 
     Nearby shifts count together, so a word added to or missing from the middle
     of a passage does not hide it.
@@ -88,12 +99,16 @@ def _coverage(document: np.ndarray, passage: np.ndarray, shifts: np.ndarray) ->
         for shift in near:
             low, high = max(0, -shift), min(len(passage), len(document) - shift)
             covered[low:high] |= passage[low:high] == document[low + shift: high + shift]
-        best = max(best, covered.mean())
+        best = max(best, _best_passage(covered))
     return best
 
 
 def leaks_in(text: bytes | None, passages: Passages, similarity: float) -> dict[int, float]:
-    """Items with a passage in the text, with the share of that passage's words found there."""
+    """Items with a passage in the text, with the share of that passage's words found there.
+
+    An item of up to PASSAGE_WORDS words is one passage; in a longer one every
+    run of at least as many words is.
+    """
     words = words_of(text)
     document = np.fromiter(map(passages.vocabulary.get, words, iter(int, 1)), np.int64, len(words))
     hits = []
@@ -102,15 +117,20 @@ def leaks_in(text: bytes | None, passages: Passages, similarity: float) -> dict[
         low, high = np.searchsorted(seeds, seed), np.searchsorted(seeds, seed, "right")
         while (more := low < high).any():  # one round for each time that a seed recurs in the benchmark
             at, low, high = at[more], low[more], high[more]
-            hits.append(np.stack([places[low, 0], at - places[low, 1]], axis=1))
+            item, word = places[low].T
+            last = np.maximum(0, -((PART_WORDS - passages.lengths[item]) // PASSAGE_WORDS))
+            for back in range(PART_WORDS // PASSAGE_WORDS):
+                part = np.clip(word // PASSAGE_WORDS - back, 0, last)
+                hits.append(np.stack([item, part, at - word + part * PASSAGE_WORDS], axis=1))
             low = low + 1
     found: dict[int, float] = {}
     if hits:
         spots = np.unique(np.concatenate(hits), axis=0)
-        for one in np.split(spots, np.flatnonzero(np.diff(spots[:, 0])) + 1):
-            share = _coverage(document, passages.words[one[0, 0]], one[:, 1])
+        for one in np.split(spots, np.flatnonzero(np.diff(spots[:, :2], axis=0).any(axis=1)) + 1):
+            number, start = one[0, 0], one[0, 1] * PASSAGE_WORDS
+            share = _coverage(document, passages.words[number][start: start + PART_WORDS], one[:, 2])
             if share >= similarity:
-                item = passages.items[one[0, 0]]
+                item = passages.items[number]
                 found[item] = max(share, found.get(item, 0.0))
     return found
 
