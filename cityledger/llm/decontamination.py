@@ -5,6 +5,7 @@ so a replaced word spoils only the seeds that look at it.  Seeds of the
 benchmark are joined with the seeds at every position of every document; around
 each hit the item is laid on the document word by word, and it counts as leaked
 if enough words of the item, or of any passage of a long one, are there in place.
+Items of fewer words than a seed has count where they make up a whole line or document.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Offsets of the five words that a seed looks at.
-MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+# Offsets of the five words that a seed looks at; the last mask is for items of just five words.
+SEED_WORDS = 5
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2, 3, 4))
 # Of a longer item, any passage of at least so many words counts by itself.
 PASSAGE_WORDS = 60
 # Long items are compared in parts that overlap by two passages, so each passage lies in one of them.
@@ -43,6 +45,7 @@ class Passages(NamedTuple):
     lengths: np.ndarray  # number of words of each item
     seeds: list[np.ndarray]  # for each mask, sorted
     places: list[np.ndarray]  # for each seed its (item, word)
+    short: dict[tuple[bytes, ...], list[int]]  # items without a seed by their words
 
 
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,25 +61,28 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.nda
 
 
 def index_passages(items: Iterable[tuple[int, bytes]]) -> Passages:
-    """Index whole items, with seeds at all of their words.
-
-    Items with fewer words than a mask is long say too little and have no seed.
-    """
+    """Index whole items, with seeds at all of their words; those too short for a seed by all their words."""
     vocabulary: dict[bytes, int] = {}
+    short: dict[tuple[bytes, ...], list[int]] = {}
     ids, words = [], []
     for item_id, text in items:
-        coded = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.int64)
+        plain = words_of(text)
+        if len(plain) < SEED_WORDS:
+            if plain:
+                short.setdefault(tuple(plain), []).append(item_id)
+            continue
+        coded = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in plain], np.int64)
         ids.append(item_id)
         words.append(coded)
     seeds, places = [], []
     for mask in MASKS:
         found = [(seed, np.stack([np.full(len(at), k), at], axis=1)) for k, w in enumerate(words)
-                 for at, seed in [_seeds(w, mask)]]
+                 if mask[-1] >= SEED_WORDS or len(w) == SEED_WORDS for at, seed in [_seeds(w, mask)]]
         seed, place = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.uint64), np.empty((0, 2), int))
         order = np.argsort(seed, kind="stable")
         seeds.append(seed[order])
         places.append(place[order])
-    return Passages(vocabulary, ids, words, np.array([len(w) for w in words], np.int64), seeds, places)
+    return Passages(vocabulary, ids, words, np.array([len(w) for w in words], np.int64), seeds, places, short)
 
 
 def _best_passage(covered: np.ndarray) -> float:
@@ -107,12 +113,15 @@ def leaks_in(text: bytes | None, passages: Passages, similarity: float) -> dict[
     """Items with a passage in the text, with the share of that passage's words found there.
 
     An item of up to PASSAGE_WORDS words is one passage; in a longer one every
-    run of at least as many words is.
+    run of at least as many words is.  One of fewer than SEED_WORDS words must be
+    a whole line or the whole text.
     """
     words = words_of(text)
     document = np.fromiter(map(passages.vocabulary.get, words, iter(int, 1)), np.int64, len(words))
     hits = []
     for mask, seeds, places in zip(MASKS, passages.seeds, passages.places):
+        if not len(seeds):
+            continue
         at, seed = _seeds(document, mask)
         low, high = np.searchsorted(seeds, seed), np.searchsorted(seeds, seed, "right")
         while (more := low < high).any():  # one round for each time that a seed recurs in the benchmark
@@ -124,6 +133,10 @@ def leaks_in(text: bytes | None, passages: Passages, similarity: float) -> dict[
                 hits.append(np.stack([item, part, at - word + part * PASSAGE_WORDS], axis=1))
             low = low + 1
     found: dict[int, float] = {}
+    if passages.short:
+        for whole in (words, *map(words_of, (text or b"").splitlines())):
+            if len(whole) < SEED_WORDS:
+                found.update(dict.fromkeys(passages.short.get(tuple(whole), ()), 1.0))
     if hits:
         spots = np.unique(np.concatenate(hits), axis=0)
         for one in np.split(spots, np.flatnonzero(np.diff(spots[:, :2], axis=0).any(axis=1)) + 1):
