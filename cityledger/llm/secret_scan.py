@@ -23,7 +23,9 @@ ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 PATTERNS = (("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32))
 # A pattern that texts without a match fail quickly.
 HINTS = {"hex": "[0-9a-f]{32}"}
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# At least 20 characters with the padding; a '=' that more characters follow ends a name, and its value is a token of its own.
+TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_=-]{20})"
+         r"(?:[A-Za-z0-9+/_-]{20,}+(?:=++(?![A-Za-z0-9+/_-]))?|[A-Za-z0-9+/_-]++=++(?![A-Za-z0-9+/_-]))")
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 # Encodings from the narrowest: name, form of a whole token without padding, symbols in order.
 ENCODINGS = (
