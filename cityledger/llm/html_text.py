@@ -4,12 +4,14 @@ The first pass decides the clear blocks: containers that name themselves as
 menus, notices and the like, and blocks made of links, are left out; blocks with
 as many stop words as running text has are kept.  The second pass gives each
 remaining block, mostly short ones, the label of the nearest decided block in
-the same section.
+the same section.  A container that holds the most running text is no side
+part, whatever its name: some pages wrap all they have in one form.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -24,12 +26,16 @@ auf das dem den der des die ein eine für im in ist mit nicht sich und von zu
 au avec dans de des du en est et la le les par pas pour que qui sur un une
 con de del el en es la las lo los no para por que se su un una y
 """.split())
-# Words in class, id and role attributes that mark what is not part of an article.
+# Names in class, id and role attributes that mark what is not part of an article, alone or with words of place.
 SIDE_WORDS = frozenset("""
 ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
 cookie cookies dialog disqus login menu modal nav navbar navigation newsletter notice popup promo related respond
 search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+PLACE_WORDS = frozenset("""
+area bar block bottom box buttons container content footer header icons inner item items left links list main
+outer panel posts primary right secondary section site text top wrap wrapper
+""".split())
 UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|object|select|textarea|button)\b"
                     r"[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>")
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""")
@@ -48,7 +54,14 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     section: int  # number of the article that it is in, 0 outside
-    side: bool  # inside a menu, notice or the like
+    side: int  # number of the innermost menu, notice or the like that it is in, 0 outside, -1 if it is one itself
+
+
+def names_side_part(attributes: str) -> bool:
+    """Whether a whole class, id or role says so: `cookie-notice` and `sidebar-left` do, `has-sidebar` does not."""
+    names = (name for m in MARKS.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
+    return any(parts & SIDE_WORDS and parts <= SIDE_WORDS | PLACE_WORDS
+               for parts in ({*re.split(r"[^a-z]+", name)} - {""} for name in names))
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -56,15 +69,14 @@ def blocks_of(html: str) -> list[Block]:
     html = UNSEEN.sub(" ", html)
     blocks: list[Block] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, int, bool]] = []  # name, section and side around it
-    links = sections = section = at = link_chars = 0
-    side = False
+    open_tags: list[tuple[str, int, int]] = []  # name, section and side around it
+    links = sections = section = sides = side = at = link_chars = 0
 
     def end_block(own_side: bool = False) -> None:
         nonlocal link_chars
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, link_chars, section, side or own_side))
+            blocks.append(Block(text, link_chars, section, side or -own_side))
         parts.clear()
         link_chars = 0
 
@@ -91,15 +103,16 @@ def blocks_of(html: str) -> list[Block]:
                     if last == name:
                         break
             continue
-        hints = {w for m in MARKS.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        named_side = name in SIDE_TAGS or name == "header" and not section or bool(hints & SIDE_WORDS)
+        marked_side = names_side_part(tag[3])
+        named_side = name in SIDE_TAGS or name == "header" and not section or marked_side
         if name in CONTAINERS:
             open_tags.append((name, section, side))
             if name in MAIN_TAGS and not section:
                 sections += 1
-                section, side = sections, False
-            elif name not in MAIN_TAGS or hints & SIDE_WORDS:
-                side = side or named_side
+                section, side = sections, 0
+            elif named_side and (name not in MAIN_TAGS or marked_side):
+                sides += 1
+                side = sides
         elif name not in ("html", "body"):
             marked = named_side
     parts.append(html[at:])
@@ -107,19 +120,44 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
+def is_linked(block: Block) -> bool:
+    """Whether the block is made of links."""
+    return block.link_chars > LINK_SHARE * len(block.text)
+
+
+def is_running_text(block: Block) -> bool:
+    """Whether the block is long and has as many stop words as sentences have."""
+    words = re.findall(r"[^\W\d_]+", block.text.lower())
+    return len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) and not is_linked(block)
+
+
+def free_wrapped_text(blocks: list[Block]) -> list[Block]:
+    """The blocks, those of a side part with more running text than any other part no longer marked as such.
+
+    On pages with articles only their insides count, and only if they have no
+    running text outside side parts, so long comments do not join an article.
+    """
+    inside = [b for b in blocks if b.section]
+    if any(not b.side and is_running_text(b) for b in inside):
+        return blocks
+    sizes: Counter[int] = Counter()
+    for block in inside or blocks:
+        if is_running_text(block):
+            sizes[block.side] += len(block.text)
+    largest = max(sizes, key=sizes.get, default=0)
+    return [b._replace(side=0) if b.side == largest else b for b in blocks] if largest > 0 else blocks
+
+
 def first_pass(block: Block) -> bool | None:
     """Whether the block belongs to the text; None if the block alone does not tell."""
-    if block.side or block.link_chars > LINK_SHARE * len(block.text):
+    if block.side or is_linked(block):
         return False
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    if len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
-        return True
-    return None
+    return True if is_running_text(block) else None
 
 
 def extract_text(html: str | None) -> str:
     """The main text, blocks separated by an empty line."""
-    blocks = blocks_of(html or "")
+    blocks = free_wrapped_text(blocks_of(html or ""))
     labels = [first_pass(b) for b in blocks]
     nearest: list[tuple[float, bool]] = [(float("inf"), b.section > 0) for b in blocks]
     for order, tie in ((range(len(blocks)), False), (range(len(blocks) - 1, -1, -1), True)):
