@@ -11,7 +11,7 @@ part, whatever its name: some pages wrap all they have in one form.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -36,9 +36,14 @@ PLACE_WORDS = frozenset("""
 area bar block bottom box buttons container content footer header icons inner item items left links list main
 outer panel posts primary right secondary section site text top wrap wrapper
 """.split())
-UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|object|select|textarea|button)\b"
-                    r"[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>")
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""")
+ATTRIBUTES = r"""((?:"[^"]*"|'[^']*'|[^>"'])*)>"""
+SCRIPT = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])([^>]*)>|<[!?][^>]*>")
+SCRIPT_END = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style")}
+# Elements whose content is not part of the text, if they are closed.
+UNSEEN = re.compile(r"(?i)<(/?)(noscript|template|title|svg|iframe|object|select|textarea|button)(?=[\s/>])" + ATTRIBUTES)
+TAG = re.compile("<(/?)([a-zA-Z][a-zA-Z0-9]*)" + ATTRIBUTES)
+UNQUOTED_END = re.compile(r"""=\s*[^\s"']+\Z""")
+HREF = re.compile(r"""(?i)(?:^|[\s"'/])href\s*=""")
 MARKS = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -57,6 +62,48 @@ class Block(NamedTuple):
     side: int  # number of the innermost menu, notice or the like that it is in, 0 outside, -1 if it is one itself
 
 
+def closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in `/>`; the slash of `<a href=http://x/>` belongs to the address."""
+    return attributes.endswith("/") and not UNQUOTED_END.search(attributes)
+
+
+def _without(html: str, cuts: list[tuple[int, int]]) -> str:
+    """The page with a blank for each cut (start, end), in order of start."""
+    kept, at = [], 0
+    for start, end in cuts:
+        kept.append(html[at: start])
+        at = max(at, end)
+    return " ".join([*kept, html[at:]])
+
+
+def seen_part(html: str) -> str:
+    """The page without scripts, comments and elements that show no text.
+
+    An open script, style or comment runs to the end of the page, as in a
+    browser.  Any other element counts only with an end tag of its own.
+    """
+    cuts, at = [], 0
+    while found := SCRIPT.search(html, at):
+        at = found.end()
+        if found[1] and not closes_itself(found[2]):
+            end = SCRIPT_END[found[1].lower()].search(html, at)
+            at = end.end() if end else len(html)
+        cuts.append((found.start(), at))
+    html = _without(html, cuts)
+    cuts, opened = [], defaultdict(list)
+    for tag in UNSEEN.finditer(html):
+        starts = opened[tag[2].lower()]
+        if not tag[1]:
+            if not closes_itself(tag[3]):
+                starts.append(tag.start())
+        elif starts:
+            start = starts.pop()
+            while cuts and cuts[-1][0] > start:
+                cuts.pop()
+            cuts.append((start, tag.end()))
+    return _without(html, cuts)
+
+
 def names_side_part(attributes: str) -> bool:
     """Whether a whole class, id or role says so: `cookie-notice` and `sidebar-left` do, `has-sidebar` does not."""
     names = (name for m in MARKS.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split())
@@ -66,7 +113,7 @@ def names_side_part(attributes: str) -> bool:
 
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks of text in order, markup and unseen parts left out."""
-    html = UNSEEN.sub(" ", html)
+    html = seen_part(html)
     blocks: list[Block] = []
     parts: list[str] = []
     open_tags: list[tuple[str, int, int]] = []  # name, section and side around it
@@ -89,7 +136,7 @@ def blocks_of(html: str) -> list[Block]:
         if links:
             link_chars += len(piece)
         if name == "a":
-            links = 0 if closing else 1
+            links = int(not closing and bool(HREF.search(tag[3])) and not closes_itself(tag[3]))
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
@@ -103,6 +150,8 @@ def blocks_of(html: str) -> list[Block]:
                     if last == name:
                         break
             continue
+        if closes_itself(tag[3]):
+            continue
         marked_side = names_side_part(tag[3])
         named_side = name in SIDE_TAGS or name == "header" and not section or marked_side
         if name in CONTAINERS:
