@@ -1,14 +1,17 @@
 """Bring chat records of different layouts into turns, and format turns for training.
 
-A record's nested field paths are its fingerprint.  Each known layout states the
-paths that it needs and where its turns lie; the paths are hashed and looked up,
-so a new layout is one more entry, not more code.
+The nested field paths that a record fills are its fingerprint.  Each known
+layout states its paths and where its turns lie; the paths of every record are
+hashed and looked up, so one table may hold records of several layouts, and a new
+layout is one more entry, not more code.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -67,17 +70,26 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
+def layouts_of(schema: StructType) -> list[Layout]:
+    """The layouts that the schema has in full, those with the most fields first; other fields are ignored."""
+    present = set(field_paths(schema))
+    known = [layout for layout in LAYOUTS if layout.paths() <= present]
+    if not known:
+        raise ValueError(f"no known chat layout has only fields among: {', '.join(sorted(present))}")
+    return sorted(known, key=lambda layout: -len(layout.paths()))
 
 
-def layout_of(schema: StructType) -> Layout:
-    """The layout with the most fields among those the schema has in full; other fields are ignored."""
-    present = set(field_paths(schema))
-    known = sorted({frozenset(layout.paths()) for layout in LAYOUTS}, key=len, reverse=True)
-    for paths in known:
-        if paths <= present:
-            return BY_FINGERPRINT[fingerprint(set(paths))]
-    raise ValueError(f"no known chat layout has only fields among: {', '.join(sorted(present))}")
+def by_fingerprint(layouts: list[Layout]) -> dict[str, int]:
+    """The number of the layout for each fingerprint that a record can have, as any field may be null.
+
+    Fields that several layouts share stand for the first of them that has all that are filled.
+    """
+    found: dict[str, int] = {}
+    for number, layout in enumerate(layouts):
+        for size in range(len(layout.paths()) + 1):
+            for paths in combinations(layout.paths(), size):
+                found.setdefault(fingerprint(set(paths)), number)
+    return found
 
 
 def _path(path: str, element: Column | None = None) -> Column:
@@ -86,27 +98,43 @@ def _path(path: str, element: Column | None = None) -> Column:
     return F.col(f"`{path}`") if element is None else element[path]
 
 
+def _is_filled(path: str) -> Column:
+    each, inside, field = path.partition("[].")
+    return F.exists(_path(each), lambda one: one[field].isNotNull()) if inside else _path(path).isNotNull()
+
+
+def _turns(layout: Layout) -> Column:
+    """The turns of a record of this layout as a list of (turn, role, text)."""
+    def turn(number: Column, pair: tuple[str, str], element: Column | None = None) -> Column:
+        role, text = (_path(path, element).cast("string") for path in pair)
+        return F.struct(number.cast("long").alias("turn"), role.alias("role"), text.alias("text"))
+
+    if layout.position:
+        return F.array(turn(_path(layout.position), layout.turns[0]))
+    if layout.each:
+        return F.transform(_path(layout.each), lambda one, k: turn(k, layout.turns[0], one))
+    return F.filter(F.array(*(turn(F.lit(k), pair) for k, pair in enumerate(layout.turns))),
+                    lambda one: one["text"].isNotNull() | (one["role"] == "assistant"))
+
+
 def canonical_turns(records: DataFrame, conversation: str) -> DataFrame:
-    """One row (conv_id, turn, role, text) for each turn of the records, whatever their layout.
+    """One row (conv_id, turn, role, text) for each turn of the records, each read by its own layout.
 
     ``conversation`` names the id column.  Null texts become empty, except that
     an optional prompt part that is null gives no turn; null roles become empty.
+    A record that fills fields of no single layout stops the job with an error
+    that names it and its fields, so none is lost unnoticed.
     """
-    layout = layout_of(records.schema)
-    key = F.col(f"`{conversation}`").alias("conv_id")
-    if layout.position:
-        (role, text), = layout.turns
-        turns = records.select(key, F.col(layout.position).cast("long").alias("turn"), _path(role).alias("role"),
-                               _path(text).alias("text"))
-    elif layout.each:
-        (role, text), = layout.turns
-        turns = records.select(key, F.posexplode(layout.each).alias("turn", "one")).select(
-            "conv_id", F.col("turn").cast("long"), _path(role, F.col("one")).alias("role"),
-            _path(text, F.col("one")).alias("text"))
-    else:
-        pairs = F.array(*(F.struct(_path(role).alias("role"), _path(text).alias("text")) for role, text in layout.turns))
-        turns = records.select(key, F.posexplode(pairs).alias("turn", "one")).where(
-            "one.text IS NOT NULL OR one.role = 'assistant'").select("conv_id", F.col("turn").cast("long"), "one.*")
+    layouts = layouts_of(records.schema)
+    paths = sorted(set().union(*(layout.paths() for layout in layouts)))
+    filled = F.concat_ws("\n", *(F.when(_is_filled(path), path) for path in paths))
+    numbers = by_fingerprint(layouts)
+    unknown = F.raise_error(F.concat(F.lit("no known chat layout for record "), F.coalesce(_path(conversation).cast("string"), F.lit("null")),
+                                     F.lit(" with the fields: "), F.replace(filled, F.lit("\n"), F.lit(", "))))
+    one = F.col("fingerprint")
+    found = reduce(lambda rest, k: F.when(one.isin([h for h, number in numbers.items() if number == k]), _turns(layouts[k])).otherwise(rest),
+                   reversed(range(len(layouts))), unknown)
+    turns = records.withColumn("fingerprint", F.sha2(filled, 256)).select(_path(conversation).alias("conv_id"), F.inline(found))
     role = F.coalesce("role", F.lit(""))
     for name, meaning in ROLES.items():
         role = F.when(F.col("role") == name, meaning).otherwise(role)
