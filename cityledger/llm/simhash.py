@@ -16,7 +16,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -129,6 +129,22 @@ def links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return near.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _hashed(texts: Column, shingle_words: int) -> Column:
+    """The fingerprint of each text."""
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(x.as_py(), shingle_words) for x in texts.cast(pa.binary())], pa.int64())
+
+    return hashed(texts)
+
+
+def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """One row (fp, first, root) for each distinct fingerprint: its smallest ``first`` and its component."""
+    classes = cut_lineage(prints.groupBy("fp").agg(F.min(first).alias("first")))
+    roots = connected_components(links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    return classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose fingerprints are chained by steps of at most max_bits differing bits.
 
@@ -139,15 +155,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     name a group (its component_id is null if no member has an id).  Repeated
     rows are returned as often as they occur.
     """
-    @F.arrow_udf("long")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(x.as_py(), shingle_words) for x in texts.cast(pa.binary())], pa.int64())
-
-    prints = cut_lineage(documents.select("doc_id", hashed("text").alias("fp")))
-    classes = cut_lineage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-names")
+    prints = cut_lineage(documents.select("doc_id", _hashed(F.col("text"), shingle_words).alias("fp")))
+    rooted = _rooted(prints, F.col("doc_id"), max_bits)
+    names = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "component-names")
     named = rooted.join(names, "root")
     return prints.join(named.select("fp", "component_id"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
@@ -156,12 +166,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
 def keep_representatives(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id, all columns unchanged.
 
-    Of repeated rows with that doc_id one stays.  Rows without doc_id stay.
+    Documents without doc_id come last; of different texts with that doc_id the
+    one with the smallest hash stays, of repeated rows any one.
     """
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(documents.where("doc_id IS NULL"))
+    text_hash = F.coalesce(F.sha2("text", 256), F.lit(""))
+    key = F.concat_ws(":", text_hash, F.col("doc_id").cast("string"))
+    prints = cut_lineage(documents.select("doc_id", _hashed(F.col("text"), shingle_words).alias("fp"), key.alias("row_key")))
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+    chosen = _rooted(prints, order, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.row_key")
+    # Repeated rows go first, while they are still spread out, so that no task of the join has to take them all.
+    distinct = documents.withColumn("row_key", key).dropDuplicates(["row_key"])
+    return distinct.join(chosen, "row_key", "left_semi").select(*documents.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
