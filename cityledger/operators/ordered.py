@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityledger.session import cut_lineage
+
 
 def with_neighbours(df: DataFrame, key: str, part: str, order: Sequence[Column], value: str,
                     last: Column, first: Column | None = None) -> DataFrame:
@@ -30,3 +32,21 @@ def with_neighbours(df: DataFrame, key: str, part: str, order: Sequence[Column],
     if first is not None:
         around["next"] = F.lead(value).over(within)
     return rows.withColumns(around).where("__side = 0").drop("__side")
+
+
+def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number the rows from 0 in the given order, without gaps, and add the numbers as a column.
+
+    Every task orders one range of rows; a range starts at the number of rows in
+    those before it, so no task sees them all.  Rows that are equal in ``order``
+    stay in one range: end it with a column that tells them apart.  The ordered
+    rows are written to the checkpoint folder, as ranges drawn anew could differ.
+    """
+    ordered = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    part, row = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = dict(ordered.groupBy(part.alias("part")).count().collect())  # one row for each range
+    before, starts = 0, []
+    for k in range(max(sizes, default=-1) + 1):
+        starts.append(before)
+        before += sizes.get(k, 0)
+    return ordered.withColumn(name, row + F.get(F.lit(starts or [0]).cast("array<long>"), part))
