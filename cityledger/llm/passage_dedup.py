@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -87,46 +87,97 @@ def _anchored_runs(documents: DataFrame, min_words: int) -> DataFrame:
     return documents.select("document", F.inline(runs("text")))
 
 
-def _pieces(documents: DataFrame, min_words: int, frequent: np.ndarray) -> DataFrame:
-    """The text of every run of windows that may be repeated: document, anchor, start, piece."""
-    @F.arrow_udf("array<struct<anchor: long, start: long, piece: binary>>")
-    def cut(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+def _marked(ranges: list[dict] | None, size: int, value: bool, marks: np.ndarray | None = None) -> np.ndarray:
+    """Set the marks of all windows of the ranges to the value."""
+    marks = np.zeros(size, bool) if marks is None else marks
+    for r in ranges or ():
+        marks[r["start"]: r["start"] + r["windows"]] = value
+    return marks
+
+
+def _ranges(marks: np.ndarray) -> list[tuple[int, int]]:
+    """Runs of marked places as (start, length)."""
+    ends = np.flatnonzero(np.diff(marks, prepend=False, append=False))
+    return list(zip(ends[::2].tolist(), (ends[1::2] - ends[::2]).tolist()))
+
+
+RANGES = "array<struct<start: long, windows: long>>"
+
+
+def _without_first(candidates: str, first: Column) -> Column:
+    """The candidate windows that are not the first of their kind, as few ranges as possible."""
+    @F.arrow_udf(RANGES)
+    def subtract(candidates: pa.Array, first: pa.Array) -> pa.Array:
         rows = []
-        for text, ranges in zip(texts.cast(pa.binary()), candidates.to_pylist()):
-            words = text.as_py().split()
-            wanted = np.zeros(len(words), bool)
-            for start, windows in ((r["start"], r["windows"]) for r in ranges):
-                wanted[start: start + windows] = True
-            anchors, starts, counts, _ = window_runs(words, min_words, frequent)
-            rows.append([(a, s, b" ".join(words[s: s + n + min_words - 1])) for a, s, n in zip(
-                anchors.view(np.int64).tolist(), starts.tolist(), counts.tolist()) if wanted[s]])
-        return pa.array(rows, pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])))
+        for ranges, new in zip(candidates.to_pylist(), first.to_pylist()):
+            size = max(r["start"] + r["windows"] for r in ranges)
+            rows.append(_ranges(_marked(new, size, False, _marked(ranges, size, True))))
+        return pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("windows", pa.int64())])))
 
-    return documents.select("document", F.inline(cut("text", "candidates")))
+    return subtract(candidates, first)
+
+
+def _pieces(documents: DataFrame, min_words: int, frequent: np.ndarray) -> DataFrame:
+    """The text of every run of windows that may be repeated: document, anchor, start, times, piece.
+
+    Of equal pieces in a batch only the first is kept, so that a very common one
+    is not moved once for each of its documents.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [(d["doc_id"] is not None, d["doc_id"], d["text_hash"]) for d in batch.column("document").to_pylist()]
+            texts, candidates = batch.column("text").cast(pa.binary()), batch.column("candidates")
+            rows: dict[tuple[int, bytes], tuple[int, int, int]] = {}
+            for row in sorted(range(len(places)), key=places.__getitem__):
+                words = texts[row].as_py().split()
+                wanted = _marked(candidates[row].as_py(), len(words), True)
+                anchors, starts, *more = window_runs(words, min_words, frequent)
+                at = np.flatnonzero(wanted[starts])
+                for anchor, start, n, times in zip(*(x[at].tolist() for x in (anchors.view(np.int64), starts, *more))):
+                    rows.setdefault((anchor, b" ".join(words[start: start + n + min_words - 1])), (row, start, times))
+            from_rows, starts, times = np.array(list(rows.values()), np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([
+                batch.column("document").take(pa.array(from_rows)), pa.array([anchor for anchor, _ in rows], pa.int64()),
+                pa.array(starts), pa.array(times), pa.array([piece for _, piece in rows], pa.binary())],
+                ["document", "anchor", "start", "times", "piece"])
+
+    number = F.lit(0).cast("long")
+    schema = documents.select("document", *(number.alias(c) for c in ("anchor", "start", "times")), F.lit(b"").alias("piece")).schema
+    return documents.select("document", "text", "candidates").mapInArrow(cut, schema)
 
 
 def _first_windows(pieces: DataFrame, min_words: int) -> DataFrame:
-    """The windows of pieces (anchor, first, piece) that occur in no earlier piece: document, start of the window.
+    """The windows of the pieces that occur in no earlier piece: document, start, windows.
 
-    A task holds the automaton of one anchor at a time.
+    A task holds the automaton of one anchor at a time.  It reads no piece twice,
+    and the first one only when another follows or a window may recur within it.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, automaton = None, SuffixAutomaton()
+        anchor, automaton, seen, unread = None, SuffixAutomaton(), set(), b""
         for batch in batches:
-            rows, windows = [], []
-            for row, (key, start, piece) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("anchor", "start", "piece")))):
+            found = []
+            columns = (batch.column(c).to_pylist() for c in ("anchor", "start", "times", "piece"))
+            for row, (key, start, times, piece) in enumerate(zip(*columns)):
                 if key != anchor:
-                    anchor, automaton = key, SuffixAutomaton()
-                repeated = automaton.add(piece.split())
-                new = [start + k for k, length in enumerate(repeated[min_words - 1:]) if length < min_words]
-                rows.extend([row] * len(new))
-                windows.extend(new)
-            yield pa.RecordBatch.from_arrays([batch.column("document").take(pa.array(rows, pa.int64())),
-                                              pa.array(windows, pa.int64())], ["document", "window"])
-
-    rows = pieces.select("anchor", "first.document", "first.start", "piece")
-    schema = rows.select("document", F.col("start").alias("window")).schema
-    return rows.repartition("anchor").sortWithinPartitions("anchor", "document", "start").mapInArrow(read, schema)
+                    anchor, automaton, seen, unread = key, SuffixAutomaton(), set(), b""
+                if piece in seen:
+                    continue
+                seen.add(piece)
+                if len(seen) == times == 1:
+                    unread = piece
+                    found.append((row, start, piece.count(b" ") + 2 - min_words))
+                    continue
+                if unread:
+                    automaton.add(unread.split())
+                    unread = b""
+                repeated = np.array(automaton.add(piece.split()), np.int64)
+                found.extend((row, start + at, n) for at, n in _ranges(repeated[min_words - 1:] < min_words))
+            rows, starts, windows = np.array(found, np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([batch.column("document").take(pa.array(rows)), pa.array(starts), pa.array(windows)],
+                                             ["document", "start", "windows"])
+
+    schema = pieces.select("document", "start", F.col("start").alias("windows")).schema
+    return pieces.repartition("anchor").sortWithinPartitions("anchor", "document", "start").mapInArrow(read, schema)
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
@@ -137,44 +188,42 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFra
     (the words that stay, with one space between them), n_words (before) and
     n_removed, one row per document.  Words are separated by ASCII white space
     and compared as they are.  A null text has no words.  Documents without
-    doc_id come last, those with the same doc_id follow the hash of their text,
+    doc_id come first, those with the same doc_id follow the hash of their text,
     and repeated rows count as one document and are treated alike.
     """
-    named = documents.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-                             .alias("document"), "text")
+    named = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"), "text")
     runs = stored(_anchored_runs(named, min_words), "window-runs")
     repeated = stored(runs.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1"), "repeated-anchors")
     least = max(FREQUENT, FREQUENT_SHARE * runs.count())
     frequent = np.array([row.anchor for row in repeated.where(F.col("times") >= least).collect()], np.int64).view(np.uint64)
 
-    candidates = stored(runs.join(repeated.select("anchor"), "anchor").groupBy("document").agg(
-        F.collect_set(F.struct("start", "windows")).alias("candidates")), "candidate-windows")
-    pieces = _pieces(named.join(candidates, "document"), min_words, frequent).groupBy("anchor", "piece").agg(
-        F.min(F.struct("document", "start")).alias("first"))
-    first = _first_windows(pieces, min_words).groupBy("document").agg(F.collect_list("window").alias("first_windows"))
-    findings = stored(candidates.join(first, "document", "left"), "repeated-windows")
+    none = F.array().cast(RANGES)
+    ranges = F.collect_list(F.struct("start", "windows"))
+    candidates = stored(runs.drop("times").join(repeated.select("anchor"), "anchor").groupBy("document").agg(
+        ranges.alias("candidates")).withColumn("candidates", _without_first("candidates", none)), "candidate-windows")
+    first = _first_windows(_pieces(named.join(candidates, "document"), min_words, frequent), min_words).groupBy("document").agg(
+        ranges.alias("first"))
+    findings = stored(candidates.join(first, "document", "left").select(
+        "document", _without_first("candidates", F.coalesce("first", none)).alias("repeated")).where(F.size("repeated") > 0),
+        "repeated-windows")
 
     @F.arrow_udf("struct<text: string, n_words: long, n_removed: long>")
-    def without(texts: pa.Array, candidates: pa.Array, first_windows: pa.Array) -> pa.Array:
+    def without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = []
-        for text, ranges, new in zip(texts.cast(pa.binary()), candidates.to_pylist(), first_windows.to_pylist()):
+        for text, ranges in zip(texts.cast(pa.binary()), repeated.to_pylist()):
             words = (text.as_py() or b"").split()
-            repeated = np.zeros(len(words) + 1, bool)
+            kept, at = [], 0
             for r in ranges or ():
-                repeated[r["start"]: r["start"] + r["windows"]] = True
-            repeated[new or []] = False
-            starts = np.flatnonzero(repeated)
-            change = np.zeros(len(words) + 1, np.int64)
-            change[starts] += 1
-            np.subtract.at(change, starts + min_words, 1)
-            kept = np.flatnonzero(np.cumsum(change)[:-1] == 0).tolist()
-            rows.append((b" ".join([words[k] for k in kept] if len(starts) else words).decode(), len(words), len(words) - len(kept)))
+                kept += words[at: r["start"]]
+                at = r["start"] + r["windows"] + min_words - 1
+            kept += words[at:]
+            rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
         text, n_words, n_removed = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(text, pa.string()), pa.array(n_words, pa.int64()),
                                            pa.array(n_removed, pa.int64())], ["text", "n_words", "n_removed"])
 
     return named.join(findings, "document", "left").select(
-        "document.doc_id", without("text", "candidates", "first_windows").alias("kept")).select("doc_id", "kept.*")
+        "document.doc_id", without("text", "repeated").alias("kept")).select("doc_id", "kept.*")
 
 
 def run_drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def prose(seed, n):
 def plain(rows, least):
     """{(doc_id, text): (kept text, words, removed)} by looking up every window among all earlier ones."""
     seen, results = set(), {}
-    for doc_id, text in sorted({r[:2] for r in rows}, key=lambda r: (r[0] is None, r[0] or 0)):
+    for doc_id, text in sorted({r[:2] for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):
         words = (text or "").encode().split()
         covered = [False] * len(words)
         for k in range(len(words) - least + 1):
