@@ -92,9 +92,8 @@ def read_archive(spark: SparkSession, path: str, archive: str) -> DataFrame:
     Returns capture_id, url, record_type, payload_digest, payload_bytes,
     refers_to and payload (null for revisits).
     """
-    records = spark.read.option("lineSep", END + _opening(archive)).text(path)
-    record = F.when(F.startswith("value", F.lit(_opening(archive))), F.substring("value", len(_opening(archive)) + 1, 2**31 - 1)
-                    ).otherwise(F.col("value"))
+    # The line that opens a record separates them.  It begins unlike the end of any record, which Spark's reader needs.
+    records = spark.read.option("lineSep", _opening(archive)).text(path).where("value != ''")
     head = F.substring_index("value", END, 1)
 
     def header(name: str) -> Column:
@@ -107,7 +106,7 @@ def read_archive(spark: SparkSession, path: str, archive: str) -> DataFrame:
     block = F.encode("value", "UTF-8")
     payload = F.decode(F.substring(block, F.octet_length("head") + len(END) + len(HTTP_HEAD) + 1, length), "UTF-8")
     kind = header("WARC-Type")
-    return records.select(record.alias("value")).select("value", head.alias("head")).select(
+    return records.select("value", head.alias("head")).select(
         capture("WARC-Record-ID").alias("capture_id"), header("WARC-Target-URI").alias("url"), kind.alias("record_type"),
         F.substring(header("WARC-Payload-Digest"), 6, 32).alias("payload_digest"),
         header("X-Payload-Length").cast("long").alias("payload_bytes"), capture("WARC-Refers-To").alias("refers_to"),
