@@ -20,9 +20,7 @@ from cityledger.session import cut_lineage
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 # Kind, pattern, group that must be long enough, and its least length; spans at one start are listed in this order.
-PATTERNS = (("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32))
-# A pattern that texts without a match fail quickly.
-HINTS = {"hex": "[0-9a-f]{32}"}
+PATTERNS = (("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]{12,}", 0, 16), ("hex", "[0-9a-f]{32,}", 0, 32))
 # At least 20 characters with the padding; a '=' that more characters follow ends a name, and its value is a token of its own.
 TOKEN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_=-]{20})"
          r"(?:[A-Za-z0-9+/_-]{20,}+(?:=++(?![A-Za-z0-9+/_-]))?|[A-Za-z0-9+/_-]++=++(?![A-Za-z0-9+/_-]))")
@@ -37,7 +35,7 @@ FALSE_DISMISSALS = 0.01
 STEPS_PER_DECADE, MOST_STEPS = 10, 100
 
 
-def spans(text: Column, pattern: str, hint: str | None = None) -> Column:
+def spans(text: Column, pattern: str) -> Column:
     """Matches of a pattern from left to right as (start, end, match), in code points, end exclusive."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
@@ -51,12 +49,12 @@ def spans(text: Column, pattern: str, hint: str | None = None) -> Column:
                         .otherwise(F.array_append(done["spans"], span)).alias("spans"))
 
     found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(hint or pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _of_kind(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """The matches of one pattern whose decisive group is long enough, as (start, rank, end, kind)."""
-    long_enough = F.filter(spans(text, pattern, HINTS.get(kind)),
+    long_enough = F.filter(spans(text, pattern),
                            lambda s: F.length(F.regexp_extract(s["match"], pattern, group)) >= least)
     return F.transform(long_enough, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"),
                                                        s["end"].alias("end"), F.lit(kind).alias("kind")))
