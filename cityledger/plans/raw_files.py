@@ -17,6 +17,7 @@ from cityledger.plans.catalog import MOVIES_SCHEMA
 from cityledger.plans.cohorts import CENSUS_COLUMNS, CENSUS_SCHEMA, load_census
 from cityledger.plans.rentals import RENTAL_SCHEMA, parse_rentals
 from cityledger.sources.files import read_lines, write_parquet
+from cityledger.sources.quoted_csv import read_quoted_csv
 
 LINE_END = r"\r\n|\r|\n"
 TEXT_END = "\x1e\n"  # between the texts of a bundle
@@ -87,7 +88,7 @@ def import_raw_files(spark: SparkSession, census_path: str, rentals_path: str, m
     """
     sources = {
         "census": split_census(spark.read.csv(census_path)),
-        "rentals": split_rentals(spark.read.option("header", True).csv(rentals_path)),
+        "rentals": split_rentals(read_quoted_csv(spark, rentals_path)),
         "movies": split_movies(read_lines(spark, movies_path)),
         "texts": (text_lines(read_texts(spark, texts_path)), None),
     }

@@ -19,6 +19,7 @@ from cityledger.functions.time import RENTAL_TIME_FORMAT, iso_weekday, parse_wal
 from cityledger.operators.ranking import arg_extrema, top_k
 from cityledger.session import shared_dir
 from cityledger.sources.files import read_table, require_columns, table_path, write_parquet
+from cityledger.sources.quoted_csv import read_quoted_csv
 
 # The 15 columns of a rental export, in order, with their types.
 RENTAL_SCHEMA = ("duration_sec int, start_time string, end_time string, start_station_id int, "
@@ -76,10 +77,10 @@ def load_rentals(raw: DataFrame) -> DataFrame:
 def read_rental_export(spark: SparkSession, path: str) -> DataFrame:
     """A rental export as quoted CSV with a header, read with the declared 15-column schema.
 
-    Quoted commas stay inside fields; empty fields are null; times stay text
-    for ``parse_rentals``.
+    Quoted commas and line breaks stay inside fields; empty fields are null; times
+    stay text for ``parse_rentals``.
     """
-    return spark.read.option("header", True).schema(RENTAL_SCHEMA).csv(path)
+    return read_quoted_csv(spark, path, RENTAL_SCHEMA)
 
 
 def ingest_rentals(spark: SparkSession, source_path: str, output_path: str, quarantine_path: str,
@@ -185,7 +186,7 @@ def daily_summary(rentals: DataFrame, on_date: dt.date | str | None = None,
     """
     larger, smaller = route_pair()
     if on_date is not None and isinstance(rentals.schema["start_time"].dataType, StringType):
-        rentals = rentals.filter(F.col("start_time").startswith(on_date))  # a test that the Parquet scan can apply
+        rentals = rentals.filter(F.col("start_time").startswith(str(on_date)))  # a test that the Parquet scan can apply
     rows = rentals.select(start_date(rentals).alias("date"), "duration_sec", "bike_id", "user_type",
                           F.struct(larger.alias("a"), smaller.alias("b")).alias("route"),
                           larger.alias("larger"))

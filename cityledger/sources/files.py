@@ -11,6 +11,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cityledger.sources.quoted_csv import read_quoted_csv
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder holding one Parquet table per name."""
@@ -88,12 +90,10 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str,
                    timestamp_ntz_format: str | None = None) -> DataFrame:
     """Quoted CSV with a header, cast to a declared schema in the reader.
 
-    Missing fields are nulls, never sentinels; quoted commas stay inside fields.
+    Missing fields are nulls, never sentinels; quoted commas and line breaks stay inside fields.
     """
-    reader = spark.read.option("header", True).schema(schema)
-    if timestamp_ntz_format:
-        reader = reader.option("timestampNTZFormat", timestamp_ntz_format)
-    return reader.csv(path)
+    options = {"timestampNTZFormat": timestamp_ntz_format} if timestamp_ntz_format else {}
+    return read_quoted_csv(spark, path, schema, **options)
 
 
 def from_rows(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:

@@ -38,6 +38,7 @@ def test_daily_summary_keeps_days_without_subscribers(spark):
     got = {r["date"]: tuple(r)[1:] for r in rentals.daily_summary(raw).collect()}
     assert got == {dt.date(2019, 2, 1): (60, 3, 2, 1, 1), dt.date(2019, 2, 2): (60, 1, 1, 1, 0)}
     one = rentals.daily_summary(raw, on_date="2019-02-02").collect()
+    assert rentals.daily_summary(raw, on_date=dt.date(2019, 2, 2)).collect() == one
     assert len(one) == 1 and one[0]["n_routes"] == 1
 
 
