@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from cityledger.functions.numeric import cents, round_ratio
 from cityledger.operators.joins import attach_group_aggregate
 from cityledger.operators.ordered import with_neighbours
+from cityledger.operators.ranking import median_by
 from cityledger.session import shared_dir
 from cityledger.sources.files import read_table, write_parquet
+from cityledger.sources.versions import correct_version, read_version, write_first_version
 
 SALARY_BAND = 1000.0  # width of the bands in which a person's records are put in order
 
@@ -170,13 +172,13 @@ def overall_median(history: DataFrame, relative_error: float = 0.001) -> DataFra
 
 def median_per_person(history: DataFrame) -> DataFrame:
     """Exact interpolated median salary per person."""
-    return history.groupBy("name").agg(F.percentile("salary", 0.5).alias("median"))
+    return median_by(history, "name", "salary")
 
 
 def median_on_rows(history: DataFrame) -> DataFrame:
     """The person's exact interpolated median salary on each of their records."""
-    with_median = attach_group_aggregate(history, ["name"], [F.percentile("salary", 0.5).alias("median")])
-    return with_median.select("name", "year", "salary", "median")
+    medians = median_by(history, "name", "salary").withColumnRenamed("name", "__name")
+    return history.join(medians, F.col("name").eqNullSafe(F.col("__name")), "left").select("name", "year", "salary", "median")
 
 
 # ---------------------------------------------------------------- runners
@@ -203,6 +205,18 @@ def run_patch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(write_history_version(patched, shared_dir(spark, "salary-history"), 2))
 
 
+def run_correct_history_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The correction of ``run_patch_history`` on a table stored by year, of which only the year 2006 is written again.
+
+    Reads salary_history from ``tables_dir``; returns the corrected version.
+    """
+    root = shared_dir(spark, "salary-history-by-year")
+    first = write_first_version(_h(spark, tables_dir), root, "year")
+    added = spark.createDataFrame([("Alice", 2006, 3000.0)], "name string, year int, salary double")
+    remove = (F.col("name") == "Greg") & (F.col("year") == 2006)
+    return read_version(spark, root, correct_version(spark, root, first, "year", remove, added))
+
+
 def run_records_per_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of salary records per person, repeats and null salaries included. Reads salary_history from
     ``tables_dir``.
@@ -308,6 +322,8 @@ SELECT name, year, salary FROM salary_history WHERE NOT (name = 'Greg' AND year
 UNION ALL SELECT 'Alice', 2006, 3000.0
 """
 
+CORRECT_HISTORY_BY_YEAR_SQL = PATCH_HISTORY_SQL
+
 RECORDS_PER_PERSON_SQL = "SELECT name, count(*) AS n FROM salary_history GROUP BY 1"
 
 YEARLY_SALARY_STATS_SQL = f"""

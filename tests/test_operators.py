@@ -1,7 +1,12 @@
+import random
+import statistics
+
+import pytest
 from pyspark.sql import functions as F
 
 from cityledger.operators.joins import attach_group_aggregate, membership_join, pair_join
-from cityledger.operators.ranking import arg_extrema, top_k
+from cityledger.operators.ordered import with_positions
+from cityledger.operators.ranking import arg_extrema, median_by, top_k
 
 
 def test_membership_join_known_answer(spark):
@@ -74,3 +79,24 @@ def test_exclude_values_keeps_other_duplicates(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), ("b",), ("c",)], "w string")
     stop = spark.createDataFrame([("b",), ("b",), ("z",)], "w string")
     assert sorted(r[0] for r in exclude_values(df, "w", stop).collect()) == ["a", "a", "c"]
+
+
+def test_medians_of_keys_with_many_values(spark):
+    """The search by histograms gives the medians of Python, with a hot key, repeats, nulls and far outliers."""
+    pick = random.Random(4)
+    rows = [(key, pick.choice([float(pick.randrange(50)), pick.uniform(-9, 9), 1e12, -1e9]))
+            for key, n in (("hot", 3000), ("odd", 31), ("even", 40), (None, 25)) for _ in range(n)]
+    rows += [("one", 2.5), ("none", None), ("two", 1.0), ("two", 2.0), ("same", 7.0), ("same", 7.0), ("odd", None)]
+    df = spark.createDataFrame(rows, "key string, value double")
+    expected = {key: statistics.median(values) if values else None for key in {r[0] for r in rows}
+                for values in [[v for k, v in rows if k == key and v is not None]]}
+    for most_values in (1_000_000, 20, 0):
+        found = median_by(df, "key", "value", most_values).collect()
+        assert len(found) == len(expected) and {r.key: r["median"] for r in found} == pytest.approx(expected)
+
+
+def test_positions_are_gapless_and_follow_the_order(spark):
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
+    rows = with_positions(df, [F.col("v").desc()]).collect()
+    assert sorted(r.position for r in rows) == list(range(5000)) and all(r.position == 4999 - r.v for r in rows)
+    assert with_positions(df.limit(0), [F.col("v")]).collect() == []
