@@ -6,9 +6,10 @@ Lengths are in Unicode code points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityledger.operators.ordered import with_positions
 from cityledger.sources.files import read_table
 
 
@@ -77,8 +78,34 @@ def group_by_initial(df: DataFrame, name: str) -> DataFrame:
                                                       F.length(name).alias("length")))).alias("entries")))
 
 
+def place_in_groups(df: DataFrame, group: Column, order: list[str]) -> DataFrame:
+    """Every row's position in its group, from 0, instead of one list for each group.
+
+    Returns (group, position, *order) with the order of the lists that the
+    functions above build, but a group of any size is spread over many tasks.
+    Rows without a group are left out.
+    """
+    rows = df.select(group.alias("group"), *order).where(F.col("group").isNotNull())
+    placed = with_positions(rows, [F.col("group"), *(F.asc_nulls_first(c) for c in order)], "place")
+    starts = placed.groupBy("group").agg(F.min("place").alias("first"))
+    return placed.join(starts, "group").select("group", (F.col("place") - F.col("first")).alias("position"), *order)
+
+
 # ---------------------------------------------------------------- runners
 
+def run_values_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Even and odd part keys, each with its position in ascending order. Reads part from ``tables_dir``."""
+    part = read_table(spark, tables_dir, "part").where("p_partkey IS NOT NULL")
+    parity = F.when(F.col("p_partkey") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
+    return place_in_groups(part, parity, ["p_partkey"])
+
+
+def run_names_by_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Part names with their position among those with the same first character. Reads part from ``tables_dir``."""
+    part = read_table(spark, tables_dir, "part").where(F.length("p_name") > 0)
+    return place_in_groups(part, F.substring("p_name", 1, 1), ["p_name"])
+
+
 def run_group_by_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gather values into an 'even' and an 'odd' list, each ascending. Reads part from ``tables_dir``."""
     return group_by_parity(read_table(spark, tables_dir, "part"), "p_partkey")
@@ -99,6 +126,18 @@ SELECT CASE WHEN p_partkey % 2 = 0 THEN 'even' ELSE 'odd' END AS parity, list(p_
 FROM part WHERE p_partkey IS NOT NULL GROUP BY 1
 """
 
+VALUES_BY_PARITY_SQL = """
+SELECT CASE WHEN p_partkey % 2 = 0 THEN 'even' ELSE 'odd' END AS "group",
+       row_number() OVER (PARTITION BY p_partkey % 2 ORDER BY p_partkey) - 1 AS position, p_partkey
+FROM part WHERE p_partkey IS NOT NULL
+"""
+
+NAMES_BY_INITIAL_SQL = """
+SELECT substr(p_name, 1, 1) AS "group",
+       row_number() OVER (PARTITION BY substr(p_name, 1, 1) ORDER BY p_name) - 1 AS position, p_name
+FROM part WHERE length(p_name) > 0
+"""
+
 GROUP_BY_INITIAL_SQL = """
 SELECT substr(p_name, 1, 1) AS initial,
        list({'name': p_name, 'length': CAST(length(p_name) AS INTEGER)} ORDER BY p_name, length(p_name)) AS entries
