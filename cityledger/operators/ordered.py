@@ -10,28 +10,30 @@ from pyspark.sql import functions as F
 from cityledger.session import cut_lineage
 
 
-def with_neighbours(df: DataFrame, key: str, part: str, order: Sequence[Column], value: str,
-                    last: Column, first: Column | None = None) -> DataFrame:
-    """Add ``previous``, and with ``first`` also ``next``: ``value`` of the rows around each row of its key.
-
-    The same result as ``lag`` and ``lead`` over all rows of a key, but only the
-    rows of one part are ordered together.  ``part`` names a column without
-    nulls that rises along ``order``, such as a year or a salary band.  Each
-    part hands the value at its end to the next part, where it stands in front
-    of the rows; with ``first`` also the value at its start to the part before.
-    ``last`` and ``first`` are the aggregates that give these values.
+def with_neighbours(df: DataFrame, key: str, order: Sequence[Column], value: str) -> DataFrame:
+    """Add ``previous`` and ``next``: ``value`` of the rows before and after each row of its key.
+
+    The same result as ``lag`` and ``lead`` over all rows of a key, but no task
+    orders them all: the rows are dealt out in ranges of about equal size, with
+    bounds that Spark draws from a sample, so a very common key takes up many
+    ranges.  Each range hands its outermost values of a key to the ranges before
+    and after it.  Rows that are equal in ``order`` stay in one range: end it with
+    a column that tells them apart.  The ordered rows are written to the
+    checkpoint folder, as ranges drawn anew could differ.
     """
-    parts = Window.partitionBy(key).orderBy(part)  # one row for each part of a key
-    ends = df.groupBy(key, part).agg(last.alias("__last"), *([] if first is None else [first.alias("__first")]))
-    guests = ends.select(key, F.lead(part).over(parts).alias(part), F.col("__last").alias(value), F.lit(-1).alias("__side"))
-    if first is not None:
-        guests = guests.union(ends.select(key, F.lag(part).over(parts), "__first", F.lit(1)))
-    rows = df.withColumn("__side", F.lit(0)).unionByName(guests.where(F.col(part).isNotNull()), allowMissingColumns=True)
-    within = Window.partitionBy(key, part).orderBy("__side", *order)
-    around = {"previous": F.lag(value).over(within)}
-    if first is not None:
-        around["next"] = F.lead(value).over(within)
-    return rows.withColumns(around).where("__side = 0").drop("__side")
+    ordered = cut_lineage(df.repartitionByRange(key, *order).sortWithinPartitions(key, *order))
+    rows = ordered.withColumns({"__range": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
+    ends = rows.groupBy(key, "__range").agg(F.min_by(value, "__row").alias("__first"), F.max_by(value, "__row").alias("__last"))
+    ranges = Window.partitionBy(key).orderBy("__range")  # one row for each range that holds the key
+    before = ends.select(key, F.lead("__range").over(ranges).alias("__range"), F.col("__last").alias(value),
+                         F.lit(-1).cast("long").alias("__row"))
+    after = ends.select(key, F.lag("__range").over(ranges).alias("__range"), F.col("__first").alias(value),
+                        F.lit(2**63 - 1).alias("__row"))
+    guests = before.union(after).where("__range IS NOT NULL").withColumn("__guest", F.lit(True))
+    within = Window.partitionBy(key, "__range").orderBy("__row")
+    return rows.unionByName(guests, allowMissingColumns=True).withColumns(
+        {"previous": F.lag(value).over(within), "next": F.lead(value).over(within)}).where(
+        "__guest IS NULL").drop("__guest", "__range", "__row")
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

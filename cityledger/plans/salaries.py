@@ -5,9 +5,9 @@ Money is compared and rounded in whole cents with integer arithmetic, so
 results that land on a rounding tie are exact.  Figures that need every row of
 a person (mean, peak, median) are group aggregates joined back to the rows;
 only order-dependent figures (previous record, neighbours in salary order)
-use windows.  Those run over one year or salary band of a person, and over
-copy-collapsed rows, so a row repeated many times costs one window row per
-input split.
+use windows.  Those run over ranges of rows of about equal size, however many a
+person has, and over copy-collapsed rows, so a row repeated many times costs one
+window row per input split.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from cityledger.session import shared_dir
 from cityledger.sources.files import read_table, write_parquet
 from cityledger.sources.versions import correct_version, read_version, write_first_version
 
-SALARY_BAND = 1000.0  # width of the bands in which a person's records are put in order
-
 
 def select_history(history: DataFrame, exclude: str = "Alice", after: int = 2007) -> DataFrame:
     """Records of everyone but ``exclude`` after year ``after``, highest salary first."""
@@ -104,14 +102,12 @@ def _copies(count: str = "__copies") -> Column:
 def salary_changes(history: DataFrame) -> DataFrame:
     """Each record with the previous record's salary (by year, then salary, nulls first).
 
-    Records are ordered within one person and year at a time; a year's first
-    record takes the highest salary of the last earlier year.  The first copy of
-    a repeated row takes the previous row's salary, later copies their own.
+    The first copy of a repeated row takes the previous row's salary, later
+    copies their own.
     """
-    rows = collapse_copies(history, ["name", "year", "salary"]).withColumn(
-        "__year", F.coalesce("year", F.lit(-2**31)))
+    rows = collapse_copies(history, ["name", "year", "salary"])
     order = [F.col("year").asc_nulls_first(), F.col("salary").asc_nulls_first(), F.col("__split")]
-    around = with_neighbours(rows, "name", "__year", order, "salary", last=F.max("salary"))
+    around = with_neighbours(rows, "name", order, "salary")
     expanded = around.select("name", "year", "salary", "previous", _copies())
     prev = F.when(F.col("__copy") == 1, F.col("previous")).otherwise(F.col("salary"))
     return expanded.select("name", "year", "salary", prev.alias("prev_salary")).withColumn(
@@ -144,15 +140,13 @@ def gap_to_peak(history: DataFrame) -> DataFrame:
 def gap_to_top_two(history: DataFrame) -> DataFrame:
     """Each record against the person's first and second record by salary, with neighbours.
 
-    Order: salary descending with nulls last, then year.  Records are ordered
-    within one person and salary band at a time; copies of a row are each
-    other's neighbours.  The rows that follow another row are all but the first,
-    so the highest of them is the second record.
+    Order: salary descending with nulls last, then year.  Copies of a row are
+    each other's neighbours.  The rows that follow another row are all but the
+    first, so the highest of them is the second record.
     """
-    rows = collapse_copies(history, ["name", "year", "salary"]).withColumn(
-        "__band", F.coalesce(F.floor(-F.col("salary") / SALARY_BAND), F.lit(2**63 - 1)))
+    rows = collapse_copies(history, ["name", "year", "salary"])
     order = [F.col("salary").desc_nulls_last(), F.col("year"), F.col("__split")]
-    around = with_neighbours(rows, "name", "__band", order, "salary", last=F.min("salary"), first=F.max("salary"))
+    around = with_neighbours(rows, "name", order, "salary")
     follower = F.when(F.col("__copies") > 1, F.col("salary")).otherwise(F.col("next"))
     ranked = attach_group_aggregate(around, ["name"], [F.max("salary").alias("highest"), F.max(follower).alias("second_high")])
     expanded = ranked.select("name", "year", "salary", "highest", "second_high", "previous", "next", "__copies", _copies())

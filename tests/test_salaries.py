@@ -130,9 +130,9 @@ def test_a_person_with_most_records_is_ordered_in_parts(spark):
 
 
 def test_no_window_orders_all_records_of_a_person(spark):
-    """Windows by name alone see one row for each year or band, never the records."""
+    """Windows by name alone see one row for each range of records, never the records."""
     h = spark.createDataFrame([("A", 2000, 1.0)], SCHEMA)
-    for result, part in ((salaries.salary_changes(h), "__year"), (salaries.gap_to_top_two(h), "__band")):
+    for result, part in ((salaries.salary_changes(h), "__range"), (salaries.gap_to_top_two(h), "__range")):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         windows = [line for line in plan.splitlines() if " Window [" in line or line.startswith("Window [")]
         assert windows and all(part in line for line in windows)
@@ -150,3 +150,17 @@ def test_yearly_stats_with_ties_nulls_and_repeats(spark):
             ("A", 2003, None)]
     stats = salaries.yearly_salary_stats(spark.createDataFrame(rows, "name string, year int, salary double"))
     assert [tuple(r) for r in stats.collect()] == [(2003, None, None, None), (2002, 1.0, 3.0, 2.33), (2001, 1.0, 1.01, 1.01)]
+
+
+def test_records_of_one_person_and_year_are_ordered_by_many_tasks(spark):
+    n = 20_000
+    h = spark.range(n).select(F.lit("A").alias("name"), F.lit(2000).alias("year"), (F.col("id") / n).alias("salary"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for result, before in ((salaries.salary_changes(h), "prev_salary"), (salaries.gap_to_top_two(h), "lead1")):
+            sizes = result.groupBy(F.spark_partition_id()).count().collect()
+            assert len(sizes) >= 3 and max(row["count"] for row in sizes) < 0.7 * n
+            assert result.where(F.abs(F.col("salary") - F.col(before) - 1 / n) > 1e-9).count() == 0
+            assert result.where(F.col(before).isNull()).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
