@@ -273,6 +273,35 @@ def bike_usage_series(rentals: DataFrame) -> DataFrame:
     return spanned.select("bike_id", series.alias("series"))
 
 
+def bike_usage_by_month(rentals: DataFrame) -> DataFrame:
+    """Daily usage in blocks of one month: bike_id, month (its first day), seconds (one number for each of its days).
+
+    Months in which a bike was not used have no block, so a rental with a wrong
+    date adds one block and leaves all others as they are.
+    """
+    usage = bike_daily_usage(rentals).withColumn("month", F.trunc("date", "month").cast("date"))
+    days = F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("date"), "seconds")))  # 31 entries at most
+    blocks = usage.groupBy("bike_id", "month").agg(days.alias("used"))
+    numbers = F.sequence(F.lit(1), F.dayofmonth(F.last_day("month")))
+    return blocks.select("bike_id", "month", F.transform(
+        numbers, lambda day: F.coalesce(F.element_at("used", day), F.lit(0).cast("long"))).alias("seconds"))
+
+
+def usage_between(blocks: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """Each bike's daily series from ``first`` to ``last``, both included, from monthly blocks.
+
+    Returns bike_id and series (day, seconds) in order, zero on days without use.
+    Only blocks of these months are read; bikes without one are left out.
+    """
+    first, last = (F.lit(str(day)).cast("date") for day in (first, last))
+    days = F.arrays_zip(F.sequence("month", F.last_day("month"), F.expr("INTERVAL 1 DAY")).alias("day"), "seconds")
+    used = blocks.where(F.col("month").between(F.trunc(first, "month"), last)).select("bike_id", F.inline(days)).where("seconds > 0")
+    known = used.where(F.col("day").between(first, last)).groupBy("bike_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", "seconds"))).alias("used"))
+    return known.select("bike_id", F.transform(F.sequence(first, last, F.expr("INTERVAL 1 DAY")), lambda day: F.struct(
+        day.alias("day"), F.coalesce(F.element_at("used", day), F.lit(0).cast("long")).alias("seconds"))).alias("series"))
+
+
 # ---------------------------------------------------------------- runners
 
 def _r(spark, d):
@@ -324,6 +353,15 @@ def run_bike_usage_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bike_usage_series(_r(spark, tables_dir))
 
 
+def run_bike_usage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each bike's daily usage in monthly blocks, stored by month, and return them. Reads bike_rentals
+    from ``tables_dir``.
+    """
+    path = shared_dir(spark, "bike-usage")
+    bike_usage_by_month(_r(spark, tables_dir)).write.partitionBy("month").parquet(path)
+    return spark.read.schema("bike_id long, seconds array<long>, month date").parquet(path).select("bike_id", "month", "seconds")
+
+
 def run_load_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed rentals and, apart, the rows with unreadable times; return the typed table.
 
@@ -437,6 +475,14 @@ FROM b CROSS JOIN cal LEFT JOIN u ON u.bike_id = b.bike_id AND u.date = cal.day
 GROUP BY b.bike_id
 """
 
+BIKE_USAGE_BY_MONTH_SQL = f"""
+WITH u AS ({BIKE_DAILY_USAGE_SQL}),
+months AS (SELECT DISTINCT bike_id, CAST(date_trunc('month', date) AS DATE) AS month FROM u),
+days AS (SELECT *, CAST(unnest(generate_series(month, last_day(month), INTERVAL 1 DAY)) AS DATE) AS day FROM months)
+SELECT days.bike_id, month, list(CAST(coalesce(u.seconds, 0) AS BIGINT) ORDER BY day) AS seconds
+FROM days LEFT JOIN u ON u.bike_id = days.bike_id AND u.date = days.day GROUP BY ALL
+"""
+
 LOAD_RENTALS_SQL = f"""
 SELECT duration_sec, {_START} AS start_time, {_END} AS end_time, start_station_id, start_station_name,
        start_station_latitude, start_station_longitude, end_station_id, end_station_name,
