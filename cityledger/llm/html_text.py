@@ -1,11 +1,13 @@
 """Main text of web pages by two passes of block rules.
 
 The first pass decides the clear blocks: containers that name themselves as
-menus, notices and the like, and blocks made of links, are left out; blocks with
-as many stop words as running text has are kept.  The second pass gives each
-remaining block, mostly short ones, the label of the nearest decided block in
-the same section.  A container that holds the most running text is no side
-part, whatever its name: some pages wrap all they have in one form.
+menus, notices and the like, and lists of links, are left out; blocks with as many
+stop words as running text has are kept.  The second pass gives each remaining
+block, mostly short ones, the label of the nearest decided block in the same
+section.  A container that holds the most running text is no side part, whatever
+its name: some pages wrap all they have in one form.  On pages in a language
+whose stop words are not listed, long blocks count as running text if they end
+like a sentence.
 """
 
 from __future__ import annotations
@@ -52,7 +54,14 @@ MAIN_TAGS = frozenset("article main".split())
 # Elements that stay open until they are closed; all other blocks end where the next one starts.
 CONTAINERS = SIDE_TAGS | MAIN_TAGS | frozenset("header div section ul ol dl table tbody tr td th blockquote figure details".split())
 
+# Letters of scripts that put no spaces between words, from Thai to Khmer and for Chinese and Japanese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+UNSPACED_LETTERS = 3  # so many of them count as a word
+SENTENCE_END = re.compile(r"""[.!?…。！？।؟։][\s"'”’»«」』)\]]*\Z""")
+
 LINK_SHARE, STOP_SHARE, LONG_WORDS = 0.5, 0.2, 10
+KNOWN_LANGUAGE_SHARE = 0.1  # of stop words in all long blocks of a page
+VERY_LONG_WORDS = 40
 
 
 class Block(NamedTuple):
@@ -174,40 +183,73 @@ def is_linked(block: Block) -> bool:
     return block.link_chars > LINK_SHARE * len(block.text)
 
 
-def is_running_text(block: Block) -> bool:
-    """Whether the block is long and has as many stop words as sentences have."""
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    return len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) and not is_linked(block)
-
+def running_text(blocks: list[Block]) -> list[bool]:
+    """For each block whether it is long and reads like sentences.
 
-def free_wrapped_text(blocks: list[Block]) -> list[Block]:
+    It does if it has enough stop words.  Where the page as a whole has too few,
+    its language is not among those listed; then a sentence mark at the end or a
+    great length decides.
+    """
+    sizes, stops = [], []
+    for block in blocks:
+        words = re.findall(r"[^\W\d_]+", block.text.lower())
+        sizes.append(max(len(words), len(UNSPACED.findall(block.text)) // UNSPACED_LETTERS))
+        stops.append(sum(w in STOP_WORDS for w in words))
+    long = [size >= LONG_WORDS and not is_linked(b) for b, size in zip(blocks, sizes)]
+    judged = [k for k, b in enumerate(blocks) if long[k] and not b.side] or [k for k in range(len(blocks)) if long[k]]
+    if sum(stops[k] for k in judged) >= KNOWN_LANGUAGE_SHARE * sum(sizes[k] for k in judged):
+        return [is_long and n >= STOP_SHARE * size for is_long, n, size in zip(long, stops, sizes)]
+    return [is_long and (size >= VERY_LONG_WORDS or bool(SENTENCE_END.search(b.text)))
+            for is_long, size, b in zip(long, sizes, blocks)]
+
+
+def free_wrapped_text(blocks: list[Block], running: list[bool]) -> list[Block]:
     """The blocks, those of a side part with more running text than any other part no longer marked as such.
 
     On pages with articles only their insides count, and only if they have no
     running text outside side parts, so long comments do not join an article.
     """
-    inside = [b for b in blocks if b.section]
-    if any(not b.side and is_running_text(b) for b in inside):
+    inside = [(b, runs) for b, runs in zip(blocks, running) if b.section]
+    if any(runs and not b.side for b, runs in inside):
         return blocks
     sizes: Counter[int] = Counter()
-    for block in inside or blocks:
-        if is_running_text(block):
+    for block, runs in inside or zip(blocks, running):
+        if runs:
             sizes[block.side] += len(block.text)
     largest = max(sizes, key=sizes.get, default=0)
     return [b._replace(side=0) if b.side == largest else b for b in blocks] if largest > 0 else blocks
 
 
-def first_pass(block: Block) -> bool | None:
-    """Whether the block belongs to the text; None if the block alone does not tell."""
-    if block.side or is_linked(block):
-        return False
-    return True if is_running_text(block) else None
+def first_pass(blocks: list[Block], running: list[bool]) -> list[bool | None]:
+    """For each block whether it belongs to the text; None if the block alone does not tell.
+
+    Links in a row are a list of links.  A single one is left open inside an
+    article, and elsewhere between two blocks of running text.
+    """
+    def is_link(k: int) -> bool:
+        return 0 <= k < len(blocks) and not blocks[k].side and blocks[k].section == blocks[at].section and is_linked(blocks[k])
+
+    def runs(k: int) -> bool:
+        return 0 <= k < len(blocks) and running[k] and not blocks[k].side
+
+    labels: list[bool | None] = []
+    for at, block in enumerate(blocks):
+        if block.side:
+            labels.append(False)
+        elif is_linked(block):
+            alone = not is_link(at - 1) and not is_link(at + 1)
+            labels.append(None if alone and (block.section or runs(at - 1) and runs(at + 1)) else False)
+        else:
+            labels.append(True if running[at] else None)
+    return labels
 
 
 def extract_text(html: str | None) -> str:
     """The main text, blocks separated by an empty line."""
-    blocks = free_wrapped_text(blocks_of(html or ""))
-    labels = [first_pass(b) for b in blocks]
+    blocks = blocks_of(html or "")
+    running = running_text(blocks)
+    blocks = free_wrapped_text(blocks, running)
+    labels = first_pass(blocks, running)
     nearest: list[tuple[float, bool]] = [(float("inf"), b.section > 0) for b in blocks]
     for order, tie in ((range(len(blocks)), False), (range(len(blocks) - 1, -1, -1), True)):
         seen: dict[int, tuple[int, bool]] = {}  # last decided block of each section
