@@ -3,9 +3,9 @@
 The index has two parts.  A log lists which document holds which line, by hash;
 its sums are exact reference counts, and a deletion appends rows with a negative
 count, so every change can be undone.  Cuckoo filters, one per shard of the hash,
-hold the lines that at least two documents have.  They are small and of fixed
-size, so every task can ask them first, and only the few lines that they let
-through are counted exactly.
+hold the lines that at least two documents have.  Every task can ask them first,
+and only the few lines that they let through are counted exactly.  The number of
+shards follows the number of repeated lines up to a bound on the memory of a task.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityledger.llm.cuckoo import CuckooFilter
+from cityledger.llm.cuckoo import SLOTS, CuckooFilter
 from cityledger.session import shared_dir, stored
 
 SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_CHARS = 10
-SHARDS = 64
 BUCKETS = 1 << 14  # per shard: 128 KB, room for about 60,000 lines
+FILL = 0.75  # share of that room to use before there are more shards
+FEWEST_SHARDS, MOST_SHARDS = 64, 1024  # 8 to 128 MB in all
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -36,12 +37,21 @@ def _lines(documents: DataFrame) -> DataFrame:
         "doc_id", "text_hash", "number", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))
 
 
-def _shard(high: Column) -> Column:
-    return F.shiftrightunsigned(high, 64 - (SHARDS - 1).bit_length())
+def shards_for(lines: int) -> int:
+    """The number of shards, a power of two, that hold so many repeated lines, or the largest allowed."""
+    shards = FEWEST_SHARDS
+    while shards < MOST_SHARDS and lines > room(shards):
+        shards *= 2
+    return shards
 
 
-def _update_filters(filters: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Apply changes (high, low, add) to the shards' filters (shard, state); a task holds one filter at a time."""
+def room(shards: int) -> int:
+    """How many lines so many shards are meant to hold."""
+    return int(shards * BUCKETS * SLOTS * FILL)
+
+
+def _update_filters(filters: DataFrame | None, changes: DataFrame, shards: int) -> DataFrame:
+    """Apply changes (high, low, add) to the filters (shard, state) of all shards; a task holds one filter at a time."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, current = None, None
         for batch in batches:
@@ -59,10 +69,10 @@ def _update_filters(filters: DataFrame | None, changes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"shard": [shard], "state": [current.dump()]}, schema)
 
     schema = pa.schema([("shard", pa.int64()), ("state", pa.binary())])
-    rows = changes.select(_shard(F.col("high")).alias("shard"), F.lit(None).cast("binary").alias("state"), "high", "low", "add")
+    rows = changes.select(F.shiftrightunsigned("high", 64 - (shards - 1).bit_length()).alias("shard"), F.lit(None).cast("binary").alias("state"), "high", "low", "add")
     if filters is not None:
         rows = rows.unionByName(filters, allowMissingColumns=True)
-    return rows.repartition(SHARDS, "shard").sortWithinPartitions("shard", F.desc_nulls_last("state"), "high", "low").mapInArrow(
+    return rows.repartition(shards, "shard").sortWithinPartitions("shard", F.desc_nulls_last("state"), "high", "low").mapInArrow(
         apply, "shard long, state binary")
 
 
@@ -79,8 +89,28 @@ class LineIndex:
         return self.spark.read.parquet(*paths) if paths else None
 
     def filters(self) -> DataFrame | None:
+        """Rows (shard, state, shards, lines): each shard's filter, the number of shards and of lines in all of them."""
         return self.spark.read.parquet(f"{self.folder}/filters-{self.version}") if self.version else None
 
+    def _write_filters(self, before: LineIndex, changed: DataFrame) -> None:
+        """Write the filters of this version from those before and the lines (high, low, add) that changed.
+
+        They are built anew from the exact counts where more shards are needed, or
+        where a shard had filled up and there is room again.
+        """
+        net = changed.agg(F.sum(F.when(F.col("add"), 1).otherwise(-1))).first()[0] or 0
+        filters = before.filters()
+        lines, shards, full = (filters.agg(F.max("lines"), F.max("shards"), F.max(
+            F.hex(F.substring("state", 1, 1)) == "01")).first() if filters else (0, None, False))
+        lines = (lines or 0) + net
+        needed = shards_for(lines)
+        if shards and (needed > shards or full and lines <= room(needed)):
+            shards, filters = max(needed, shards), None
+            changed = self._holders(self.log()).select("high", "low", F.lit(True).alias("add"))
+        shards = shards or needed
+        _update_filters(filters and filters.select("shard", "state"), changed, shards).withColumns(
+            {"shards": F.lit(shards), "lines": F.lit(lines).cast("long")}).write.parquet(f"{self.folder}/filters-{self.version}")
+
     def _change(self, documents: DataFrame, change: int) -> LineIndex:
         """Write the documents' lines to the log and the lines that became or ceased to be repeated to the filters."""
         after = LineIndex(self.spark, self.folder, self.version + 1)
@@ -94,7 +124,7 @@ class LineIndex:
         counts = rows.groupBy("high", "low").agg(
             F.sum("change").alias("after"), F.sum(F.when(~F.col("new"), F.col("change")).otherwise(0)).alias("before"))
         changed = counts.where("(after > 1) != (before > 1)").select("high", "low", (F.col("after") > 1).alias("add"))
-        _update_filters(self.filters(), changed).write.parquet(f"{self.folder}/filters-{after.version}")
+        after._write_filters(self, stored(changed, "changed-lines"))
         return after
 
     def insert(self, documents: DataFrame) -> LineIndex:
@@ -107,14 +137,15 @@ class LineIndex:
 
     def maybe_repeated(self, rows: DataFrame) -> DataFrame:
         """The rows (high, low, ...) whose line the filters do not rule out."""
-        states = {row.shard: row.state for row in self.filters().collect()}  # SHARDS rows of fixed size
-        shared = self.spark.sparkContext.broadcast(states)
+        states = {row.shard: (row.state, row.shards) for row in self.filters().collect()}  # MOST_SHARDS rows of fixed size at most
+        count = max((shards for _, shards in states.values()), default=FEWEST_SHARDS)
+        shared = self.spark.sparkContext.broadcast({shard: state for shard, (state, _) in states.items()})
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filters = {shard: CuckooFilter(BUCKETS, state) for shard, state in shared.value.items()}
             for batch in batches:
                 high, low = (batch.column(c).to_numpy() for c in ("high", "low"))
-                shards = (high.view(np.uint64) >> np.uint64(64 - (SHARDS - 1).bit_length())).astype(np.int64)
+                shards = (high.view(np.uint64) >> np.uint64(64 - (count - 1).bit_length())).astype(np.int64)
                 maybe = np.zeros(len(high), bool)
                 for shard in np.unique(shards).tolist():
                     if shard in filters:
@@ -126,7 +157,12 @@ class LineIndex:
 
     def repeated_lines(self) -> DataFrame:
         """Lines that at least two documents hold: high, low, first_id (the smallest doc_id with the line)."""
-        holders = self.maybe_repeated(self.log()).groupBy("high", "low", "doc_id").agg(F.sum("change").alias("held"))
+        return self._holders(self.maybe_repeated(self.log()))
+
+    @staticmethod
+    def _holders(log: DataFrame) -> DataFrame:
+        """The lines of a log that at least two documents hold, with the smallest doc_id."""
+        holders = log.groupBy("high", "low", "doc_id").agg(F.sum("change").alias("held"))
         return holders.where("held > 0").groupBy("high", "low").agg(
             F.count("*").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1").drop("n")
 
