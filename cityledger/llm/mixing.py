@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from cityledger.operators.ordered import with_positions
 from cityledger.session import cut_lineage
 
 BUCKET_BITS = 12
 LEVELS = 3
 MOST_COPIES = 3
-SALTS = 1024
+LARGE_SHARE = 1 / 1024  # of all rows: a source with more is large, so there are at most 1024 of them
 
 
 @F.arrow_udf(LongType())
@@ -40,9 +41,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     over.  No target exceeds MOST_COPIES times its source; what is above goes to
     the other sources by weight.
     """
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     most = F.col("source_size") * MOST_COPIES
-    sizes = cut_lineage(sizes.withColumn("weight", F.element_at(F.lit(list(weights)), (rank % len(weights) + 1))))
+    ranked = with_positions(sizes, [F.asc_nulls_last("source")], "rank")
+    sizes = cut_lineage(ranked.withColumn("weight", F.element_at(
+        F.lit(list(weights)), (F.col("rank") % len(weights) + 1).cast("int"))).drop("rank"))
     level, before = 0.0, None
     while level != before:  # words per unit of weight; rises until no further source is full
         full = most <= F.col("weight") * level
@@ -82,22 +84,26 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _measure(documents: DataFrame, weights: tuple[float, ...]) -> tuple[DataFrame, DataFrame]:
     sized = cut_lineage(documents.select("doc_id", "source", count_words("text").alias("size"), draw().alias("draw")))
-    targets = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
+    targets = cut_lineage(source_targets(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("source_rows")), weights))
     plan = thresholds(sized, targets).withColumnRenamed("source", "plan_source")
     return sized, targets.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
-        F.col("source").alias("mix_source"), "source_size", "target", "copies", "below")
+        F.col("source").alias("mix_source"), "source_size", "source_rows", "target", "copies", "below")
 
 
 def _taken(documents: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """Every document's doc_id, source and size with its source's figures and how many times it is taken.
 
-    Each source's figures are copied for all salts, so the documents of a large
-    source are spread over many tasks.
+    The figures of the large sources, few by definition, go to all tasks, so their
+    documents stay where they are; only those of small sources are brought together.
     """
     sized, plan = _measure(documents, weights)
-    spread = plan.withColumn("mix_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    same = F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("draw") % SALTS == F.col("mix_salt"))
-    return sized.join(spread, same).withColumn(
+    plan = cut_lineage(plan)
+    least = (plan.agg(F.sum("source_rows")).first()[0] or 0) * LARGE_SHARE
+    large, small = F.broadcast(plan.where(F.col("source_rows") > least)), plan.where(F.col("source_rows") <= least)
+    same = F.col("source").eqNullSafe(F.col("mix_source"))
+    joined = sized.join(large, same).unionByName(sized.join(large, same, "left_anti").join(small, same))
+    return joined.withColumn(
         "times", (F.col("copies") + (F.col("draw") < F.col("below")).cast("long")).cast("int"))
 
 
