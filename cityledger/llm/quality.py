@@ -103,13 +103,18 @@ def fails_any(profile: Profile, rules: tuple[Rule, ...]) -> bool:
     return any(rule.fails(profile) for rule in rules)
 
 
-def order_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500) -> tuple[Rule, ...]:
+def order_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 500,
+                sample_bytes: int = 100_000) -> tuple[Rule, ...]:
     """The rules by falling rejections per second, measured on at most sample_rows documents.
 
+    These are the first ones with at most sample_bytes each, so the driver never
+    holds more than the product; a random choice would read all texts once more.
+    The order decides how much work the rules take, not which documents pass.
     Each rule runs on a fresh profile, so its cost includes the figures it
     needs.  An empty table leaves the order as it is.
     """
-    texts = [row.text for row in documents.select(F.encode("text", "UTF-8").alias("text")).limit(sample_rows).collect()]
+    texts = [row.text for row in documents.select(F.encode("text", "UTF-8").alias("text")).where(
+        F.coalesce(F.octet_length("text"), F.lit(0)) <= sample_bytes).limit(sample_rows).collect()]
 
     def rejections_per_second(rule: Rule) -> float:
         began = time.perf_counter()
