@@ -5,7 +5,9 @@ so a replaced word spoils only the seeds that look at it.  Seeds of the
 benchmark are joined with the seeds at every position of every document; around
 each hit the item is laid on the document word by word, and it counts as leaked
 if enough words of the item, or of any passage of a long one, are there in place.
-Items of fewer words than a seed has count where they make up a whole line or document.
+Short items have seeds of three words, as longer ones seldom fit between two
+replaced words.  Items of fewer than five words count where they make up a whole
+line or document.
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Offsets of the five words that a seed looks at; the last mask is for items of just five words.
-SEED_WORDS = 5
-MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2, 3, 4))
+# Offsets of the words that a seed looks at; masks of three words are for items of up to SHORT_WORDS words.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2), (0, 1, 3))
+LEAST_WORDS, SHORT_WORDS = 5, 14
 # Of a longer item, any passage of at least so many words counts by itself.
 PASSAGE_WORDS = 60
 # Long items are compared in parts that overlap by two passages, so each passage lies in one of them.
@@ -67,7 +69,7 @@ def index_passages(items: Iterable[tuple[int, bytes]]) -> Passages:
     ids, words = [], []
     for item_id, text in items:
         plain = words_of(text)
-        if len(plain) < SEED_WORDS:
+        if len(plain) < LEAST_WORDS:
             if plain:
                 short.setdefault(tuple(plain), []).append(item_id)
             continue
@@ -77,7 +79,7 @@ def index_passages(items: Iterable[tuple[int, bytes]]) -> Passages:
     seeds, places = [], []
     for mask in MASKS:
         found = [(seed, np.stack([np.full(len(at), k), at], axis=1)) for k, w in enumerate(words)
-                 if mask[-1] >= SEED_WORDS or len(w) == SEED_WORDS for at, seed in [_seeds(w, mask)]]
+                 if len(mask) > 3 or len(w) <= SHORT_WORDS for at, seed in [_seeds(w, mask)]]
         seed, place = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.uint64), np.empty((0, 2), int))
         order = np.argsort(seed, kind="stable")
         seeds.append(seed[order])
@@ -113,7 +115,7 @@ def leaks_in(text: bytes | None, passages: Passages, similarity: float) -> dict[
     """Items with a passage in the text, with the share of that passage's words found there.
 
     An item of up to PASSAGE_WORDS words is one passage; in a longer one every
-    run of at least as many words is.  One of fewer than SEED_WORDS words must be
+    run of at least as many words is.  One of fewer than LEAST_WORDS words must be
     a whole line or the whole text.
     """
     words = words_of(text)
@@ -135,7 +137,7 @@ def leaks_in(text: bytes | None, passages: Passages, similarity: float) -> dict[
     found: dict[int, float] = {}
     if passages.short:
         for whole in (words, *map(words_of, (text or b"").splitlines())):
-            if len(whole) < SEED_WORDS:
+            if len(whole) < LEAST_WORDS:
                 found.update(dict.fromkeys(passages.short.get(tuple(whole), ()), 1.0))
     if hits:
         spots = np.unique(np.concatenate(hits), axis=0)
