@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cityledger.plans.catalog import MOVIES_SCHEMA
 from cityledger.plans.cohorts import CENSUS_COLUMNS, CENSUS_SCHEMA, load_census
 from cityledger.plans.rentals import RENTAL_SCHEMA, parse_rentals
+from cityledger.plans.text import lines as split_lines
 from cityledger.sources.files import read_lines, write_parquet
 from cityledger.sources.quoted_csv import read_quoted_csv
 
-LINE_END = r"\r\n|\r|\n"
 TEXT_END = "\x1e\n"  # between the texts of a bundle
+FIRST_FIELDS = 1000  # field names to look at before a search of all films
 
 
 def _fields(schema: str, skip: str = "") -> dict[str, Column]:
@@ -31,7 +32,7 @@ def _fields(schema: str, skip: str = "") -> dict[str, Column]:
 
 def _missing(value: Column) -> Column:
     """Null, or text without anything but spaces and tabs."""
-    return value.isNull() | value.cast("string").rlike(r"^[ \t]*\z")
+    return value.isNull() | (F.ltrim(value.cast("string"), F.lit(" \t")) == "")
 
 
 def split_census(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +57,9 @@ def split_movies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     fields = StructType.fromDDL(MOVIES_SCHEMA).names
     named = lines.select(F.explode(F.json_object_keys("value")).alias("field")).where(F.col("field").isin(fields))
-    absent = set(fields) - {row.field for row in named.distinct().collect()}  # at most one row for each expected field
+    absent = set(fields) - {row.field for row in named.take(FIRST_FIELDS)}
+    if absent:  # the first records do not name every field, so look through all of them
+        absent = set(fields) - {row.field for row in named.distinct().collect()}  # at most one row for each expected field
     if absent:
         raise ValueError(f"films are missing columns {sorted(absent)}")
     read = lines.select("value", F.from_json("value", f"{MOVIES_SCHEMA}, broken string",
@@ -73,9 +76,17 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
 
 def text_lines(documents: DataFrame) -> DataFrame:
     """Every line of every text with its document and its position from 0; a final line end starts no further line."""
-    body = F.regexp_replace("text", rf"({LINE_END})\z", "")
-    lines = F.when(F.col("text") != "", F.split(body, LINE_END, -1))
-    return documents.select("document", F.posexplode(lines).alias("position", "line"))
+    text = F.col("text")
+    line_end = F.when(text.endswith("\r\n"), 2).when(text.endswith("\n") | text.endswith("\r"), 1).otherwise(0)
+    body = F.left(text, F.length(text) - line_end)
+    return documents.select("document", F.posexplode(F.when(text != "", split_lines(body))).alias("position", "line"))
+
+
+def _write_counted(rows: DataFrame, path: str, missing: Column) -> tuple[int, int]:
+    """Write the rows as Parquet; returns their number and the sum of ``missing``, counted on the way."""
+    counts = Observation()
+    write_parquet(rows.observe(counts, F.count(F.lit(1)).alias("rows"), F.sum(missing).alias("missing")), path)
+    return counts.get["rows"], counts.get["missing"] or 0
 
 
 def import_raw_files(spark: SparkSession, census_path: str, rentals_path: str, movies_path: str, texts_path: str,
@@ -92,16 +103,12 @@ def import_raw_files(spark: SparkSession, census_path: str, rentals_path: str, m
         "movies": split_movies(read_lines(spark, movies_path)),
         "texts": (text_lines(read_texts(spark, texts_path)), None),
     }
-    reports = []
+    report = []
     for name, (loaded, rejected) in sources.items():
-        write_parquet(loaded, f"{output_path}/{name}")
-        table = spark.read.parquet(f"{output_path}/{name}")
-        missing = reduce(Column.__add__, [F.count_if(_missing(F.col(c))) for c in table.columns if c not in ("document", "position")])
-        report = table.agg(F.count("*").alias("rows_loaded"), missing.alias("missing_values"))
-        n_rejected = F.lit(0).cast("long")
+        missing = reduce(Column.__add__, [_missing(F.col(c)).cast("long") for c in loaded.columns if c not in ("document", "position")])
+        n_loaded, n_missing = _write_counted(loaded, f"{output_path}/{name}", missing)
+        n_rejected = 0
         if rejected is not None:
-            write_parquet(rejected, f"{output_path}/quarantine/{name}")
-            n_rejected = F.lit(spark.read.parquet(f"{output_path}/quarantine/{name}").count())
-        reports.append(report.select(F.lit(name).alias("source"), (F.col("rows_loaded") + n_rejected).alias("rows_read"),
-                                     "rows_loaded", n_rejected.alias("rows_rejected"), "missing_values"))
-    return reduce(DataFrame.unionByName, reports)
+            n_rejected, _ = _write_counted(rejected, f"{output_path}/quarantine/{name}", F.lit(0))
+        report.append((name, n_loaded + n_rejected, n_loaded, n_rejected, n_missing))
+    return spark.createDataFrame(report, "source string, rows_read long, rows_loaded long, rows_rejected long, missing_values long")

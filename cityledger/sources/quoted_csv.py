@@ -3,8 +3,9 @@
 Spark splits a large file at line ends, also within a quoted field, or reads it
 in one task.  Here the splits stay: a line with an odd number of quotes opens
 or closes a field that spans lines, so the number of such lines before a line
-tells whether it starts inside a field.  They are counted per split first; only
-splits that such a field touches are then looked at line by line.
+tells whether it starts inside a field.  Where there is no such line, every line
+is a record.  Otherwise they are counted per split first; only splits that such
+a field touches are then looked at line by line.
 """
 
 from __future__ import annotations
@@ -21,13 +22,18 @@ def read_records(spark: SparkSession, path: str, escape: str = "\\") -> DataFram
     """One row per record, column ``value``, with the line breaks inside quotes; blank lines are left out.
 
     ``escape`` marks a quote that belongs to the text: a backslash, as in files
-    that Spark writes, or a second quote.
+    that Spark writes, or a second quote.  The files are searched once, here, for
+    a field that spans lines, so that each use of the records reads them only once
+    if there is none.
     """
-    not_a_quote = '[^"]' if escape == '"' else re.escape(escape) + '.|[^"]'
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    text = spark.read.option("lineSep", "\n").text(path)
+    counted = F.col("value") if escape == '"' else F.regexp_replace("value", re.escape(escape) + ".", "")
+    odd = (F.length(counted) - F.length(F.replace(counted, F.lit('"'), F.lit("")))) % 2
+    if text.where(odd == 1).isEmpty():
+        return _without_blanks(text)
+    lines = text.select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"), "value",
-        (F.length(F.regexp_replace("value", not_a_quote, "")) % 2).alias("odd"))
+        F.monotonically_increasing_id().alias("line"), "value", odd.alias("odd"))
     splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("in_split"))  # one row for each split
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("in_split").over(earlier), F.lit(0)))
@@ -42,6 +48,11 @@ def read_records(spark: SparkSession, path: str, escape: str = "\\") -> DataFram
         F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value"))
     records = placed.where(untouched).select("value").union(numbered.where(~spans_lines).select("value")).union(
         joined.select("value"))
+    return _without_blanks(records)
+
+
+def _without_blanks(records: DataFrame) -> DataFrame:
+    """The records without carriage returns at their ends; blank ones are left out."""
     return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where(F.trim("value") != "")
 
 

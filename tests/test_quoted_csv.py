@@ -50,3 +50,11 @@ def test_rental_with_a_line_break_in_a_station_name(spark, tmp_path):
 def test_empty_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
     assert read_quoted_csv(spark, str(tmp_path), "id int").collect() == []
+
+
+def test_records_on_one_line_each_are_read_in_one_scan(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,name\n1,"say \\"no\\""\n\n2,\\"\n3,"a,b"\r\n')
+    found = read_quoted_csv(spark, str(tmp_path), "id int, name string")
+    assert [(r.id, r.name) for r in found.collect()] == [(1, 'say "no"'), (2, '\\"'), (3, "a,b")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan

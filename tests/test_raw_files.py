@@ -1,6 +1,7 @@
 """Raw exports made up for the tests: broken, incomplete and odd records."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from cityledger.plans import raw_files
 from cityledger.plans.catalog import MOVIES_SCHEMA
@@ -48,3 +49,21 @@ def test_a_source_without_an_expected_column_is_refused(spark, exports, source,
     with pytest.raises(ValueError, match="fields instead of|missing columns"):
         run(spark, exports)
     assert not (exports / "out").exists()
+
+
+def test_tables_are_counted_while_they_are_written(spark, exports, monkeypatch):
+    read = []
+    parquet = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths, **options: read.append(paths) or parquet(reader, *paths, **options))
+    assert run(spark, exports).count() == 4 and read == []
+
+
+def test_sources_without_rejected_records_or_texts(spark, exports):
+    names = [field.split()[0] for field in MOVIES_SCHEMA.split(",")]
+    # Records made up for the test: the last field is first named after a thousand others.
+    (exports / "movies").write_text('{"Title": "A"}\n' * 1001 + "{" + ", ".join(f'"{n}": null' for n in names) + "}\n")
+    (exports / "texts").write_text("")
+    report = {r.source: (r.rows_read, r.rows_loaded, r.rows_rejected, r.missing_values) for r in run(spark, exports).collect()}
+    assert report["texts"] == (0, 0, 0, 0) and report["movies"] == (1002, 1002, 0, 1001 * (len(names) - 1) + len(names))
+    assert spark.read.parquet(str(exports / "out/texts")).columns == ["document", "position", "line"]
+    assert spark.read.parquet(str(exports / "out/quarantine/movies")).count() == 0
