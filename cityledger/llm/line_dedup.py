Line dedup: normalise each line once, and lines of plain ASCII with lower()

Symptom: Line dedup (op6_line_dedup) spent most of its CPU time on preparing lines for comparison, not on comparing them.
Evidence: over 0.51 GB, 108 of 149 CPU seconds went to the two stages that split and hash lines. The plan ran translate(), which is slow, twice on every line, and hashed the whole text again for each of its lines.
Fix: texts are hashed before they are split, short lines are dropped before their case is changed, and lines without other letters than ASCII use lower(), which gives the same there. Hashes stay the same, so existing indexes stay valid.
Effect: at 0.6 GB of input CPU 668 -> 572 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3895 -> 2354 s, shuffle 8.86 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 19.36 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 486 -> 401 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -30,10 +30,13 @@ FEWEST_SHARDS, MOST_SHARDS = 64, 1024  # 8 to 128 MB in all
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line long enough to count: doc_id, hash of its text, its number, and its normalised form as a 128-bit hash."""
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))  # once for a text, not for each line
+    lines = texts.select("doc_id", "text_hash", F.posexplode(
         F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("number", "line"))
-    key = F.translate(F.btrim("line", F.lit(SPACE)), UPPER, LOWER)
-    return lines.select("doc_id", "text_hash", "number", key.alias("key")).where(F.length("key") >= LEAST_CHARS).select(
+    lines = lines.withColumn("line", F.btrim("line", F.lit(SPACE))).where(F.length("line") >= LEAST_CHARS)
+    only_ascii = F.octet_length("line") == F.length("line")  # there, lower() gives the same and is much faster
+    key = F.when(only_ascii, F.lower("line")).otherwise(F.translate("line", UPPER, LOWER))
+    return lines.withColumn("key", key).select(
         "doc_id", "text_hash", "number", F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"))
 
 
