@@ -92,11 +92,14 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def shareable_trips(trips: DataFrame, zones: DataFrame, seconds: int = 300) -> DataFrame:
     """Per known pickup zone, the short trips that start close in time to another, and those also going the same way.
 
-    Repeated rows are one trip.
+    Rows equal in every column are one trip.  Within a zone pair and bucket they are
+    known by a 128-bit hash of all columns, so the other columns are not shuffled.
     """
-    short = trips.filter(F.col(DISTANCE) <= LONG_TRIP_MILES).distinct()
-    same_way = short.groupBy(PICKUP_ZONE, nearest_bucket(PICKUP_TS, seconds).alias("bucket"), DROPOFF_ZONE).agg(
-        F.count("*").alias("n"))
+    values = [*trips.columns, *(F.isnull(c) for c in trips.columns)]  # the hash passes over nulls, so it also gets their places
+    short = trips.filter(F.col(DISTANCE) <= LONG_TRIP_MILES).select(
+        PICKUP_ZONE, nearest_bucket(PICKUP_TS, seconds).alias("bucket"), DROPOFF_ZONE,
+        F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *values).alias("low")).distinct()
+    same_way = short.groupBy(PICKUP_ZONE, "bucket", DROPOFF_ZONE).agg(F.count("*").alias("n"))
 
     def in_company(column: str) -> Column:
         return F.sum(F.when(F.col(column) > 1, F.col(column)).otherwise(0))

@@ -22,6 +22,23 @@ def test_history_keeps_every_row_and_maps_payment_spellings(spark):
         trip_history.trip_history(one, current)
 
 
+def test_only_rows_equal_in_every_column_are_one_shareable_trip(spark):
+    at, nan = dt.datetime(2019, 2, 1, 8), float("nan")
+    rows = [(at, 1, 7, 2.0, 1, None, 0.0, "N"), (at, 1, 7, 2.0, 1, None, -0.0, "N"),  # one trip: the zeros are equal
+            (at, 1, 7, 2.0, None, 1, 0.0, "N"), (at, 1, 7, 2.0, None, 1, 0.01, "N"),
+            (at, 1, 8, 2.0, None, None, nan, None), (at, 1, 8, 2.0, None, None, nan, None),  # one trip
+            (at, 1, None, 2.0, None, None, None, None), (at, 1, None, 2.0, None, None, None, ""),
+            (None, 1, 7, 2.0, 1, 1, 0.0, "N"), (at, None, 7, 2.0, 1, 1, 0.0, "N"), (at, 1, 7, 21.0, 1, 1, 0.0, "N"), (at, 2, 7, 2.0, 1, 1, 0.0, "N")]
+    trips = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, PULocationID int, DOLocationID int, trip_distance double, "
+                                        "passenger_count int, RatecodeID int, tip_amount double, store_and_fwd_flag string")
+    zones = spark.createDataFrame([(1, "A", "a")], "LocationID int, Borough string, Zone string")
+    found = trip_history.shareable_trips(trips.union(trips), zones)
+    assert [tuple(r) for r in found.collect()] == [(1, "A", "a", 7, 6, 5, 6 / 7)]
+    assert trip_history.shareable_trips(trips.limit(0), zones).count() == 0
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "tip_amount" in line]  # only keys and hashes are shuffled
+
+
 def test_bikes_needed_follow_the_day(spark):
     at = lambda day, hour: dt.datetime(2019, 2, day, hour)
     rows = [(1, at(1, 8), 2, at(1, 9)), (1, at(1, 8), 2, at(1, 9)), (2, at(1, 9), 1, at(1, 10)), (1, at(1, 10), None, at(1, 11)),
